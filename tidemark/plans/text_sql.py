@@ -1,0 +1,8 @@
+"""Pieces of DuckDB SQL that several ``*_sql`` modules share."""
+
+_WHITE_SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
+
+
+def stripped(text: str) -> str:
+    """SQL for ``text`` without the white space at its ends."""
+    return f"regexp_replace({text}, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')"
