@@ -2,13 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,4 +97,23 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 def executed_plan(rows: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def evaluate(function: Callable[[Column], Column], values: Iterable, data_type: str = "string") -> list:
+    """A column function's results for ``values``, in their order."""
+    numbered = frame(f"place int, value {data_type}", enumerate(values))
+    return [result for _, result in sorted(numbered.select("place", function(F.col("value"))).collect())]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` with a fault that shows only once a task processes them, like a job that is killed midway."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped").isNull())
+
+
+@contextmanager
+def stop_before(target: object, method: str) -> Iterator[None]:
+    """Expect the enclosed job to be stopped at the moment it calls ``method`` on ``target``."""
+    with patch.object(target, method, side_effect=InterruptedError("stopped")):
+        with pytest.raises(Exception, match="stopped"):
+            yield

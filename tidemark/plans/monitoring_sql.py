@@ -1,6 +1,6 @@
 """The exact results of ``plans.monitoring`` in DuckDB SQL."""
 
-from tidemark.plans.text_sql import stripped
+from tidemark.plans.sql_text import stripped
 
 HOURLY_COUNTS = """
 SELECT source_id, date_trunc('hour', created_at) AS hour_start, count(*) AS n_rows,

@@ -1,7 +1,7 @@
 """The results of ``plans.sheets`` in DuckDB SQL, worked out cell by cell."""
 
 from tidemark.operators.sheets import RECORD_COLUMNS, STANDARD_HEADERS
-from tidemark.plans.text_sql import stripped
+from tidemark.plans.sql_text import stripped
 
 _COLUMNS = ", ".join(RECORD_COLUMNS)
 _PIVOTED = ", ".join(f"max(cell) FILTER (column_name = '{name}') AS {name}" for name in RECORD_COLUMNS)
