@@ -15,10 +15,10 @@ def test_literals_keep_utc(spark):
 
 
 def test_hours_are_floored_before_1970_too():
-    moments = [IN_DAYLIGHT_SAVING_GAP, ts("1969-12-31 23:59:59.999999"), None]
-    starts = [ts("2024-03-10 02:00"), ts("1969-12-31 23:00"), None]
-    assert evaluate(times.hour_start, moments, "timestamp_ntz") == starts
-    assert evaluate(times.hour_number, moments, "timestamp_ntz") == [475_010, -1, None]
+    moments = [IN_DAYLIGHT_SAVING_GAP, ts("1969-12-31 23:59:59.999999")]
+    starts = [ts("2024-03-10 02:00"), ts("1969-12-31 23:00")]
+    assert evaluate(times.hour_start, [*moments, None], "timestamp_ntz") == starts
+    assert evaluate(times.hour_number, [*moments, None], "timestamp_ntz") == [475_010, -1, None]
 
 
 def test_instants_are_read_as_utc():

@@ -1,13 +1,14 @@
 """Reading and writing JSON of unknown shape without leaving the JVM.
 
 Spark's readers each lose something that the feeds depend on. ``from_json`` cannot tell ``0`` from ``"0"`` and
-turns ``1.50`` into ``1.5``; variants sort object members; both ignore text after the first value. So ``parse``
-first puts an ``s`` at the start of every string and quotes every number, and leaves the rest to ``from_json``.
+turns ``1.50`` into ``1.5``; variants sort object members; both ignore text after the first value. So
+``parse`` first puts a space at the start of every string and quotes the numbers that would be reformatted,
+and leaves the rest to ``from_json``.
 
 The result is a *node*, a string column whose first character tells the JSON type:
 
-    JSON     "0"    0    1.50    true    [...]    {...}
-    node     s0     0    1.50    true    [...]    {...}
+    JSON     "0"     0      1.50      true      [...]      {...}
+    node    ' 0'    '0'    '1.50'    'true'    '[...]'    '{...}'
 
 Inside a document, JSON null and a missing member are both SQL null. Use the functions here to look into a
 node, and ``as_text`` or ``as_json`` to turn it back into an ordinary value.
@@ -17,21 +18,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+_MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}")*+)'
-_EMPTY_OR_ZERO = r"\A(?:s|false|\[\]|\{\}|-?0(?:\.0++)?(?:[eE].*+)?)\z"
+# The end of a number with a fraction or an exponent, or of minus zero.
+_REFORMATTED_NUMBER = r"[0-9-](?:[.eE][0-9eE+-]++|(?<=-)0)\s*+[,\]}]"
+_ZERO = r"\A-?0(?:\.0++)?(?:[eE].*+)?\z"
+
+
+def _mark_strings(text: Column) -> Column:
+    """Put a space after every quote: it starts a string's content, or is mere padding after its end."""
+    respelled = text
+    for character in ("\\", '"'):
+        respelled = F.replace(respelled, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+    without_escaped_quotes = F.when(text.contains('\\"'), respelled).otherwise(text)
+    return F.replace(without_escaped_quotes, F.lit('"'), F.lit(f'"{_MARK}'))
+
+
+def _quote_numbers(marked: Column) -> Column:
+    """Put the numbers outside strings in quotes. One that stands where a name should is left to fail."""
+    return F.regexp_replace(marked, rf'\G((?:[^"0-9-]++|"[^"]*+")*+)({_NUMBER})(?!\s*+:)', '$1"$2"')
 
 
 def parse(text: Column) -> Column:
     """The node of a whole JSON document, or null if any part of ``text`` is not valid JSON."""
-    marked = F.regexp_replace(text, f'"({_CHARACTERS}"?)', '"s$1')
-    quoted = F.regexp_replace(marked, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*+:)", '$1"$2"')
     # The reader only gets as far as the unmarked "end" if exactly one well-formed value precedes it.
-    values = F.from_json(F.concat(F.lit("["), quoted, F.lit(',"end"]')), "array<string>", _STRICT)
+    marked = F.concat(F.lit("["), _mark_strings(text), F.lit(',"end"]'))
+    needs_quotes = F.concat(text, F.lit(",")).rlike(_REFORMATTED_NUMBER)
+    prepared = F.when(needs_quotes, _quote_numbers(marked)).otherwise(marked)
     checked = F.transform(
-        F.array(values),
+        F.array(F.from_json(prepared, "array<string>", _STRICT)),
         lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(F.get(pair, 0), F.lit("null"))),
     )
     return checked[0]
@@ -55,7 +71,7 @@ def elements(node: Column) -> Column:
 def members(node: Column, *names: str) -> Column:
     """A struct of the nodes that an object holds under ``names``; null for other types."""
     marked, plain = (
-        StructType([StructField(mark + name, StringType()) for name in names]) for mark in ("s", "")
+        StructType([StructField(mark + name, StringType()) for name in names]) for mark in (_MARK, "")
     )
     return F.from_json(F.when(is_object(node), node), marked, _STRICT).cast(plain)
 
@@ -70,17 +86,22 @@ def entries(node: Column) -> Column:
 
 def first_filled(*nodes: Column) -> Column:
     """The first node that is not null, ``false``, zero, or an empty string, array or object."""
-    return F.coalesce(*(F.when(~node.rlike(_EMPTY_OR_ZERO), node) for node in nodes))
+
+    def is_empty(node: Column) -> Column:
+        is_zero = (node.startswith("0") | node.startswith("-0")) & node.rlike(_ZERO)
+        return node.isin(_MARK, "false", "[]", "{}") | is_zero
+
+    return F.coalesce(*(F.when(~is_empty(node), node) for node in nodes))
 
 
 def as_string(node: Column) -> Column:
     """The value of a JSON string; null for other types."""
-    return F.when(node.startswith("s"), F.substr(node, F.lit(2)))
+    return F.when(node.startswith(_MARK), F.substr(node, F.lit(2)))
 
 
 def as_json(node: Column) -> Column:
     """Any node but a string as compact JSON, with member order and numbers as they were written."""
-    return F.regexp_replace(node, f'(")s({_CHARACTERS}")|"([^"]*+)"', "$1$2$3")
+    return F.regexp_replace(node, rf'("){_MARK}([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^"]*+)"', "$1$2$3")
 
 
 def as_text(node: Column) -> Column:

@@ -18,14 +18,20 @@ _AMOUNT = r"\A-?[0-9]{1,18}(\.[0-9]{1,2})?\z"
 _BIGINT_DIGITS = 19
 
 
+def _starts_visibly(text: Column) -> Column:
+    """A quick test that spares most texts the trim below, which is four times as costly as a scan."""
+    return text.between("!", "~")
+
+
 def strip(text: Column) -> Column:
     """Remove white space of any script from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text of only white space."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return text.isNull() | (~_starts_visibly(text) & (F.ltrim(text, F.lit(WHITE_SPACE)) == ""))
 
 
 def strip_to_null(text: Column) -> Column:

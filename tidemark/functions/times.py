@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
@@ -12,8 +13,8 @@ SECONDS_PER_DAY = 86_400
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_AND_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _CLOCK = rf"{_HOUR_AND_MINUTE}:[0-5][0-9](?:\.[0-9]++)?"
-# Group 1 is the date with its optional clock time, group 2 the zone, which only a clock time can have.
-_ISO_TIME = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}))(Z|[+-]{_HOUR_AND_MINUTE})?\z"
+# The group is the date with its optional clock time. Only a clock time can be followed by a zone.
+_ISO_TIME = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}))(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -40,12 +41,15 @@ def at(moment: datetime | None) -> Column:
 
 def current_utc_time() -> Column:
     """The start of the running query or micro-batch."""
-    return at(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(F.current_timestamp())
+    return at(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(F.current_timestamp())
 
 
-def hour_start(time: Column) -> Column:
-    """The start of the clock hour that holds ``time``."""
-    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+def hour_start(time: Column, offset: timedelta = timedelta(0)) -> Column:
+    """The start of the hour that holds ``time``, where hours begin ``offset`` after the clock's.
+
+    This is a tumbling window, so a frame that uses it loses its rows with a null ``time``.
+    """
+    return F.window(time, "1 hour", startTime=f"{offset // MICROSECOND} microseconds")["start"]
 
 
 def hour_number(time: Column) -> Column:
@@ -99,9 +103,11 @@ def iso_wall_time(text: Column) -> Column:
 
 
 def iso_offset_minutes(text: Column) -> Column:
-    """The minutes east of UTC that an ISO 8601 time states; null if it has no zone."""
-    zone = F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit("Z"), F.lit("+00:00"))
-    return F.nullif(zone, F.lit("")).cast("interval hour to minute").cast("int")
+    """The minutes east of UTC that a well-formed ISO 8601 time states; null if it has no zone."""
+    ending = F.substring(text, -6, 6)
+    has_offset = F.substring(ending, 1, 1).isin("+", "-") & ending.contains(":")
+    offset = ending.try_cast("interval hour to minute").cast("int")
+    return F.when(text.endswith("Z"), 0).when(has_offset, offset)
 
 
 def to_utc(wall_time: Column, offset_minutes: Column) -> Column:

@@ -1,6 +1,5 @@
 """Report the rejected files, files with missing columns and duplicate rows that a spreadsheet load met."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import at, run_label
 from tidemark.operators.columns import union_by_name
 from tidemark.operators.reference_records import repeated_records
-from tidemark.operators.sheets import RECORD_COLUMNS
 from tidemark.scratch import spool
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.tables import Table
@@ -51,7 +49,7 @@ class Issues:
         return union_by_name(named).select(*columns)
 
 
-def find_issues(verdicts: DataFrame, records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> Issues:
+def find_issues(verdicts: DataFrame, records: DataFrame) -> Issues:
     """The rejected files, the files with missing columns, and the rows whose id repeats in their folder."""
     file_columns, verdict = ["folder_id", "file_id", "file_name"], F.col("verdict")
     return Issues(
@@ -61,7 +59,7 @@ def find_issues(verdicts: DataFrame, records: DataFrame, columns: Sequence[str]
         warning_files=verdicts.where(verdict == "warn").select(
             *file_columns, F.array_join("missing", ",").alias("detail")
         ),
-        duplicates=repeated_records(records, columns).withColumns(
+        duplicates=repeated_records(records).withColumns(
             {"file_name": F.col("source_file"), "detail": F.col("record_id")}
         ),
     )

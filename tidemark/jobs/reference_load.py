@@ -56,7 +56,7 @@ def run_reference_load(
     records = spool(worksheets.records(run_at, verdicts))
 
     run_dir = f"{issues_dir}/{run_label(run_at)}"
-    issues = find_issues(verdicts, records, columns).saved_to(run_dir)
+    issues = find_issues(verdicts, records).saved_to(run_dir)
     wanted = files if folders is None else listed(target.spark, folders, "folder_id", "string")
     valid = verdicts.where(F.col("verdict") != "reject")
     failed = Table(target.spark, f"{run_dir}/failed_folders", "folder_id string")

@@ -169,18 +169,15 @@ def run_backfill(
     and it skips runs whose rows are in the history already, so it can be repeated or resumed.
     """
     events, runs = inputs[staging.SOURCE_TABLE], staging.HourlyRuns(as_utc(first_run), as_utc(last_run))
-    spark, stamp = events.sparkSession, "snapshot_loaded_at"
+    spark = events.sparkSession
     history, watermarks = history_table(spark, target_dir), watermark_table(spark, target_dir)
 
     new_marks = pin(staging.ready_watermarks(staging.watermark_log(events, runs, stored_mark(watermarks))))
-    to_load = new_marks.select(F.col("loaded_at").alias(stamp))
-    if history.exists():
-        in_range = history.read().where(F.col(stamp).between(at(runs.first), at(runs.last)))
-        to_load = without_keys(to_load, in_range, [stamp])
-    # The broadcast side has at most one row per hour of the range.
-    slices = staging.lookback_slices(events, runs, lookback).join(F.broadcast(to_load), stamp, "left_semi")
-    records = slices.select(*staging.EVENT_COLUMNS, stamp)
-    history.append(staging.with_names(records, inputs["dim_source"], inputs["dim_category"]))
+    stamps = history.read().select(F.col("snapshot_loaded_at").alias("run_at"))
+    loaded = stamps.where(F.col("run_at").between(at(runs.first), at(runs.last)))
+    loading = without_keys(new_marks.select(F.col("loaded_at").alias("run_at")), loaded, ["run_at"])
+    slices = staging.lookback_slices(events, runs, loading, lookback)
+    history.append(staging.with_names(slices, inputs["dim_source"], inputs["dim_category"]))
     watermarks.append(new_marks)
 
 

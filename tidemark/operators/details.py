@@ -10,7 +10,7 @@ from tidemark.functions.crypto import Cipher
 from tidemark.operators.columns import with_columns_once
 from tidemark.operators.entities import ENTITY_IDS, with_uuid
 from tidemark.operators.joins import many_to_many_join, null_safe_join
-from tidemark.operators.lookups import SCOPED_KEY, requested_id, response_rows
+from tidemark.operators.lookups import SCOPED_KEY, response_rows, with_requested_id
 from tidemark.operators.ordering import latest_per_key
 
 PAYLOAD_COLUMNS = ("raw_payload", "ingested_at")
@@ -52,12 +52,9 @@ def decrypted(details: DataFrame, cipher: Cipher) -> DataFrame:
     """Details with the clear ``payload`` and the key it answers. A damaged one is not ``readable``."""
     payload = F.col("payload")
     opened = with_columns_once(details, payload=cipher.decrypt(F.col("raw_payload")))
-    return with_columns_once(opened, answer=json_text.parse(payload)).select(
-        *ENTITY_IDS,
-        "ingested_at",
-        payload.isNotNull().alias("readable"),
-        payload,
-        requested_id(F.col("answer")).alias("requested_id"),
+    parsed = with_columns_once(opened, answer=json_text.parse(payload))
+    return with_requested_id(parsed, "requested_id").select(
+        *ENTITY_IDS, "ingested_at", payload.isNotNull().alias("readable"), payload, "requested_id"
     )
 
 

@@ -54,8 +54,10 @@ def longest_waiting(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def segment_conflicts(stacked: DataFrame) -> DataFrame:
     """The entities with several rows, the segments that hold them, and in how many ways the rows differ."""
+    # Few entities repeat, so a plain count spares most rows the costly distinct counts.
+    repeated = with_uuid(stacked).groupBy("entity_uuid").count().where(F.col("count") > 1)
     return (
-        with_uuid(stacked)
+        null_safe_join(stacked, repeated, ["entity_uuid"], "left_semi")
         .groupBy("entity_uuid")
         .agg(
             F.count("*").alias("n_rows"),
@@ -63,7 +65,6 @@ def segment_conflicts(stacked: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*ENTITY_COLUMNS)).alias("n_variants"),
             F.count_distinct(F.struct(*SCOPED_KEY)).alias("n_lookups"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

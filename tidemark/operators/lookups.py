@@ -79,9 +79,10 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_id(answer: Column) -> Column:
-    """The key that a JSON node answers: its top-level ``requested_id``, if that is a string."""
-    return json_text.as_string(json_text.members(answer, "requested_id")["requested_id"])
+def with_requested_id(answers: DataFrame, name: str) -> DataFrame:
+    """Add the key that each JSON node in ``answer`` is for: its ``requested_id``, if that is a string."""
+    found = with_columns_once(answers, _key=json_text.members(F.col("answer"), "requested_id")["requested_id"])
+    return found.withColumn(name, json_text.as_string(F.col("_key"))).drop("_key")
 
 
 def response_rows(requests: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def response_rows(requests: DataFrame) -> DataFrame:
         "request_id", *SCOPE, "finished_at", F.posexplode(answers).alias("element_pos", "answer")
     )
     return (
-        with_columns_once(listed, lookup_key=requested_id(F.col("answer")))
+        with_requested_id(listed, "lookup_key")
         .where(F.col("lookup_key").isNotNull())
         .withColumn("compact", json_text.as_json(F.col("answer")))
         .select(

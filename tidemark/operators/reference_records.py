@@ -39,22 +39,21 @@ def snapshot(records: DataFrame, repair_first: bool = False) -> DataFrame:
     return repair_ids(latest_per_key(records, RECORD_KEY, ROW_ORDER)).drop(*ROW_ORDER)
 
 
-def repeated_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+def repeated_records(records: DataFrame) -> DataFrame:
     """Every row whose id as written occurs more than once in its folder, null ids included.
 
-    Adds ``n_copies``, whether the row is ``kept`` in a snapshot, and whether it ``differs`` from that one.
+    Adds ``n_copies``, the number of rows with that id.
     """
+    repeated = records.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_copies")).where(F.col("n_copies") > 1)
+    return null_safe_join(records, repeated, RECORD_KEY)
+
+
+def with_survivors(repeated: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Add whether each repeated row is the one ``kept`` in a snapshot, and whether it ``differs`` from it."""
     place, values = F.struct(*ROW_ORDER), F.struct(*columns)
-    groups = (
-        records.groupBy(*RECORD_KEY)
-        .agg(
-            F.count("*").alias("n_copies"),
-            F.max(F.struct(place.alias("place"), values.alias("values"))).alias("last"),
-        )
-        .where(F.col("n_copies") > 1)
-    )
+    last_row = F.max(F.struct(place.alias("place"), values.alias("values")))
     return (
-        null_safe_join(records, groups, RECORD_KEY)
+        null_safe_join(repeated, repeated.groupBy(*RECORD_KEY).agg(last_row.alias("last")), RECORD_KEY)
         .withColumns({"kept": place == F.col("last.place"), "differs": values != F.col("last.values")})
         .drop("last")
     )

@@ -110,7 +110,7 @@ class Worksheets:
 
         ``positions`` gives the cell that feeds each of ``columns``, or null where the file has none.
         """
-        filled = self._data_rows().select("file_id", F.lit(True).alias("has_rows")).distinct()
+        filled = self._data_rows().select("file_id").distinct().withColumn("has_rows", F.lit(True))
         described = with_columns_once(
             self.chosen().join(self._headers(), "file_id", "left").join(filled, "file_id", "left"),
             header=header_fields(F.coalesce("cells", F.array())),
@@ -164,7 +164,7 @@ class Worksheets:
                 "folder_id",
                 *FILE_ORDER,
                 "row_idx",
-                *(F.when(strip(cell) != "", cell).alias(name) for name, cell in cells.items()),
+                *(F.when(~is_blank(cell), cell).alias(name) for name, cell in cells.items()),
                 F.col("file_name").alias("source_file"),
                 at(snapshot_dt.replace(microsecond=0)).alias("snapshot_dt"),
             )

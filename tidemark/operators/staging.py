@@ -1,12 +1,13 @@
 """The steps of the hourly event load: the freshness gate, the lookback slice, names and the load stamp."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import HOUR, at, every_hour, hour_start
+from tidemark.functions.times import HOUR, MICROSECOND, at, every_hour, hour_number, hour_start
 from tidemark.operators.columns import union_by_name
 
 SOURCE_TABLE = "source_events"
@@ -37,7 +38,7 @@ WATERMARK_SCHEMA = (
 
 def next_run(time: Column, offset: timedelta = RUN_OFFSET) -> Column:
     """The first run at or after ``time``, where runs fall ``offset`` after every full hour."""
-    return hour_start(time - F.lit(offset + timedelta(microseconds=1))) + F.lit(HOUR + offset)
+    return hour_start(time, (offset + MICROSECOND) % HOUR) + F.lit(HOUR - MICROSECOND)
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,8 @@ def watermark_log(
     """
     arrivals = (
         landed_by(events, runs.last)
-        .groupBy(runs.first_to_see(F.col("landed_at")).alias("run_at"))
+        .withColumn("run_at", runs.first_to_see(F.col("landed_at")))
+        .groupBy("run_at")
         .agg(*_extent())
     )
     in_order = Window.orderBy("run_at")
@@ -145,15 +147,26 @@ def ready_watermarks(log: DataFrame) -> DataFrame:
     return log.where("ready").drop("ready").withColumnRenamed("run_at", "loaded_at")
 
 
-def lookback_slices(events: DataFrame, runs: HourlyRuns, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Each event once for every run whose slice holds it, stamped with that run's time.
+def lookback_slices(
+    events: DataFrame, runs: HourlyRuns, loading: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Each event once for every ``loading`` run whose slice holds it, stamped with that run's ``run_at``.
 
-    A row works out its own few runs from its two times, so any number of runs costs a single scan.
+    A row lists the few hours between its landing and the end of its lookback, and meets only their runs. So
+    any number of runs costs a single scan and no shuffle.
     """
-    last_chance = F.least(F.col("updated_at") + F.lit(lookback), at(runs.last))
-    stamps = every_hour(runs.first_to_see(F.col("landed_at")), last_chance)
-    in_reach = landed_by(events, runs.last).where(F.col("updated_at") >= at(runs.first - lookback))
-    return with_load_stamp(in_reach, F.explode(stamps)).select(*EVENT_COLUMNS, "snapshot_loaded_at")
+    landed_at, updated_at, run_at = F.col("landed_at"), F.col("updated_at"), F.col("run_at")
+    first_hour = hour_number(F.greatest(landed_at, at(runs.first)))
+    last_hour = F.least(hour_number(updated_at) + math.ceil(lookback / HOUR), hour_number(at(runs.last)))
+    chances = (
+        landed_by(events, runs.last)
+        .where(updated_at >= at(runs.first - lookback))
+        .withColumn("hour", F.explode(F.when(first_hour <= last_hour, F.sequence(first_hour, last_hour))))
+    )
+    # There is at most one run per hour of the range, so they can be broadcast.
+    bounds = loading.select(run_at, hour_number(run_at).alias("hour"), (run_at - F.lit(lookback)).alias("since"))
+    taken = chances.join(F.broadcast(bounds), "hour").where((landed_at <= run_at) & (updated_at >= F.col("since")))
+    return with_load_stamp(taken, run_at).select(*EVENT_COLUMNS, "snapshot_loaded_at")
 
 
 def source_freshness(events: DataFrame, last_load: datetime) -> DataFrame:

@@ -61,7 +61,7 @@ def reference_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose id repeats in their folder, which copy survives, and whether the others differ."""
     sheets = _sheets(spark, data_dir)
     records = sheets.records(sample.SHEET_LOAD, spool(sheets.verdicts()))
-    return reference_records.repeated_records(records).select(
+    return reference_records.with_survivors(spool(reference_records.repeated_records(records))).select(
         "folder_id", "file_id", "row_idx", "record_id", "record_name", "n_copies", "kept", "differs"
     )
 

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Writer options under which a folder is written as one unit and marked when it is finished.
@@ -16,12 +17,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that ``path`` lies on, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths in ``folder`` that match a glob ``pattern``, relative to the folder."""
-    query = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
-    matches = query.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(query) or []
-    depth = pattern.count("/") + 1
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    system, query = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    paths = [match.getPath().toString() for match in system.globStatus(query) or []]
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
 
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -31,5 +37,12 @@ def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, as opposed to a folder or nothing."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")

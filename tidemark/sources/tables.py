@@ -177,6 +177,8 @@ class KeyedTable(_ParquetTable):
     """
 
     MAX_SHARDS = 4_096
+    # Beyond this many shards, a second shuffle costs less than every task writing a small file to each.
+    MAX_FILES_PER_TASK = 8
 
     def __init__(
         self,
@@ -191,24 +193,29 @@ class KeyedTable(_ParquetTable):
         super().__init__(spark, path, schema)
         self.keys = keys
         self.newest_by = newest_by
-        self._shard = None if shard is None else F.pmod(F.coalesce(shard, F.lit(0)), self.MAX_SHARDS)
+        self._shard = None if shard is None else F.pmod(F.zeroifnull(shard), self.MAX_SHARDS)
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new keys, and replace the stored row of every key that ``rows`` have a newer one for."""
-        rows, stored = self._conformed(rows), self._current_shards()
-        if self._shard is not None and stored:
-            rows = pin(rows)
-            touched = {shard for (shard,) in rows.select(self._shard).distinct().collect()}
-            if not touched:
-                return
-            stored = {shard: folder for shard, folder in stored.items() if shard in touched}
-        merged = latest_per_key(self._scan(stored.values()).unionByName(rows), self.keys, self.newest_by)
-        if self._shard is None:
-            merged = merged.withColumn("shard", F.lit(0))
-        else:
-            merged = merged.withColumn("shard", self._shard).hint("rebalance", "shard")
-        number = 1 + max((int(folder.removeprefix("version=")) for folder in self._versions()), default=0)
-        self._writer(merged, "overwrite").partitionBy("shard").parquet(f"{self.path}/version={number:09d}")
+        """Insert new keys, and replace the stored row of every key that ``rows`` have a newer one for.
+
+        A sharded table reads the keys of ``rows`` in advance, so pin rows that are costly or may change.
+        """
+        rows, shard, touched = self._conformed(rows), F.lit(0), [0]
+        if self._shard is not None:
+            touched = [number for (number,) in rows.select(self._shard).distinct().collect()]
+            # Writing a shard without having read its stored rows would lose them.
+            unforeseen = F.raise_error("The rows changed while they were being merged")
+            shard = F.when(self._shard.isin(touched), self._shard).otherwise(unforeseen)
+        if not touched:
+            return
+
+        current = self._current_shards()
+        stored = self._scan(current[number] for number in touched if number in current)
+        merged = latest_per_key(stored.unionByName(rows), self.keys, self.newest_by).withColumn("shard", shard)
+        if len(touched) > self.MAX_FILES_PER_TASK:
+            merged = merged.hint("rebalance", "shard")
+        version = 1 + max((int(folder.removeprefix("version=")) for folder in self._versions()), default=0)
+        self._writer(merged, "overwrite").partitionBy("shard").parquet(f"{self.path}/version={version:09d}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention job to remove."""

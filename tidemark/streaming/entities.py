@@ -11,6 +11,7 @@ from tidemark.operators import lookups
 from tidemark.operators.details import PAYLOAD_COLUMNS
 from tidemark.operators.entities import pending, with_uuid
 from tidemark.operators.joins import many_to_many_join, null_safe_join
+from tidemark.scratch import pin
 from tidemark.sources.tables import BatchTable, KeyedTable
 from tidemark.streaming.runner import batch_name, start
 
@@ -80,4 +81,4 @@ def start_lookup_outages(
 ) -> StreamingQuery:
     """Keep running request counts and outage flags in ``status``. Requests count however late they come."""
     writer = lookups.request_counts(requests, STATUS_KEY).writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda updates, _: status.merge(updates)), checkpoint, interval)
+    return start(writer.foreachBatch(lambda updates, _: status.merge(pin(updates))), checkpoint, interval)

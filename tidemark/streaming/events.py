@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.times import as_instant, current_utc_time
 from tidemark.operators import monitoring, staging
 from tidemark.operators.columns import union_by_name
+from tidemark.scratch import pin
 from tidemark.sources.tables import KeyedTable
 from tidemark.streaming.runner import start
 
@@ -96,7 +97,7 @@ def start_hourly_metrics(
 ) -> StreamingQuery:
     """Keep ``metrics`` up to date. An open hour shows its counts so far, and a closed one never changes."""
     writer = running_hourly_metrics(events, delay).writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda updates, _: metrics.merge(updates)), checkpoint, interval)
+    return start(writer.foreachBatch(lambda updates, _: metrics.merge(pin(updates))), checkpoint, interval)
 
 
 def first_deliveries(events: DataFrame, horizon: timedelta = staging.LOOKBACK) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.times import at
 from tidemark.scratch import new_folder
+from tidemark.sources import files
 
 
 def landing_stream(
@@ -36,20 +37,19 @@ def replay(
 ) -> None:
     """Feed a stored table to a stream job in ``time`` order, such as to rebuild its output from an archive.
 
-    The rows land unchanged in ``deliveries`` of about equal size, those without a time last. The job drains
+    The rows land unchanged in ``deliveries`` of about equal size, those without a time first. The job drains
     each delivery and stops, and is then started anew with nothing but its checkpoint.
     """
-    spark, moment = rows.sparkSession, F.col(time)
-    landing = new_folder(spark, "landing")
-
-    def deliver(due: DataFrame) -> None:
-        due.write.mode("append").parquet(landing)
-        start_job(landing_stream(spark, landing, rows.schema)).awaitTermination()
-
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(moment, shares, accuracy=100)).first()[0] or []
-    waiting = rows
-    for end in sorted(set(ends[:-1])):
-        deliver(waiting.where(moment <= at(end)))
-        waiting = rows.where(moment.isNull() | (moment > at(end)))
-    deliver(waiting)
+    ends = rows.agg(F.percentile_approx(time, shares, accuracy=100)).first()[0] or []
+    ends_passed = sum((F.when(F.col(time) > at(end), 1).otherwise(0) for end in ends), F.lit(0))
+    rows.withColumn("delivery", ends_passed).write.partitionBy("delivery").parquet(folder)
+
+    stream = landing_stream(spark, f"{folder}/landed-*", rows.schema)
+    waiting = files.find(spark, folder, "delivery=*")
+    for number in sorted(int(name.removeprefix("delivery=")) for name in waiting):
+        files.rename(spark, f"{folder}/delivery={number}", f"{folder}/landed-{number}")
+        start_job(stream).awaitTermination()
+    if not waiting:
+        start_job(stream).awaitTermination()
