@@ -33,7 +33,6 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC and with daylight saving time, since no result may depend on the zone."""
     settings = {
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -18,15 +18,15 @@ from tidemark.sources.datasets import ENTITY_SCHEMA
 from tidemark.sources.service import LookupService
 from tidemark.sources.tables import Table
 from tidemark.streaming.entities import start_collection
-from tidemark.streaming.runner import replay
+from tidemark.streaming.replay import replay
 
 FIRST_RUN, SECOND_RUN = ts("2024-02-05 00:00"), ts("2024-02-05 01:00")
 
 
 def entities(*rows):
     """Entities from ``(uuid, tenant, key)``, each created a day after the one before."""
-    created = (ts(f"2024-01-{day:02}") for day in range(1, len(rows) + 1))
-    full = [(1, 1, uuid, time, time, tenant, "code", key) for (uuid, tenant, key), time in zip(rows, created, strict=True)]
+    numbered = enumerate(rows, start=1)
+    full = [(1, 1, uuid, ts(f"2024-01-{day:02}"), None, tenant, "code", key) for day, (uuid, tenant, key) in numbered]
     return frame(ENTITY_SCHEMA, full)
 
 

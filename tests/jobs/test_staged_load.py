@@ -58,3 +58,10 @@ def test_a_backfill_equals_the_runs_one_by_one_and_can_be_repeated(spark, folder
     for table in (history_table, watermark_table):
         assert_rows(table(spark, whole).read(), table(spark, single).read())
     assert column(watermark_table(spark, whole).read(), "loaded_at") == list(map(today, ["08:25", "10:25", "11:25"]))
+
+
+def test_a_catch_up_adds_each_missed_version_once(folder):
+    tables = inputs(("10:00", "10:00"), ("05:00", "10:10"), (None, "10:20"))
+    run_staged_load(tables, folder, today("10:25"))
+    added = [column(staged_load.run_catch_up(tables, folder, today("11:00")), "event_id") for _ in range(2)]
+    assert added == [[1, 1, 2, 2], []]

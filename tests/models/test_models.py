@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, newest, rows_of
 from tests.support import assert_matches_sql, assert_rows, column, data_set, frame, run_sql, ts
-from tidemark.functions.times import at
+from tidemark.functions.times import HOUR, at
 from tidemark.models.error_risk import error_risk
 from tidemark.models.lead_time import lead_time_predictions
 from tidemark.models.outcome_odds import completion_odds
-from tidemark.models.volume import volume_forecast
+from tidemark.models.volume import volume_anomalies, volume_forecast
 from tidemark.plans import models, sample
 from tidemark.sources.datasets import read_table
 
@@ -49,6 +49,16 @@ def test_the_forecast_covers_every_known_source_and_ignores_later_and_repeated_r
     assert_rows(blind.drop("actual_events"), forecast.drop("actual_events"))
 
 
+def test_planted_anomalies_are_found_but_quiet_nights_are_not():
+    hours = [sample.FIRST_HOUR + number * HOUR for number in range(14 * 24)]
+    planted = {ts("2024-02-01 10:00"): 0, ts("2024-02-02 11:00"): 8, ts("2024-02-03 03:00"): 30}
+    volumes = {hour: 40 if 8 <= hour.hour < 18 else 0 for hour in hours} | planted
+    rows = [(event_id, 1, 1, hour) for hour, volume in volumes.items() for event_id in range(volume)]
+    events = frame("event_id bigint, source_id bigint, status_code int, created_at timestamp_ntz", rows)
+    anomalies = volume_anomalies(volume_forecast(events, hours[0], SPLIT, hours[-1]))
+    assert_rows(anomalies.select("hour_start", "kind"), zip(planted, ["silent", "thin", "storm"], strict=True))
+
+
 def test_error_risk_ranks_and_is_calibrated(spark):
     scored = models.event_error_risk(spark, data_set("sf0.1")).toPandas()
     errors, others = scored.is_error.sum(), (~scored.is_error).sum()
@@ -92,7 +102,8 @@ def test_every_new_item_gets_a_lead_time(spark, data_dir):
 
 
 def test_lead_time_from_a_single_example():
-    items = frame("digest_items", [(None, None, ts("2024-01-01"), ts("2024-01-04"), None), (None, "x", SPLIT, None, None)])
+    example = {"created_at": ts("2024-01-01"), "completed_at": ts("2024-01-04")}
+    items = frame("digest_items", [example, {"item_name": "new", "created_at": SPLIT}])
     assert column(lead_time_predictions(items, SPLIT), "predicted_days") == pytest.approx([3])
 
 

@@ -23,7 +23,8 @@ def skewed(spark):
 
 
 def test_latest_row_wins_as_a_whole_with_nulls_lowest():
-    rows = frame("key int, version int, note string", [(1, 1, "z"), (1, 2, None), (1, None, "y"), (None, 1, "a"), (None, 1, "b")])
+    versions = [(1, 1, "z"), (1, 2, None), (1, None, "y"), (None, 1, "a"), (None, 1, "b")]
+    rows = frame("key int, version int, note string", versions)
     assert_rows(latest_per_key(rows, ["key"], ["version"]), [(1, 2, None), (None, 1, "b")])
 
 

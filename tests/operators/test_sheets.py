@@ -1,6 +1,6 @@
 from tests.support import assert_rows, column, frame, ts
 from tidemark.operators import reference_records
-from tidemark.operators.sheets import Worksheets
+from tidemark.operators.sheets import Worksheets, header_fixes
 
 RUN_AT = ts("2024-02-05 08:30")
 
@@ -56,3 +56,11 @@ def test_ids_are_repaired_after_or_before_deduplication():
     for repair_first, expected in ((False, kept), (True, [*kept, ("lost", "lost")])):
         snapshot = reference_records.snapshot(records, repair_first)
         assert_rows(snapshot.select("record_id", "record_name"), expected)
+
+
+def test_only_near_misses_get_a_suggestion():
+    sheets = worksheets(*([["Name", header], ["x"]] for header in ("id", "Curency", "No", "Remarks")))
+    assert_rows(
+        header_fixes(sheets.verdicts()).select("header", "suggestion"),
+        [("id", "ID"), ("Curency", "Currency"), ("No", None), ("Remarks", None)],
+    )

@@ -40,6 +40,19 @@ def test_modified_since(spark, data_dir):
     assert_rows(result, [(*row, cursor) for row in fields(recent, result.columns[:-1])])
 
 
+def test_cursor_gaps(spark, data_dir):
+    history, expected = [row for row in rows_of(data_dir, "item_history") if row.updated_at], []
+    for (workspace_id,), own_items in grouped(polled_items(data_dir), "workspace_id").items():
+        known = set(grouped(history, "item_id", "updated_at"))
+        for (captured_at,), items in sorted(grouped(own_items, "captured_at").items()):
+            new = set(grouped(items, "item_id", "updated_at")) - known
+            if known:
+                cursor = max(updated_at for _, updated_at in known) - timedelta(seconds=1)
+                expected += [(workspace_id, *item, captured_at, cursor) for item in new if item[1] < cursor]
+            known |= new
+    assert_rows(tracker.tracker_cursor_gaps(spark, data_dir), expected)
+
+
 def test_changes_against_history(spark, data_dir):
     result = work_items.work_item_status_changes(spark, data_dir)
     assert_rows(result, fields(status_changes(data_dir, []), result.columns))

@@ -7,8 +7,9 @@ import pytest
 
 from tests.odd_rows import TEXTS
 from tests.support import assert_rows, column, frame, ts
+from tidemark.operators.sheets import Worksheets
 from tidemark.sources import exports
-from tidemark.sources.workbooks import read_export_folders
+from tidemark.sources.workbooks import read_csv_folders, read_export_folders
 
 
 def test_csv_is_readable_by_the_standard_library_and_replaces_an_earlier_export(tmp_path):
@@ -47,6 +48,17 @@ def test_only_untrashed_spreadsheets_directly_in_a_folder_are_read(spark, tmp_pa
     write_workbook(tmp_path / "picture.jsonl", file_kind="image")
     write_workbook(tmp_path / "backup.bak")
     write_workbook(tmp_path / "archive" / "nested.jsonl")
-    files, rows = read_export_folders(spark, str(tmp_path))
+    files, rows = read_export_folders(spark, [str(tmp_path)])
     assert column(files, "file_id") == ["wanted"]
     assert_rows(rows, [("wanted", "Data", 0, ["Name"]), ("wanted", "Data", 1, [])])
+
+
+def test_csv_sheets_keep_their_own_headers_row_order_and_line_breaks(spark, tmp_path):
+    (tmp_path / "first.csv").write_text('ID,Name\r\na_1," two\nlines"\r\n\r\na_2,é\r\n', "utf-8-sig", newline="")
+    (tmp_path / "second list.csv").write_text("Name,ID\nshort\n")
+    records = Worksheets(*read_csv_folders(spark, [str(tmp_path)])).records(ts("2024-02-05"))
+    assert set(column(records, "folder_id")) == {tmp_path.name}
+    assert_rows(
+        records.select("source_file", "row_idx", "record_id", "record_name"),
+        [("first.csv", 1, "a_1", " two\nlines"), ("first.csv", 3, "a_2", "é"), ("second list.csv", 1, None, "short")],
+    )

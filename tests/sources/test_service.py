@@ -30,9 +30,14 @@ def test_the_secret_is_not_printed():
 
 
 def test_what_is_sent_is_what_is_signed():
-    service = LookupService(" https://lookup.invalid/ ", CREDENTIALS, lambda sent: (200, json.dumps(sent[:4])), pause_seconds=0)
-    row = frame("tenant_id string, lookup_type string, lookup_key string, ids array<string>", [("t", None, "a&é", ["é"])])
-    url, headers = "https://lookup.invalid/v1/entity/details", {"Content-Type": "application/json", "X-Client-Id": "client-01"}
+    def echo(request):
+        return 200, json.dumps([request.method, request.url, request.headers, request.body])
+
+    service = LookupService(" https://lookup.invalid/ ", CREDENTIALS, echo, pause_seconds=0)
+    schema = "tenant_id string, lookup_type string, lookup_key string, ids array<string>"
+    row = frame(schema, [("t", None, "a&é", ["é"])])
+    url = "https://lookup.invalid/v1/entity/details"
+    headers = {"Content-Type": "application/json", "X-Client-Id": "client-01"}
 
     body = json.dumps({"tenant": "t", "lookup_type": None, "ids": ["é"]}, separators=(",", ":"))
     posted = json.loads(service.post(row, lookups.post_body()).first().body)

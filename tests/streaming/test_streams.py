@@ -31,6 +31,16 @@ def event(event_id, happened, landed):
     return (event_id, 1, None, None, None, None, 1, happened_at, happened_at, landed_at)
 
 
+def test_a_start_without_new_input_appends_nothing(spark, folder):
+    frame("source_events", [event(1, "01:00", "01:00")] * 2).write.parquet(f"{folder}/landing")
+    dimensions = frame("dim_source", [(1, "Shop")]), frame("dim_category", [])
+    for _ in range(2):
+        stream = landing_stream(spark, f"{folder}/landing", SCHEMAS["source_events"], files_per_batch=1)
+        query = events.start_unified_records(stream, *dimensions, f"{folder}/out", f"{folder}/progress")
+        query.awaitTermination()
+    assert column(spark.read.parquet(f"{folder}/out"), "source_name") == ["Shop", "Shop"]
+
+
 def test_hours_close_by_landing_time_only(spark, folder, deliver):
     metrics = events.metrics_table(spark, f"{folder}/metrics")
     land = partial(deliver, partial(events.start_hourly_metrics, metrics=metrics), "source_events")

@@ -23,8 +23,9 @@ def test_a_backfill_and_a_load_share_their_watermark(spark, folder, run):
 
 
 def test_the_notifying_jobs_share_one_outbox(spark, folder, run, capsys):
-    for command in ("monitor --channel ops --source 1", "digest --to team@example.invalid", "track-items --channel ops"):
-        assert run(command) == 0
+    assert run("monitor --channel ops --source 1") == 0
+    assert run("digest --to team@example.invalid") == 0
+    assert run("track-items --channel ops") == 0
     kinds = set(column(Outbox(spark, f"{folder}/outbox").read(), "kind"))
     assert kinds == {"hourly_alert", "weekly_digest", "status_changes"}
     assert capsys.readouterr().out.startswith("2024-02-0")

@@ -8,7 +8,9 @@ from tidemark.scratch import new_folder, shared_folder
 def session(master, settings):
     """Just enough of a session to ask it for its folder."""
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 

@@ -23,7 +23,7 @@ from tidemark.session import build_session
 from tidemark.sources.datasets import read_documents, read_table
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.service import Credentials, LookupService
-from tidemark.sources.workbooks import read_export_folders
+from tidemark.sources.workbooks import read_csv_folders, read_export_folders
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,12 @@ def backfill_events(space: Workspace, args: argparse.Namespace) -> None:
     staged_load.run_backfill(inputs, target, args.first_run, args.run_at, lookback=args.lookback)
 
 
+def catch_up_events(space: Workspace, args: argparse.Namespace) -> None:
+    """Append the event versions that the hourly loads have missed."""
+    inputs = {name: space.table(name) for name in EVENT_INPUTS}
+    staged_load.run_catch_up(inputs, space.path("unified_records"), args.run_at, args.landed_since)
+
+
 def monitor(space: Workspace, args: argparse.Namespace) -> None:
     """Queue alerts for silent, failing and weak hours."""
     run_hourly_monitor(
@@ -114,6 +120,8 @@ def load_sheets(space: Workspace, args: argparse.Namespace) -> None:
     """Append today's reference snapshot from spreadsheets, and report their issues."""
     if args.export:
         files, rows = read_export_folders(space.spark, args.export)
+    elif args.csv:
+        files, rows = read_csv_folders(space.spark, args.csv, args.sheet)
     else:
         files, rows = space.table("sheet_files"), space.table("sheet_rows")
     target = reference_load.snapshot_table(space.spark, space.path("reference_snapshot"))
@@ -173,6 +181,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--first-run", type=_time, required=True)
     option("--lookback", **lookback)
 
+    option = command(catch_up_events)
+    option("--landed-since", type=_time, default=datetime.min, help="look only at rows landed since then")
+
     option = command(monitor)
     option("--channel", nargs="+", required=True)
     option("--source", nargs="+", type=int, help="the source ids to check; all by default")
@@ -191,7 +202,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--channel", **channel)
 
     option = command(load_sheets)
-    option("--export", nargs="+", help="export folders to read instead of the sheet tables")
+    option("--export", nargs="+", help="folders of exported workbooks to read instead of the sheet tables")
+    option("--csv", nargs="+", help="folders of CSV files to read instead of the sheet tables")
     option("--folder", nargs="+", help="the folder ids to load; all by default")
     option("--sheet", default=DEFAULT_WORKSHEET, help="the worksheet's title")
     option("--report-on", nargs="*", choices=REPORT_SECTIONS, default=["bad_files"])

@@ -1,11 +1,13 @@
 """Work off the entities without details page by page, so that a long backlog survives any number of stops."""
 
 import hashlib
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.jobs.collector import Collector
 from tidemark.operators.details import PAYLOAD_COLUMNS, detail_rows
@@ -13,7 +15,6 @@ from tidemark.operators.entities import ENTITY_COLUMNS, PAGE_SIZE, pending, with
 from tidemark.operators.joins import null_safe_join
 from tidemark.operators.lookups import SCOPED_KEY
 from tidemark.operators.ordering import number_rows
-from tidemark.scratch import new_folder
 from tidemark.sources import files
 from tidemark.sources.datasets import ENTITY_SCHEMA
 from tidemark.sources.tables import BatchTable
@@ -30,16 +31,6 @@ class Page(NamedTuple):
 Fetch = Callable[[Page], DataFrame]
 
 
-def backlog(entities: DataFrame, details: DataFrame) -> DataFrame:
-    """The distinct uuids of the entities without details."""
-    return with_uuid(pending(entities, details)).select("entity_uuid").distinct()
-
-
-def _write_by_page(rows: DataFrame, path: str) -> None:
-    writer = rows.hint("rebalance", "page_no").write.partitionBy("page_no")
-    writer.options(**files.WHOLE_FOLDER_COMMIT).mode("overwrite").parquet(path)
-
-
 class BacklogDrain:
     """One pass over a backlog, with its pages and its progress stored in ``state_dir``.
 
@@ -53,23 +44,35 @@ class BacklogDrain:
         self.state_dir = state_dir.rstrip("/")
         self.tried = BatchTable(self.spark, f"{self.state_dir}/tried", "entity_uuid string, page_no int")
 
-    def plan(self, entities: DataFrame, page_size: int = PAGE_SIZE) -> None:
-        """Store the backlog in pages of ``page_size`` entities with all their rows, unless that is done."""
-        if files.finished_folders(self.spark, self.state_dir, "pages"):
+    def plan(self, entities: DataFrame, page_size: int = PAGE_SIZE, min_pages: int = 1) -> None:
+        """Store the entities without details in pages, each entity with all its rows, unless that is done.
+
+        A page holds ``page_size`` entities, or fewer if it takes that to get ``min_pages`` pages.
+        """
+        if self._is_stored("pages"):
             return
-        numbered = number_rows(backlog(entities, self.details.read()), ["entity_uuid"])
+        backlog = with_uuid(pending(entities, self.details.read())).select("entity_uuid").distinct()
+        numbered = number_rows(backlog, ["entity_uuid"])
+        page_size = max(1, min(page_size, math.ceil(numbered.count() / min_pages)))
         page_no = F.ceil(F.col("rn") / page_size).cast("int")
         paged = null_safe_join(entities, numbered, ["entity_uuid"])
-        _write_by_page(paged.select(*ENTITY_COLUMNS, page_no.alias("page_no")), f"{self.state_dir}/pages")
+        self._store_by_page("pages", paged.select(*ENTITY_COLUMNS, page_no.alias("page_no")))
+
+    def fetch_recorded(self, answers: DataFrame, match_on: Sequence[str] = SCOPED_KEY) -> Fetch:
+        """Take each planned page's details from encrypted ``answers`` that were recorded earlier.
 
-    def pages(self) -> DataFrame:
-        """The planned entity rows with their ``page_no``."""
-        reader = self.spark.read.schema(f"{ENTITY_SCHEMA}, page_no int")
-        return reader.parquet(files.literal_path(f"{self.state_dir}/pages"))
+        The answers are sorted out by page once, so that no page has to scan all of them.
+        """
+        wanted = self._pages().select(*match_on, "page_no").distinct()
+        routed = null_safe_join(answers.select(*match_on, *PAYLOAD_COLUMNS), wanted, match_on)
+        if not self._is_stored("answers"):
+            self._store_by_page("answers", routed)
+        stored = self._read("answers", routed.schema)
+        return lambda page: detail_rows(page.rows, stored.where(F.col("page_no") == page.number), match_on)
 
     def run(self, fetch: Fetch, max_pages: int | None = None) -> int:
         """Store the detail rows of each untried page, or of ``max_pages``. Returns how many are left."""
-        pages, n_pages = self.pages(), len(files.find(self.spark, self.state_dir, "pages/page_no=*"))
+        pages, n_pages = self._pages(), len(files.find(self.spark, self.state_dir, "pages/page_no=*"))
         untried = range(len(self.tried.batches()) + 1, n_pages + 1)
         pass_id = hashlib.sha256(self.state_dir.encode()).hexdigest()[:16]
         for number in untried[:max_pages]:
@@ -84,20 +87,20 @@ class BacklogDrain:
         stored = self.details.read().groupBy("entity_uuid").agg(F.count("*").alias("stored_rows"))
         return self.tried.read().join(stored, "entity_uuid", "left").fillna({"stored_rows": 0})
 
+    def _pages(self) -> DataFrame:
+        return self._read("pages", f"{ENTITY_SCHEMA}, page_no int")
 
-def fetch_live(collector: Collector) -> Fetch:
-    """Ask the collector's service about each page."""
-    return lambda page: collector.fetch(page.rows, page.name)
+    def _is_stored(self, name: str) -> bool:
+        return bool(files.finished_folders(self.spark, self.state_dir, name))
 
+    def _store_by_page(self, name: str, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", "page_no").write.partitionBy("page_no")
+        writer.options(**files.WHOLE_FOLDER_COMMIT).mode("overwrite").parquet(f"{self.state_dir}/{name}")
 
-def fetch_recorded(pages: DataFrame, answers: DataFrame, match_on: Sequence[str] = SCOPED_KEY) -> Fetch:
-    """Take each page's details from encrypted ``answers`` that were recorded earlier.
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(files.literal_path(f"{self.state_dir}/{name}"))
 
-    The answers are sorted out by page here, so that no page has to scan all of them.
-    """
-    spark, wanted = pages.sparkSession, pages.select(*match_on, "page_no").distinct()
-    routed = null_safe_join(answers.select(*match_on, *PAYLOAD_COLUMNS), wanted, match_on)
-    path = new_folder(spark, "answers-by-page")
-    _write_by_page(routed, path)
-    stored = spark.read.schema(routed.schema).parquet(path)
-    return lambda page: detail_rows(page.rows, stored.where(F.col("page_no") == page.number), match_on)
+
+def fetch_live(collector: Collector) -> Fetch:
+    """Ask the collector's service about each page."""
+    return lambda page: collector.fetch(page.rows, page.name)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tidemark.functions.times import at, run_label
 from tidemark.operators.columns import union_by_name
 from tidemark.operators.reference_records import repeated_records
 from tidemark.scratch import spool
+from tidemark.session import side_by_side
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.tables import Table
 
@@ -35,12 +37,14 @@ class Issues:
 
     def saved_to(self, folder: str) -> "Issues":
         """Store each section as a table of its own in ``folder``, and read from there from now on."""
-        stored = {}
-        for section, rows in self.sections().items():
-            table = Table(rows.sparkSession, f"{folder}/{section}", rows.schema.toNullable())
+        spark = self.bad_files.sparkSession
+
+        def save(section: str, rows: DataFrame) -> DataFrame:
+            table = Table(spark, f"{folder}/{section}", rows.schema.toNullable())
             table.replace(rows)
-            stored[section] = table.read()
-        return Issues(**stored)
+            return table.read()
+
+        return Issues(*side_by_side(spark, *(partial(save, *section) for section in self.sections().items())))
 
     def overview(self) -> DataFrame:
         """All sections in one list. ``row_idx`` is set for duplicates only."""

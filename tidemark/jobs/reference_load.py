@@ -13,6 +13,7 @@ from tidemark.operators import reference_records, sheets
 from tidemark.operators.columns import listed
 from tidemark.operators.joins import without_keys
 from tidemark.scratch import spool
+from tidemark.session import side_by_side
 from tidemark.sources.tables import BatchTable, KeyedTable, Table
 
 _TEXT_COLUMNS = ("folder_id", *sheets.RECORD_COLUMNS, "source_file")
@@ -54,18 +55,25 @@ def run_reference_load(
     worksheets = sheets.Worksheets(sheets.spreadsheets(files, folders), rows, worksheet, columns)
     verdicts = spool(worksheets.verdicts())
     records = spool(worksheets.records(run_at, verdicts))
-
     run_dir = f"{issues_dir}/{run_label(run_at)}"
-    issues = find_issues(verdicts, records).saved_to(run_dir)
-    wanted = files if folders is None else listed(target.spark, folders, "folder_id", "string")
-    valid = verdicts.where(F.col("verdict") != "reject")
-    failed = Table(target.spark, f"{run_dir}/failed_folders", "folder_id string")
-    failed.replace(without_keys(wanted.select("folder_id").distinct(), valid, ["folder_id"]))
-
-    loaded = target.read().where(F.col("snapshot_dt") == at(run_at.replace(microsecond=0)))
-    fresh = reference_records.snapshot(records, repair_first).select(*target.schema.names)
-    target.append(fresh if loaded.isEmpty() else without_keys(fresh, loaded, ["folder_id"]))
-    return ReferenceLoad(issues, failed.read())
+
+    def save_issues() -> Issues:
+        return find_issues(verdicts, records).saved_to(run_dir)
+
+    def save_failed_folders() -> DataFrame:
+        wanted = files if folders is None else listed(target.spark, folders, "folder_id", "string")
+        valid = verdicts.where(F.col("verdict") != "reject")
+        failed = Table(target.spark, f"{run_dir}/failed_folders", "folder_id string")
+        failed.replace(without_keys(wanted.select("folder_id").distinct(), valid, ["folder_id"]))
+        return failed.read()
+
+    def append_snapshot() -> None:
+        loaded = target.read().where(F.col("snapshot_dt") == at(run_at.replace(microsecond=0)))
+        fresh = reference_records.snapshot(records, repair_first).select(*target.schema.names)
+        target.append(fresh if loaded.isEmpty() else without_keys(fresh, loaded, ["folder_id"]))
+
+    issues, failed_folders, _ = side_by_side(target.spark, save_issues, save_failed_folders, append_snapshot)
+    return ReferenceLoad(issues, failed_folders)
 
 
 def records_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -132,9 +132,7 @@ def run_staged_load(
     """
     seen = staging.landed_by(inputs[staging.SOURCE_TABLE], run_at)
     watermarks = watermark_table(seen.sparkSession, target_dir)
-    is_ready = staging.has_advanced(F.col("max_updated_at"), at(stored_mark(watermarks)))
-    new_mark = pin(staging.watermark_snapshot(seen, run_at).where(is_ready))
-    if new_mark.isEmpty():
+    if staging.newer_than(seen, stored_mark(watermarks)).isEmpty():
         log.info("The source has not advanced past its watermark; nothing to load")
         return LoadReport(loaded=False)
 
@@ -151,7 +149,7 @@ def run_staged_load(
         log.info("%s holds %d rows (%.1f s)", stage.table, row_counts[stage.table], time.monotonic() - started)
         if after_stage:
             after_stage(stage.table)
-    watermarks.append(new_mark, run_label(run_at))
+    watermarks.append(staging.watermark_snapshot(seen, run_at), run_label(run_at))
     return LoadReport(loaded=True, row_counts=row_counts)
 
 
@@ -181,6 +179,23 @@ def run_backfill(
     watermarks.append(new_marks)
 
 
+def run_catch_up(
+    inputs: Mapping[str, DataFrame], target_dir: str, run_at: datetime, landed_since: datetime = datetime.min
+) -> DataFrame:
+    """Append each event version that the hourly loads have missed, and return the appended rows.
+
+    A load misses rows that land too late for its lookback, have no update time, or land while its gate is
+    shut. Pick a ``run_at`` that is no hourly run's, so that the stamps tell the two kinds of load apart.
+    """
+    events = staging.landed_by(inputs[staging.SOURCE_TABLE], run_at)
+    history = history_table(events.sparkSession, target_dir)
+    landed = events.where(F.col("landed_at") >= at(landed_since)).select(*staging.EVENT_COLUMNS)
+    loaded = history.read().where(F.col("snapshot_loaded_at") >= at(landed_since))
+    missed = without_keys(landed, loaded, staging.EVENT_COLUMNS).distinct()
+    named = staging.with_names(missed, inputs["dim_source"], inputs["dim_category"])
+    return history.read_batches(history.append(staging.with_load_stamp(named, at(run_at))))
+
+
 def audit_tables(spark: SparkSession, target_dir: str, stages: Sequence[Stage] = STANDARD_STAGES) -> DataFrame:
     """The row count and greatest update time of each stage table and of the watermark table."""
     stored = {stage.table: stage.target(spark, target_dir) for stage in stages}

@@ -17,7 +17,7 @@ HASHED_FEATURES = 2**16
 PRIOR_PRECISION = 8.0
 # Amounts beyond e^10 are data errors more often than not, and would dominate the fit.
 MAX_LOG_AMOUNT = 10.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 
 def _with_features(events: DataFrame) -> DataFrame:

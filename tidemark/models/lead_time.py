@@ -14,7 +14,7 @@ from tidemark.scratch import pin
 HASHED_FEATURES = 2**16
 # Each word's and board's effect is drawn toward zero as if about this many more items had shown none.
 PRIOR_ITEMS = 2.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 TRAITS = ["first_word", "board"]
 
 

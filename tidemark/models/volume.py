@@ -11,6 +11,8 @@ from tidemark.scratch import pin
 
 # How many events' worth of evidence the rhythm of all sources counts for in that of a single one.
 PRIOR_EVENTS = 20.0
+# Chance alone takes about one hour in 15,000 this many standard deviations from its expected volume.
+ANOMALY_SCORE = 4.0
 
 
 def _ratio(observed: Column, flat: Column, prior: Column | float = 1.0) -> Column:
@@ -61,3 +63,17 @@ def volume_forecast(
         fitted = fitted.join(F.broadcast(shared), season)
         expected *= _ratio(F.sum("observed").over(own), F.sum("flat").over(own), F.col(f"all_{season}"))
     return fitted.select(*SOURCE_HOUR, actual, expected.alias("expected_events")).where(~is_training)
+
+
+def volume_anomalies(forecast: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
+    """The hours of a ``volume_forecast`` that chance does not explain: ``silent``, ``thin`` or a ``storm``.
+
+    The score is the signed root of the Poisson deviance, which reads like a z-score even for small counts.
+    """
+    actual, expected = F.col("actual_events"), F.col("expected_events")
+    # A source that has shown no events yet would otherwise score infinity for its first.
+    mean = F.greatest(expected, F.lit(0.05))
+    deviance = 2 * (F.zeroifnull(actual * F.log(actual / mean)) - (actual - mean))
+    score = F.signum(actual - mean) * F.sqrt(F.abs(deviance))
+    kind = F.when(actual == 0, "silent").when(actual < expected, "thin").otherwise("storm")
+    return forecast.withColumns({"score": score, "kind": kind}).where(F.abs("score") >= min_score)

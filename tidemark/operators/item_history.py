@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import at, seconds_between
+from tidemark.operators.joins import null_safe_join
 from tidemark.operators.ordering import latest_per_key, with_neighbours
 
 HISTORY_COLUMNS = (
@@ -19,6 +20,8 @@ HISTORY_COLUMNS = (
     "captured_at",
 )
 VERSION_ORDER = ("updated_at", "captured_at", "status")
+FINAL_STATUSES = ("Completed", "Rejected")
+USUAL_SHARE = 0.9
 
 
 def current_state(history: DataFrame) -> DataFrame:
@@ -48,6 +51,30 @@ def status_intervals(history: DataFrame) -> DataFrame:
     )
 
 
+def stalled_items(intervals: DataFrame, as_of: datetime, usual_share: float = USUAL_SHARE) -> DataFrame:
+    """The unfinished items that have been in their status for longer than is usual for it.
+
+    ``usual_hours`` is the time within which ``usual_share`` of the status's ended ``intervals`` had ended. It
+    is exact, and comes from counts per whole hour, so no status's periods are gathered in one place.
+    """
+    hours = F.floor(seconds_between(F.col("valid_from"), F.coalesce("valid_to", at(as_of))) / 3600)
+    timed, of_status = intervals.withColumn("hours", hours.cast("bigint")), Window.partitionBy("status")
+    share_ended = F.sum("count").over(of_status.orderBy("hours")) / F.sum("count").over(of_status)
+    usual = (
+        timed.where(F.col("valid_to").isNotNull() & ~F.col("status").isin(*FINAL_STATUSES))
+        .groupBy("status", "hours")
+        .count()
+        .withColumn("is_enough", share_ended >= usual_share)
+        .groupBy("status")
+        .agg(F.min(F.when(F.col("is_enough"), F.col("hours"))).alias("usual_hours"))
+    )
+    return (
+        null_safe_join(timed.where(F.col("valid_to").isNull()), usual, ["status"])
+        .where(F.col("hours") > F.col("usual_hours"))
+        .select("item_id", "status", F.col("valid_from").alias("since"), "hours", "usual_hours")
+    )
+
+
 def status_moves(history: DataFrame) -> DataFrame:
     """How often items moved from each ``status`` to each other one, ignoring versions without a status.
 

@@ -21,6 +21,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Null matches null."""
+    return null_safe_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``. Null matches null."""
     return null_safe_join(rows, known.select(*keys).distinct(), keys, "left_anti")

@@ -39,6 +39,16 @@ def snapshot(records: DataFrame, repair_first: bool = False) -> DataFrame:
     return repair_ids(latest_per_key(records, RECORD_KEY, ROW_ORDER)).drop(*ROW_ORDER)
 
 
+def id_collisions(records: DataFrame) -> DataFrame:
+    """The ids that several rows of the default ``snapshot`` share, because repair comes after deduplication."""
+    return (
+        snapshot(records.select(*RECORD_KEY, *ROW_ORDER, *ID_PARTS, has_broken_id().alias("repaired")))
+        .groupBy(*RECORD_KEY)
+        .agg(F.count("*").alias("n_rows"), F.count_if("repaired").alias("n_repaired"))
+        .where(F.col("n_rows") > 1)
+    )
+
+
 def repeated_records(records: DataFrame) -> DataFrame:
     """Every row whose id as written occurs more than once in its folder, null ids included.
 

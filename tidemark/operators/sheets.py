@@ -41,6 +41,7 @@ LINEAGE_COLUMNS = ("source_file", "snapshot_dt")
 REQUIRED_COLUMN = "record_name"
 DEFAULT_WORKSHEET = "Data"
 BLANKS_ENDING_HEADER = 3
+MAX_TYPING_ERRORS = 2
 FILE_ORDER = ("file_seq", "file_id")
 
 
@@ -181,3 +182,28 @@ class Worksheets:
 
     def _data_rows(self) -> DataFrame:
         return self._grid().where(F.col("row_idx") > 0).select("file_id", "row_idx", "cells")
+
+
+def header_fixes(verdicts: DataFrame) -> DataFrame:
+    """The unexpected headers that get files rejected, each with the standard header it was probably meant as.
+
+    ``n_sole_flaw`` counts the files in which the header is the only flaw of structure.
+    """
+
+    def likeness(title: Column) -> Column:
+        distance = F.levenshtein(F.lower(title), F.lower("header"))
+        return F.struct(distance.alias("distance"), title.alias("title"))
+
+    nearest = F.array_min(F.transform(F.lit(list(STANDARD_HEADERS)), likeness))
+    is_close = nearest["distance"] <= F.least(F.lit(MAX_TYPING_ERRORS), F.length("header") / 3)
+    is_sole_flaw = (F.size("unexpected") == 1) & (F.size("duplicates") == 0)
+    return (
+        verdicts.select("folder_id", is_sole_flaw.alias("sole"), F.explode("unexpected").alias("header"))
+        .groupBy("header")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_distinct("folder_id").alias("n_folders"),
+            F.count_if("sole").alias("n_sole_flaw"),
+        )
+        .withColumn("suggestion", F.when(is_close, nearest["title"]))
+    )

@@ -97,6 +97,12 @@ def has_advanced(source_mark: Column, stored_mark: Column) -> Column:
     return F.coalesce(source_mark > stored_mark, source_mark.isNotNull())
 
 
+def newer_than(events: DataFrame, stored_mark: datetime | None) -> DataFrame:
+    """The rows that open the gate. The scan can skip every file that has none, so asking is cheap."""
+    updated_at = F.col("updated_at")
+    return events.where(updated_at > at(stored_mark) if stored_mark else updated_at.isNotNull())
+
+
 def _extent() -> list[Column]:
     return [
         F.count("*").alias("row_count"),

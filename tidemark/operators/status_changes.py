@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import look_up, printed
 from tidemark.functions.times import at
 from tidemark.operators.columns import union_by_name
-from tidemark.operators.joins import null_safe_join
+from tidemark.operators.joins import null_safe_join, with_keys, without_keys
 from tidemark.operators.ordering import greatest_before
 from tidemark.operators.tracker import POLL_COLUMNS
 
@@ -35,12 +35,32 @@ def poll_cursor(history: DataFrame, run_at: datetime) -> DataFrame:
     return history.agg(F.coalesce(after_stored, at(run_at - FIRST_POLL_REACH)).alias("modified_since"))
 
 
-def modified_since(items: DataFrame, history: DataFrame, run_at: datetime) -> DataFrame:
-    """The items updated at or after the cursor, which is added as ``modified_since``."""
+def modified_since(
+    items: DataFrame, history: DataFrame, run_at: datetime, workspace_id: str | None = None
+) -> DataFrame:
+    """The items of one workspace, or of all, that were updated at or after the cursor, which is added."""
+    if workspace_id is not None:
+        items = items.where(F.col("workspace_id") == workspace_id)
     with_cursor = items.withColumn("modified_since", poll_cursor(history, run_at).scalar())
     return with_cursor.where(F.col("updated_at") >= F.col("modified_since"))
 
 
+def cursor_gaps(items: DataFrame, history: DataFrame) -> DataFrame:
+    """The versions that first showed up behind the cursor, so that polling by ``modified_since`` loses them.
+
+    A poll's cursor here comes from the history and its workspace's earlier polls. One writer whose clock runs
+    ahead moves it past everybody else's next updates. ``items`` is read twice, so it should be stored.
+    """
+    poll, version = ["workspace_id", "captured_at"], ["item_id", "updated_at"]
+    newest_known = F.greatest("updated_at", history.agg(F.max("updated_at")).scalar())
+    cursors = greatest_before(items, ["workspace_id"], ["captured_at"], "updated_at").select(
+        *poll, (newest_known - F.lit(CURSOR_OVERLAP)).alias("modified_since")
+    )
+    first_sightings = items.groupBy("workspace_id", *version).agg(F.min("captured_at").alias("captured_at"))
+    unknown = null_safe_join(without_keys(first_sightings, history, version), cursors, poll)
+    return unknown.where(F.col("updated_at") < F.col("modified_since"))
+
+
 def _version() -> Column:
     """A row's status, wrapped so that the greatest version of an item is the one that counts."""
     return F.struct("updated_at", "captured_at", "status")
@@ -77,7 +97,7 @@ def changes_poll_by_poll(
     An item is compared with its newest version in ``history`` and in the polls strictly before its own.
     ``items`` is read several times, so it should be stored.
     """
-    stored = history.join(items.select("item_id").distinct(), "item_id", "left_semi")
+    stored = with_keys(history, items, ["item_id"])
     # Stored versions have no place in the poll order, and null sorts before every poll.
     versions = union_by_name(
         [

@@ -1,11 +1,9 @@
 """Entities and their encrypted details: the snapshot, pending work, loads, upkeep and audits."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs import stored_details
-from tidemark.jobs.backlog import BacklogDrain, backlog, fetch_recorded
+from tidemark.jobs.backlog import BacklogDrain
 from tidemark.jobs.collector import details_table
 from tidemark.jobs.entity_snapshot import refresh_snapshot, snapshot_table
 from tidemark.operators import details, entities
@@ -67,19 +65,13 @@ def entity_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each backlog entity's page and stored rows, after a pass that was stopped after its first page."""
-    segments, table = _segments(spark, data_dir), copy_of_details(spark, data_dir)
-    n_entities = backlog(segments, table.read()).count()
-    page_size = max(1, min(entities.PAGE_SIZE, math.ceil(n_entities / MIN_BACKLOG_PAGES)))
+    details_path, state_dir = copy_of_details(spark, data_dir).path, new_folder(spark, "backlog")
     answers = details.encrypted_answers(_requests(spark, data_dir), sample.DETAILS_CIPHER)
-
-    stopped = BacklogDrain(table, new_folder(spark, "backlog"))
-    stopped.plan(segments, page_size)
-    fetch = fetch_recorded(stopped.pages(), answers, details.ANY_TENANT)
-    stopped.run(fetch, max_pages=1)
-
-    resumed = BacklogDrain(details_table(spark, table.path), stopped.state_dir)
-    resumed.run(fetch)
-    return resumed.outcome()
+    for max_pages in (1, None):
+        drain = BacklogDrain(details_table(spark, details_path), state_dir)
+        drain.plan(_segments(spark, data_dir), min_pages=MIN_BACKLOG_PAGES)
+        drain.run(drain.fetch_recorded(answers, details.ANY_TENANT), max_pages)
+    return drain.outcome()
 
 
 def entity_details_tenant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +86,15 @@ def entity_details_tenant_upsert(spark: SparkSession, data_dir: str) -> DataFram
 
 def entity_details_decrypt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored details in clear text, with damaged ones flagged."""
-    return details.decrypted(_details(spark, data_dir), sample.DETAILS_CIPHER)
+    return details.decrypted(read_documents(spark, data_dir, "entity_details"), sample.DETAILS_CIPHER)
 
 
 def entity_details_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details table under the next key, without the damaged rows, which go to a quarantine."""
     folder = new_folder(spark, "rekeyed-details")
     target, quarantine = Table(spark, f"{folder}/details"), Table(spark, f"{folder}/quarantine")
-    stored_details.rekey_details(
-        _details(spark, data_dir), sample.DETAILS_CIPHER, sample.NEXT_DETAILS_CIPHER, target, quarantine
-    )
+    stored = read_documents(spark, data_dir, "entity_details")
+    stored_details.rekey_details(stored, sample.DETAILS_CIPHER, sample.NEXT_DETAILS_CIPHER, target, quarantine)
     return target.read()
 
 

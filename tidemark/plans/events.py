@@ -18,6 +18,7 @@ from tidemark.sources.datasets import read_table
 
 FIRST_RUN = datetime(2024, 2, 1, 14, 25)
 SECOND_RUN = FIRST_RUN + HOUR
+CATCH_UP_RUN = datetime(2024, 2, 5, 1, 0)
 BATCH_CUTOFFS = (datetime(2024, 1, 29), datetime(2024, 2, 4))
 
 
@@ -65,6 +66,13 @@ def unified_records_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_load.history_table(spark, target).read()
 
 
+def unified_records_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a catch-up adds to that history, so that it holds every version of every event."""
+    inputs, target = _inputs(spark, data_dir), new_folder(spark, "unified-records")
+    staged_load.run_backfill(inputs, target, sample.FIRST_LOAD, sample.LAST_LOAD)
+    return staged_load.run_catch_up(inputs, target, CATCH_UP_RUN)
+
+
 def load_watermark_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every hourly check sees and whether it is ready. The ready ones go to a watermark table."""
     runs = staging.HourlyRuns(sample.FIRST_LOAD, sample.LAST_LOAD)

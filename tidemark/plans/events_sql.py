@@ -29,6 +29,17 @@ UNIFIED_RECORDS_LOAD = f"{_LOADS.format(runs=_TWO_RUNS)} SELECT * FROM history"
 
 UNIFIED_RECORDS_BACKFILL = f"{_LOADS.format(runs=_ALL_RUNS)} SELECT * FROM history"
 
+UNIFIED_RECORDS_CATCH_UP = f"""
+{_LOADS.format(runs=_ALL_RUNS)}
+SELECT event_id, source_id, source_name, category_id, category_name, actor_id, metric_value, metric_unit,
+       status_code, created_at, updated_at, TIMESTAMP '2024-02-05 01:00' AS snapshot_loaded_at
+FROM (
+    SELECT * EXCLUDE (landed_at) FROM source_events WHERE landed_at <= TIMESTAMP '2024-02-05 01:00'
+    EXCEPT SELECT * EXCLUDE (landed_at, run_at) FROM slices
+)
+LEFT JOIN dim_source USING (source_id) LEFT JOIN dim_category USING (category_id)
+"""
+
 UNIFIED_RECORDS_RESTART = f"""
 {_LOADS.format(runs=_TWO_RUNS)}, last_load AS (SELECT max(run_at) FROM checks WHERE ready)
 SELECT 'stage_1' AS table_name, count(*) AS row_count, max(updated_at) AS max_updated_at

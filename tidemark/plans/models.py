@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.models.error_risk import error_risk
 from tidemark.models.lead_time import lead_time_predictions
 from tidemark.models.outcome_odds import completion_odds
-from tidemark.models.volume import volume_forecast
+from tidemark.models.volume import volume_anomalies, volume_forecast
 from tidemark.plans import sample
 from tidemark.sources.datasets import read_table
 
@@ -16,6 +16,11 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_forecast(events, sample.FIRST_HOUR, sample.EVENT_TRAINING_END, sample.LAST_HOUR)
 
 
+def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """February's hours that were far quieter or busier than their source's forecast."""
+    return volume_anomalies(hourly_volume_forecast(spark, data_dir))
+
+
 def event_error_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of failure for each of February's decided events, learned from January."""
     return error_risk(read_table(spark, data_dir, "source_events"), sample.EVENT_TRAINING_END)

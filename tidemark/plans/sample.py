@@ -27,6 +27,7 @@ LEAD_TIME_TRAINING_END = datetime(2023, 12, 1)
 # The tracker's history covers the last quarter of 2023, and its polls the five weeks that follow.
 FIRST_HISTORY_DAY = date(2023, 10, 2)
 LAST_HISTORY_DAY = date(2023, 12, 31)
+HISTORY_END = datetime(2024, 1, 1)
 POLL_CUTOFF = datetime(2024, 1, 22)
 TRACKER_RUN = datetime(2024, 2, 3)
 

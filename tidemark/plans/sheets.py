@@ -7,7 +7,7 @@ from tidemark.functions.times import at
 from tidemark.jobs import reference_load
 from tidemark.jobs.quality_report import find_issues, publish_quality_report
 from tidemark.operators import reference_records
-from tidemark.operators.sheets import RECORD_COLUMNS, Worksheets, spreadsheets
+from tidemark.operators.sheets import RECORD_COLUMNS, Worksheets, header_fixes, spreadsheets
 from tidemark.plans import sample
 from tidemark.scratch import new_folder, spool
 from tidemark.sources.datasets import read_table
@@ -34,6 +34,11 @@ def sheet_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "folder_id", "file_name", "verdict", "reason", *findings)
 
 
+def sheet_header_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that get spreadsheets rejected, and what they should probably read."""
+    return header_fixes(_sheets(spark, data_dir).verdicts())
+
+
 def sheet_conformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all valid spreadsheets in the standard layout, before deduplication."""
     return _records(spark, data_dir).drop("file_seq")
@@ -66,6 +71,11 @@ def reference_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reference_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired ids that occur more than once in the snapshot, and would multiply rows in a join."""
+    return reference_records.id_collisions(_records(spark, data_dir))
+
+
 def reference_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uniquely keyed table after merging the files added before Sunday's load, and then the rest."""
     sheets = _sheets(spark, data_dir)

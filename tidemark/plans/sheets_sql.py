@@ -92,10 +92,32 @@ SELECT file_id, folder_id, file_name, verdict, reason,
 FROM verdicts
 """
 
+# DuckDB measures edit distance in bytes, so other characters than ASCII are reduced to one byte first.
+SHEET_HEADER_FIXES = f"""
+{_VERDICTS},
+offences AS (
+    SELECT unnest(unexpected) AS header, folder_id, len(unexpected) = 1 AND duplicates IS NULL AS is_sole
+    FROM verdicts WHERE reason = 'bad_structure'
+)
+SELECT header, count(*) AS n_files, count(DISTINCT folder_id) AS n_folders,
+       count(*) FILTER (is_sole) AS n_sole_flaw,
+       (SELECT title FROM (
+            SELECT title, levenshtein(lower(title), regexp_replace(lower(header), '[^ -~]', '?', 'g')) AS edits
+            FROM standard
+        ) WHERE edits <= 2 AND edits * 3 <= length(header) ORDER BY edits, title LIMIT 1) AS suggestion
+FROM offences GROUP BY header
+"""
+
 SHEET_CONFORMED_ROWS = f"{_VERDICTS} SELECT * EXCLUDE (file_seq) FROM ({_records()})"
 
 REFERENCE_SNAPSHOT_LOAD = f"{_VERDICTS} {_snapshot()}"
 
+REFERENCE_ID_COLLISIONS = f"""
+{_VERDICTS}
+SELECT folder_id, {_REPAIRED_ID} AS record_id, count(*) AS n_rows, count(*) FILTER {_IS_BROKEN} AS n_repaired
+FROM (FROM ({_records()}) QUALIFY row_number() OVER ({_LAST_FIRST}) = 1) GROUP BY 1, 2 HAVING n_rows > 1
+"""
+
 REFERENCE_DUPLICATE_ROWS = f"""
 {_VERDICTS}
 SELECT folder_id, file_id, row_idx, record_id, record_name,

@@ -11,7 +11,7 @@ from tidemark.plans import sample
 from tidemark.scratch import new_folder, spool
 from tidemark.sources.datasets import EVENT_SCHEMA, read_documents, read_table
 from tidemark.streaming import entities, events, work_items
-from tidemark.streaming.runner import replay
+from tidemark.streaming.replay import replay
 
 
 def stream_unified_records(spark: SparkSession, data_dir: str) -> DataFrame:

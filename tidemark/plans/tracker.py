@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.jobs.work_items import StatusHistory
 from tidemark.operators import status_changes, tracker
 from tidemark.plans import sample
-from tidemark.scratch import new_folder
+from tidemark.scratch import new_folder, spool
 from tidemark.sources.datasets import read_documents, read_table
 
 ITEM_KEY = ("poll_id", "item_pos")
@@ -56,3 +56,9 @@ def tracker_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_changes.modified_since(_items(spark, data_dir), history, sample.TRACKER_RUN).select(
         *ITEM_KEY, "workspace_id", "item_id", "updated_at", "modified_since"
     )
+
+
+def tracker_cursor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item versions that polling strictly by the cursor would never have fetched."""
+    versions = spool(_items(spark, data_dir).select("workspace_id", "item_id", "updated_at", "captured_at"))
+    return status_changes.cursor_gaps(versions, read_table(spark, data_dir, "item_history"))

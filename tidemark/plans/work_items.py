@@ -71,6 +71,11 @@ def work_item_status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_history.status_intervals(_history(spark, data_dir))
 
 
+def work_item_stalled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that, at the end of the history, had been in their status for unusually long."""
+    return item_history.stalled_items(spool(work_item_status_intervals(spark, data_dir)), sample.HISTORY_END)
+
+
 def work_item_daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items stood in each topic and status at the end of every day of the quarter."""
     history = _history(spark, data_dir)

@@ -23,6 +23,14 @@ SELECT item_id, status, updated_at AS valid_from, lead(updated_at) OVER item AS
 FROM starts WINDOW item AS (PARTITION BY item_id ORDER BY updated_at)
 """
 
+WORK_ITEM_STALLED = f"""
+SELECT item_id, status, valid_from AS since,
+       floor((epoch_us(TIMESTAMP '2024-01-01') - epoch_us(valid_from)) / 3600e6)::BIGINT AS hours,
+       quantile_disc(seconds // 3600, 0.9) OVER (PARTITION BY status) AS usual_hours
+FROM ({WORK_ITEM_STATUS_INTERVALS}) WHERE status NOT IN ('Completed', 'Rejected')
+QUALIFY valid_to IS NULL AND hours > usual_hours
+"""
+
 WORK_ITEM_DAILY_STATUS_COUNTS = """
 SELECT day::DATE AS day, topic, status, count(*) AS n_items
 FROM (

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""A Spark session with the settings that the jobs are designed for, and sharing it between steps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job repeats the same steps for each run, page or micro-batch, and has more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -22,3 +26,13 @@ def build_session(
     """Start or reuse a session. Leave ``master`` unset to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If any fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.files import count_input_files
+
 EVENT_SCHEMA = (
     "event_id bigint, source_id bigint, category_id bigint, actor_id bigint, metric_value double, "
     "metric_unit string, status_code int, created_at timestamp_ntz, updated_at timestamp_ntz"
@@ -46,10 +48,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for a table of JSON bodies whose first column is a unique id.
+    """Like ``read_table``, for a table whose JSON or ciphertext is about to be decoded.
 
-    Parsing costs far more than scanning, so a table with fewer files than the cluster has cores is spread
+    Decoding costs far more than scanning, so a table with fewer files than the cluster has cores is spread
     over all of them. A larger table is not shuffled.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if count_input_files(rows) < cores else rows

@@ -1,9 +1,10 @@
 """Listing folders on whichever file system a path names."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Writer options under which a folder is written as one unit and marked when it is finished.
 WHOLE_FOLDER_COMMIT = {
@@ -23,11 +24,22 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths in ``folder`` that match a glob ``pattern``, relative to the folder."""
+def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in ``folder`` that match a glob ``pattern``, relative to the folder, fetched as needed."""
     system, query = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    paths = [match.getPath().toString() for match in system.globStatus(query) or []]
-    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+    depth = pattern.count("/") + 1
+    for status in system.globStatus(query) or []:
+        yield "/".join(status.getPath().toString().split("/")[-depth:])
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """All ``matches``, sorted."""
+    return sorted(matches(spark, folder, pattern))
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a frame scans. ``inputFiles`` would fetch each of their names."""
+    return len(rows._jdf.inputFiles())
 
 
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from tidemark.operators.columns import conform
 from tidemark.operators.joins import without_keys
 from tidemark.operators.ordering import latest_per_key
-from tidemark.scratch import pin
 from tidemark.sources import files
 
 ROWS_PER_FILE = 1_000_000
@@ -105,21 +104,22 @@ class Table(_ParquetTable):
 
     def replace(self, rows: DataFrame, *, keep_if_empty: bool = False) -> None:
         """Leave only ``rows`` in the table. With ``keep_if_empty``, no rows mean no change."""
-        rows, old_files = self._conformed(rows), self._files()
+        rows, old_file = self._conformed(rows), self._first_file()
         writer = self._writer(rows.withColumn("contents", F.lit("current")), "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("contents").parquet(self.path)
-        was_empty = self._files() == old_files
-        if was_empty and not (keep_if_empty and old_files):
+        # Spark leaves a partition alone if it gets no rows, and never reuses a file name.
+        was_empty = self._first_file() == old_file
+        if was_empty and not (keep_if_empty and old_file):
             self._clear()
 
     def _clear(self) -> None:
         self._writer(empty_frame(self.spark, self.schema), "overwrite").parquet(f"{self.path}/{self._FOLDER}")
 
-    def _files(self) -> list[str]:
-        return files.find(self.spark, f"{self.path}/{self._FOLDER}", "part-*")
+    def _first_file(self) -> str | None:
+        return next(files.matches(self.spark, f"{self.path}/{self._FOLDER}", "part-*"), None)
 
     def _folders(self) -> list[str]:
-        return [self._FOLDER] if self._files() else []
+        return [self._FOLDER] if self._first_file() else []
 
 
 class BatchTable(_ParquetTable):

@@ -1,21 +1,25 @@
-"""Spreadsheets from export folders, as the ``sheet_files`` and ``sheet_rows`` tables.
+"""Spreadsheets from export folders, in the shape of the ``sheet_files`` and ``sheet_rows`` tables.
 
-An export has one directory per shared folder and one file of JSON lines per exported file. The first line
-describes the file with the columns of ``sheet_files``. Each further line is a worksheet row:
+A workbook is exported as one file of JSON lines. The first line describes the file with the columns of
+``sheet_files``, and each further line is a worksheet row:
 
     {"file_id": "f1", "file_name": "Prices", "file_kind": "spreadsheet", "sheet_names": ["Data"], ...}
     {"sheet_name": "Data", "row_idx": 0, "cells": ["ID", "Name"]}
 
-Rows carry their own index, so a very large workbook is read by many tasks and still keeps its order.
+Rows carry their own index, so a very large workbook is read by many tasks and still keeps its order. A single
+worksheet can also come as a CSV file.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.sheets import spreadsheets
+from tidemark.operators.sheets import DEFAULT_WORKSHEET, spreadsheets
 from tidemark.scratch import spool
 from tidemark.sources.datasets import SCHEMAS
 
@@ -31,14 +35,53 @@ class Workbooks(NamedTuple):
     rows: DataFrame
 
 
-def read_export_folders(spark: SparkSession, folders: str | Sequence[str]) -> Workbooks:
+def read_export_folders(spark: SparkSession, folders: Sequence[str]) -> Workbooks:
     """Read the untrashed spreadsheets that lie directly in ``folders``, which may be given as patterns.
 
     An export has very many small files, so each is opened once and the lines are kept as Parquet.
     """
     reader = spark.read.schema(f"{SCHEMAS['sheet_files']}, {_ROW_SCHEMA}")
-    found = reader.json(folders if isinstance(folders, str) else list(folders), pathGlobFilter=f"*{EXTENSION}")
+    found = reader.json(list(folders), pathGlobFilter=f"*{EXTENSION}", mode="FAILFAST")
     lines = spool(found.withColumn("path", F.col("_metadata.file_path")))
     manifest = spreadsheets(lines.where(F.col("file_id").isNotNull())).drop(*_ROW_COLUMNS)
     grids = lines.where(F.col("row_idx").isNotNull()).select("path", *_ROW_COLUMNS)
     return Workbooks(manifest, manifest.select("path", "file_id").join(grids, "path").drop("path"))
+
+
+def _csv_grid(content: Column) -> Column:
+    """A CSV file's rows in order. Spark's own reader numbers no rows and wants one width for all files."""
+
+    @F.arrow_udf("array<array<string>>")
+    def split_into_cells(contents: pa.Array) -> pa.Array:
+        csv.field_size_limit(2**31 - 1)
+        texts = (data.as_py().decode("utf-8-sig", errors="replace") for data in contents)
+        grids = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+        return pa.array(grids, pa.list_(pa.list_(pa.string())))
+
+    return split_into_cells(content)
+
+
+def read_csv_folders(
+    spark: SparkSession, folders: Sequence[str], sheet_name: str = DEFAULT_WORKSHEET
+) -> Workbooks:
+    """Read the CSV files that lie directly in ``folders``, each as a spreadsheet with one worksheet.
+
+    A file's id is its path and its folder's id the directory's name. Files are in order of their last change.
+    """
+    path = F.col("path")
+    found = spark.read.format("binaryFile").load(list(folders), pathGlobFilter="*.csv")
+    manifest = found.select(
+        path.alias("file_id"),
+        F.split_part(path, F.lit("/"), F.lit(-1)).alias("file_name"),
+        F.unix_micros("modificationTime").alias("file_seq"),
+        F.lit([sheet_name]).alias("sheet_names"),
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder_id"),
+        F.lit("spreadsheet").alias("file_kind"),
+        F.lit(False).alias("trashed"),
+    )
+    rows = found.select(
+        path.alias("file_id"),
+        F.lit(sheet_name).alias("sheet_name"),
+        F.posexplode(_csv_grid(F.col("content"))).alias("row_idx", "cells"),
+    )
+    return Workbooks(manifest, spool(rows.withColumn("row_idx", F.col("row_idx").cast("bigint"))))

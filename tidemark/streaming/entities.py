@@ -10,7 +10,7 @@ from tidemark.jobs.collector import Collector
 from tidemark.operators import lookups
 from tidemark.operators.details import PAYLOAD_COLUMNS
 from tidemark.operators.entities import pending, with_uuid
-from tidemark.operators.joins import many_to_many_join, null_safe_join
+from tidemark.operators.joins import many_to_many_join, with_keys
 from tidemark.scratch import pin
 from tidemark.sources.tables import BatchTable, KeyedTable
 from tidemark.streaming.runner import batch_name, start
@@ -46,7 +46,7 @@ def start_enrichment(
 
     def handle(batch: DataFrame, _: int) -> None:
         arrivals = with_uuid(pending(batch, known_details)).select("entity_uuid", *match_on).distinct()
-        wanted = null_safe_join(answers, batch.select(*match_on).distinct(), match_on, "left_semi")
+        wanted = with_keys(answers, batch, match_on)
         pairs = many_to_many_join(arrivals, wanted.select(*match_on, *PAYLOAD_COLUMNS), match_on)
         payloads = pairs.groupBy(*PAYLOAD_KEY).agg(F.min("ingested_at").alias("ingested_at"))
         enriched.append_new(payloads, PAYLOAD_KEY)

@@ -1,16 +1,9 @@
-"""Starting stream jobs, and feeding a stored table through one."""
-
-from collections.abc import Callable
+"""Reading a landing folder as a stream, and starting stream jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.functions.times import at
-from tidemark.scratch import new_folder
-from tidemark.sources import files
-
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -30,26 +23,3 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name for a micro-batch that is the same when it is replayed, and differs for any other checkpoint."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return f"stream-{query_id}-{batch_id:09d}"
-
-
-def replay(
-    rows: DataFrame, time: str, start_job: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
-) -> None:
-    """Feed a stored table to a stream job in ``time`` order, such as to rebuild its output from an archive.
-
-    The rows land unchanged in ``deliveries`` of about equal size, those without a time first. The job drains
-    each delivery and stops, and is then started anew with nothing but its checkpoint.
-    """
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(time, shares, accuracy=100)).first()[0] or []
-    ends_passed = sum((F.when(F.col(time) > at(end), 1).otherwise(0) for end in ends), F.lit(0))
-    rows.withColumn("delivery", ends_passed).write.partitionBy("delivery").parquet(folder)
-
-    stream = landing_stream(spark, f"{folder}/landed-*", rows.schema)
-    waiting = files.find(spark, folder, "delivery=*")
-    for number in sorted(int(name.removeprefix("delivery=")) for name in waiting):
-        files.rename(spark, f"{folder}/delivery={number}", f"{folder}/landed-{number}")
-        start_job(stream).awaitTermination()
-    if not waiting:
-        start_job(stream).awaitTermination()
