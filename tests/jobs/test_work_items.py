@@ -19,7 +19,7 @@ def test_a_stop_between_the_messages_and_the_history_repeats_nothing(spark, fold
         run_status_alerts(frame("item_payloads", polls[:2]), stopped, outbox, "ops", RUN_AT)
 
     history = StatusHistory(spark, stopped.folder)
-    for landed in (polls[:2], polls):
+    for landed in (polls[:2], polls, polls):
         cursor = run_status_alerts(frame("item_payloads", landed), history, outbox, "ops", RUN_AT)
     assert column(queued_messages(outbox), "poll_id") == [1, 2, 4]
     assert column(history.versions.read(), "status") == ["Blocked", "Completed", "Ready", "Ready"]
@@ -32,3 +32,12 @@ def test_without_a_channel_polls_are_still_loaded(spark, folder, outbox):
     assert history.cursor(RUN_AT) == ts("2024-02-02")
     run_status_alerts(frame("item_payloads", [poll(1, "Ready", 10)]), history, outbox, "", RUN_AT)
     assert (outbox.read().count(), history.versions.read().count()) == (0, 1)
+
+
+def test_a_poll_that_lands_out_of_order_is_loaded_and_none_twice(spark, folder):
+    history, polls = StatusHistory(spark, folder), [poll(number, "Ready", number) for number in (1, 2, 3)]
+    for landed in (polls[1:2], polls):
+        history.load(frame("item_payloads", landed))
+    batches = history.versions.batches()
+    history.load(frame("item_payloads", polls))
+    assert (history.versions.read().count(), history.versions.batches()) == (3, batches)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from itertools import product
 
 import pytest
 
@@ -25,6 +26,14 @@ def test_csv_is_readable_by_the_standard_library_and_replaces_an_earlier_export(
     assert_rows(found, [*((text or "", str(moment)) for text in TEXTS), ("", "")])
 
 
+@pytest.mark.parametrize("schema", ["a string", "a string, b string"])
+def test_csv_gives_back_every_short_text_of_special_characters(spark, folder, schema):
+    texts = ["".join(parts) for parts in product(["", '"', ",", "\n", "\r", "\\", " ", "\0", "#"], repeat=3)]
+    width = schema.count("string")
+    exports.export_csv(frame(schema, [[text] * width for text in texts]), folder)
+    assert_rows(exports.read_csv(spark, folder, schema), [[text or None] * width for text in texts])
+
+
 @pytest.mark.parametrize("export", [exports.export_csv, exports.export_json_lines])
 def test_an_export_never_replaces_other_files(tmp_path, export):
     notes = tmp_path / "notes.txt"

@@ -61,7 +61,8 @@ class Collector:
     """The service to ask, the key to encrypt with, and where details, requests and alerts go.
 
     ``match_on`` says which entities get an answer: by default those of the tenant and lookup type it was
-    fetched for. ``page_size`` limits a run to the rows that have waited longest.
+    fetched for. ``page_size`` limits a run to the rows that have waited longest. Rows that never get an answer
+    keep their place in that page, so use ``jobs.backlog`` to be sure that every entity is tried.
     """
 
     service: LookupService
@@ -82,11 +83,10 @@ class Collector:
         """
         run_at = run_at or utc_now()
         batch = run_label(run_at)
-        waiting = pending(entities, self.details.read())
-        if self.page_size:
-            waiting = longest_waiting(waiting, self.page_size)
         if not self.details.has_batch(batch):
-            self.details.append(self.fetch(waiting, batch, run_at), batch)
+            waiting = pending(entities, self.details.read())
+            page = longest_waiting(waiting, self.page_size) if self.page_size else waiting
+            self.details.append(self.fetch(page, batch, run_at), batch)
 
         requests = self.request_log.read_batches(batch)
         report = self._report(requests, appended_rows=self.appended_by(run_at).count())

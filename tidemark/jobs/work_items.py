@@ -10,6 +10,7 @@ from tidemark.functions.times import utc_now
 from tidemark.operators import status_changes, tracker
 from tidemark.operators.item_history import HISTORY_COLUMNS, VERSION_ORDER
 from tidemark.scratch import spool
+from tidemark.session import side_by_side
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.tables import BatchTable, KeyedTable
@@ -48,17 +49,27 @@ class StatusHistory:
         """Put the rejects among the rows of ``tracker.read_items`` in the quarantine, once each."""
         self.quarantine.append_new(tracker.rejected(items), ["poll_id", "item_pos"])
 
-    def load(self, polls: DataFrame, before_append: Callable[[DataFrame], None] | None = None) -> None:
+    def load(self, polls: DataFrame, before_append: Callable[[DataFrame], None] = lambda items: None) -> None:
         """Append every item of the polls not yet loaded, changed or not, and set aside what is unreadable.
 
         ``before_append`` is given those items while the history is still without them.
         """
-        new_polls = polls.join(self.loaded_polls(), "poll_id", "left_anti")
-        batch = self._polls.append(new_polls.select("poll_id"))
-        items = spool(tracker.with_attributes(tracker.read_items(new_polls)))
-        self.set_aside(items)
-        if before_append:
-            before_append(tracker.accepted(items))
+        new_ids = polls.select("poll_id")
+        if self._polls.exists():
+            new_ids = spool(new_ids.join(self.loaded_polls(), "poll_id", "left_anti"))
+            first_id = new_ids.agg(F.min("poll_id")).first()[0]
+            if first_id is None:
+                return
+            # Ids grow with time, so the bound lets the scan skip the bodies of nearly all loaded polls.
+            polls = polls.where(F.col("poll_id") >= first_id).join(new_ids, "poll_id", "left_semi")
+
+        items = spool(tracker.with_attributes(tracker.read_items(polls)).drop(*tracker.WRITTEN_TIME_COLUMNS))
+        batch, *_ = side_by_side(
+            polls.sparkSession,
+            lambda: self._polls.append(new_ids),
+            lambda: self.set_aside(items),
+            lambda: before_append(tracker.accepted(items)),
+        )
         self.versions.append(tracker.accepted(items).select(*HISTORY_COLUMNS), batch)
 
 

@@ -9,6 +9,7 @@ from tidemark.functions.times import hour_number
 from tidemark.operators.graph import connected_components
 from tidemark.operators.joins import null_safe_join, without_keys
 from tidemark.operators.lookups import SCOPE, SCOPED_KEY
+from tidemark.operators.ordering import number_rows
 
 ENTITY_IDS = ("group_id", "entity_id", "entity_uuid")
 ENTITY_COLUMNS = (*ENTITY_IDS, "created_at", "updated_at", *SCOPED_KEY)
@@ -36,7 +37,7 @@ def longest_waiting(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The ``page_size`` entity rows that were created first, with ties settled by the other columns.
 
     A plain top-k would send up to a full page from every task to a single one. So counts per hour of creation
-    first find the hour in which the page fills, and later rows are dropped where they are.
+    first find the hour in which the page fills, and only the rows up to that hour are numbered.
     """
     hour = hour_number(F.col("created_at"))
     rows_so_far = F.sum("count").over(Window.orderBy(F.asc_nulls_last("hour")))
@@ -47,9 +48,9 @@ def longest_waiting(rows: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         .agg(F.min(F.when(F.col("is_full"), F.col("hour"))))
         .scalar()
     )
-    order = dict.fromkeys(["created_at", "entity_uuid", *rows.columns])
+    order = [F.asc_nulls_last(name) for name in dict.fromkeys(["created_at", "entity_uuid", *rows.columns])]
     candidates = rows.where(F.coalesce(hour <= last_hour, last_hour.isNull()))
-    return candidates.orderBy(*map(F.asc_nulls_last, order)).limit(page_size)
+    return number_rows(candidates, order).where(F.col("rn") <= page_size).drop("rn")
 
 
 def segment_conflicts(stacked: DataFrame) -> DataFrame:

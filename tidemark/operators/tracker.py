@@ -11,6 +11,7 @@ from tidemark.functions.times import iso_offset_minutes, iso_wall_time, to_utc
 from tidemark.operators.columns import with_columns_once
 
 POLL_COLUMNS = ("poll_id", "workspace_id", "captured_at")
+WRITTEN_TIME_COLUMNS = ("time_text", "wall_time", "offset_minutes")
 
 # The members that can hold a reply's items, and each field of an item, in order of preference.
 ENVELOPES = ("items", "data", "results")
@@ -180,4 +181,4 @@ def with_attributes(items: DataFrame) -> DataFrame:
 
 def item_versions(polls: DataFrame) -> DataFrame:
     """The loadable items of ``polls`` with their attributes: all that the status history needs."""
-    return with_attributes(accepted(read_items(polls))).drop("time_text", "wall_time", "offset_minutes")
+    return with_attributes(accepted(read_items(polls))).drop(*WRITTEN_TIME_COLUMNS)

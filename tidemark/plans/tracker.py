@@ -40,7 +40,7 @@ def tracker_item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_item_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's time as written, as its writer's wall time, and in UTC."""
     items = _items(spark, data_dir).withColumnRenamed("updated_at", "utc_time")
-    return items.select(*ITEM_KEY, "item_id", "time_text", "wall_time", "offset_minutes", "utc_time")
+    return items.select(*ITEM_KEY, "item_id", *tracker.WRITTEN_TIME_COLUMNS, "utc_time")
 
 
 def tracker_item_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

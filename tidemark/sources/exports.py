@@ -14,6 +14,7 @@ _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": _CSV_TIME,
@@ -41,7 +42,9 @@ def _replacing_export(rows: DataFrame, folder: str, extension: str) -> DataFrame
 
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV files, each with a header. Null and empty text both become an empty field."""
-    _replacing_export(rows, folder, "csv").options(**_CSV_DIALECT, emptyValue="").csv(folder)
+    # Without quotes, an empty field that is alone in its row would be a blank line, which is skipped.
+    quoting = {"quoteAll": len(rows.columns) == 1, "emptyValue": ""}
+    _replacing_export(rows, folder, "csv").options(**_CSV_DIALECT, **quoting).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

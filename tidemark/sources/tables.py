@@ -214,19 +214,17 @@ class KeyedTable(_ParquetTable):
         merged = latest_per_key(stored.unionByName(rows), self.keys, self.newest_by).withColumn("shard", shard)
         if len(touched) > self.MAX_FILES_PER_TASK:
             merged = merged.hint("rebalance", "shard")
-        version = 1 + max((int(folder.removeprefix("version=")) for folder in self._versions()), default=0)
-        self._writer(merged, "overwrite").partitionBy("shard").parquet(f"{self.path}/version={version:09d}")
+        started = files.find(self.spark, self.path, "version=*")
+        version = 1 + max((int(folder.removeprefix("version=")) for folder in started), default=0)
+        self._writer(merged, "error").partitionBy("shard").parquet(f"{self.path}/version={version:09d}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention job to remove."""
         current = set(self._folders())
         return [f"{self.path}/{folder}" for folder in self._all_shards() if folder not in current]
 
-    def _versions(self) -> list[str]:
-        return files.finished_folders(self.spark, self.path, "version=*")
-
     def _all_shards(self) -> list[str]:
-        finished = set(self._versions())
+        finished = set(files.finished_folders(self.spark, self.path, "version=*"))
         folders = files.find(self.spark, self.path, "version=*/shard=*")
         return [folder for folder in folders if folder.split("/")[0] in finished]
 
