@@ -1,3 +1,5 @@
+"""JSON nodes against Python's parser. The documents, broken ones included, are made up for the tests."""
+
 import json
 
 from hypothesis import given, settings
@@ -54,5 +56,5 @@ def test_strings_are_not_mistaken_for_what_they_spell():
 
 
 def test_very_long_and_cut_texts_are_read_whole():
-    text = json.dumps(['é"\\' * 100_000, *range(100_000)], separators=(",", ":"))
+    text = json.dumps(['é"\\' * 100_000, "1e" * 200_000, *range(100_000)], separators=(",", ":"))
     assert evaluate(rewritten, [text, text[:500_000]]) == [text, None]

@@ -1,3 +1,5 @@
+"""Trimming, and reading numbers from text."""
+
 import html
 import sys
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""UTC arithmetic in a session whose own zone is not UTC."""
+
 from datetime import date
 
 from pyspark.sql import functions as F

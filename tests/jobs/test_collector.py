@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,7 +118,8 @@ def test_a_drain_resumes_in_the_middle_of_a_page_and_ends_despite_failures(folde
 
 def test_a_stream_asks_about_each_entity_once(folder, collector, calls):
     arriving = entities(("a", "t1", "k1"), ("b", "t1", "k2"), ("a", "t1", "k1"), ("c", "t1", "k3"))
-    replay(arriving, "created_at", lambda stream: start_collection(stream, collector, f"{folder}/progress"), 2)
+    job = partial(start_collection, collector=collector, checkpoint=f"{folder}/progress")
+    replay(arriving, "created_at", job, min_deliveries=2)
     assert_rows(owners(collector), [("a", "t1"), ("b", "t1"), ("c", "t1")])
     assert calls.read_text().split() == ["k1,k2", "k3"]
 

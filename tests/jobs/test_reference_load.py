@@ -1,3 +1,5 @@
+"""The spreadsheet load and its quality report."""
+
 import pytest
 
 from tests.support import assert_rows, column, frame, ts

@@ -1,3 +1,5 @@
+"""The gate, the lookback, and the backfill against single runs."""
+
 from datetime import timedelta
 
 import pytest

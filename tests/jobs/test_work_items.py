@@ -1,3 +1,5 @@
+"""Loading polls and announcing their changes across stops."""
+
 import json
 
 from tests.support import assert_rows, column, frame, stop_before, ts

@@ -1,3 +1,5 @@
+"""Pages, request batches and outage alerts."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Null-safe and salted joins, and connected components."""
+
 import random
 
 import pytest

@@ -1,3 +1,5 @@
+"""Headers, verdicts and id repair on small grids."""
+
 from tests.support import assert_rows, column, frame, ts
 from tidemark.operators import reference_records
 from tidemark.operators.sheets import Worksheets, header_fixes

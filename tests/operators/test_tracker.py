@@ -1,3 +1,5 @@
+"""Envelopes, ids and attributes. The replies, broken ones included, are made up for the tests."""
+
 import json
 
 from tests.support import assert_rows, column, frame, ts

@@ -1,3 +1,5 @@
+"""What the outbox queues and what it skips."""
+
 import pytest
 
 from tests.support import assert_rows, column, frame, ts

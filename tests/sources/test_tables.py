@@ -1,3 +1,5 @@
+"""The three kinds of target table under reruns and failures."""
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,13 @@ def test_a_batch_is_stored_once_and_is_invisible_until_complete(spark, folder):
     assert_rows(table.read(), [(1, 1, "a")])
 
 
+def test_only_new_keys_are_appended_and_nothing_new_leaves_no_batch(spark, folder):
+    table = BatchTable(spark, folder, SCHEMA)
+    for keys in ([1], [1, None], [None]):
+        table.append_new(rows(*((key, 1, "a") for key in keys)), ["key"])
+    assert (column(table.read(), "key"), len(table.batches())) == ([None, 1], 2)
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, folder):
     with pytest.raises(ValueError, match="batch name"):
         BatchTable(spark, folder, SCHEMA).append(rows(), "x/../../other")
@@ -89,3 +98,12 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, folder):
     table.merge(rows((2, 2, "c")))
     assert files.find(spark, folder, "version=*2/shard=*") == ["version=000000002/shard=2"]
     assert table.superseded_folders() == [f"{folder}/version=000000001/shard=2"]
+    table.merge(rows((1, 2, "d")))
+    assert table.superseded_folders() == [f"{folder}/version=000000001"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_into_many_shards_writes_one_file_to_each(spark, folder):
+    table = KeyedTable(spark, folder, keys=["id"], newest_by=["version"], shard=F.col("id") % 20)
+    table.merge(spark.range(1_000).withColumn("version", F.lit(1)))
+    assert (table.read().count(), len(table.read().inputFiles())) == (1_000, 20)

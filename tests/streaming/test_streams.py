@@ -9,7 +9,8 @@ from tests.support import assert_rows, column, frame, stop_before, ts
 from tidemark.jobs.work_items import state_table
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.streaming import entities, events, work_items
-from tidemark.streaming.runner import landing_stream
+from tidemark.streaming.replay import replay
+from tidemark.streaming.runner import landing_stream, start
 
 
 @pytest.fixture
@@ -31,6 +32,22 @@ def event(event_id, happened, landed):
     return (event_id, 1, None, None, None, None, 1, happened_at, happened_at, landed_at)
 
 
+def test_a_replay_delivers_every_row_in_order_over_several_starts(folder):
+    rows, batches = frame("source_events", [event(n, "01:00", f"0{n // 2}:00") for n in reversed(range(12))]), {}
+
+    def job(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, number: batches.update({number: batch.collect()}))
+        return start(writer, f"{folder}/progress")
+
+    replay(rows, "landed_at", job)
+    assert_rows([row for batch in batches.values() for row in batch], rows)
+    assert {number: sorted(row.event_id for row in batch) for number, batch in batches.items()} == {
+        0: [0, 1, 2, 3],
+        1: [4, 5, 6, 7],
+        2: [8, 9, 10, 11],
+    }
+
+
 def test_a_start_without_new_input_appends_nothing(spark, folder):
     frame("source_events", [event(1, "01:00", "01:00")] * 2).write.parquet(f"{folder}/landing")
     dimensions = frame("dim_source", [(1, "Shop")]), frame("dim_category", [])

@@ -1,7 +1,10 @@
+"""The command line, on the smallest sample."""
+
 import pytest
 
-from tests.support import column, data_set
+from tests.support import assert_rows, column, data_set
 from tidemark.cli import main
+from tidemark.sources.datasets import read_table
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.tables import BatchTable, Table
 
@@ -31,13 +34,19 @@ def test_the_notifying_jobs_share_one_outbox(spark, folder, run, capsys):
     assert capsys.readouterr().out.startswith("2024-02-0")
 
 
+def test_existing_tables_are_imported_once(spark, folder, run):
+    assert [run("import-tables entity_details item_history") for _ in range(2)] == [0, 0]
+    for name, path in (("entity_details", "entity_details"), ("item_history", "status_history/versions")):
+        assert_rows(BatchTable(spark, f"{folder}/{path}").read(), read_table(spark, data_set("sf0.001"), name))
+
+
 def test_a_folder_without_valid_sheets_fails_the_job_after_loading_the_others(spark, folder, run):
     assert run("load-sheets --folder fld-main no-such-folder") == 1
     assert set(column(BatchTable(spark, f"{folder}/reference_snapshot").read(), "folder_id")) == {"fld-main"}
 
 
 def test_collecting_needs_its_secrets_and_reports_an_unreachable_service(spark, folder, run, monkeypatch):
-    command = "collect-details --base-url nowhere://lookup --pause 0 --channel ops"
+    command = "collect-details --base-url nowhere://lookup --connections 2 --pause 0 --channel ops"
     monkeypatch.delenv("TIDEMARK_CLIENT_ID", raising=False)
     assert run(command) == 1
     # These secrets are made up for the test.

@@ -143,6 +143,16 @@ def track_items(space: Workspace, args: argparse.Namespace) -> None:
     print(f"{cursor.isoformat()}Z")
 
 
+def import_tables(space: Workspace, args: argparse.Namespace) -> None:
+    """Take over existing details and status history before the first run. Doing so again changes nothing."""
+    targets = {
+        "entity_details": collector.details_table(space.spark, space.path("entity_details")),
+        "item_history": StatusHistory(space.spark, space.path("status_history")).versions,
+    }
+    for name in args.tables:
+        targets[name].append(space.table(name), "imported")
+
+
 def _secret(variable: str) -> str:
     if not os.environ.get(variable):
         raise JobFailed(f"Set the environment variable {variable}")
@@ -197,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(collect_details)
     option("--base-url", required=True)
-    option("--connections", type=int, default=1, help="how many requests may be under way at once")
+    option("--connections", type=int, required=True, help="how many requests the service can take at once")
     option("--pause", type=float, default=LookupService.pause_seconds, help="seconds before each attempt")
     option("--channel", **channel)
 
@@ -211,6 +221,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(track_items)
     option("--channel", **channel)
+
+    option = command(import_tables)
+    option("tables", nargs="+", choices=["entity_details", "item_history"])
     return parser
 
 

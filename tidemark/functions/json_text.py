@@ -22,12 +22,17 @@ _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # The end of a number with a fraction or an exponent, or of minus zero.
-_REFORMATTED_NUMBER = r"[0-9-](?:[.eE][0-9eE+-]++|(?<=-)0)\s*+[,\]}]"
+_REFORMATTED_NUMBER = r"[0-9-](?:[.eE][+-]?+[0-9]++|(?<=-)0)\s*+[,\]}]"
+# A marked string, whose groups 1 and 2 leave out the mark, or a quoted number, whose group 3 leaves out the quotes.
+_MARKED_OR_QUOTED = rf'("){_MARK}([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^"]*+)"'
 _ZERO = r"\A-?0(?:\.0++)?(?:[eE].*+)?\z"
 
 
 def _mark_strings(text: Column) -> Column:
-    """Put a space after every quote: it starts a string's content, or is mere padding after its end."""
+    """Put a space after every quote: it starts a string's content, or is mere padding after its end.
+
+    Escaped quotes, and the escaped backslashes that could pass for their start, are first spelled by number.
+    """
     respelled = text
     for character in ("\\", '"'):
         respelled = F.replace(respelled, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
@@ -46,6 +51,7 @@ def parse(text: Column) -> Column:
     marked = F.concat(F.lit("["), _mark_strings(text), F.lit(',"end"]'))
     needs_quotes = F.concat(text, F.lit(",")).rlike(_REFORMATTED_NUMBER)
     prepared = F.when(needs_quotes, _quote_numbers(marked)).otherwise(marked)
+    # Passing the parsed pair through a lambda lets both its halves be read from a single parse.
     checked = F.transform(
         F.array(F.from_json(prepared, "array<string>", _STRICT)),
         lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(F.get(pair, 0), F.lit("null"))),
@@ -101,7 +107,7 @@ def as_string(node: Column) -> Column:
 
 def as_json(node: Column) -> Column:
     """Any node but a string as compact JSON, with member order and numbers as they were written."""
-    return F.regexp_replace(node, rf'("){_MARK}([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^"]*+)"', "$1$2$3")
+    return F.regexp_replace(node, _MARKED_OR_QUOTED, "$1$2$3")
 
 
 def as_text(node: Column) -> Column:

@@ -82,8 +82,8 @@ STANDARD_SQL_FILES = (
 def sql_stages(files: Sequence[tuple[str, str | Path]] = STANDARD_SQL_FILES) -> list[Stage]:
     """Stages from ``(table, SQL file)`` pairs, of which the last appends and the others replace.
 
-    A query names inputs and earlier stages as ``{name}``, and can use ``:run_at`` and ``:updated_since``.
-    All files are read here, so a missing one fails before any table is touched.
+    A query names inputs and earlier stages as ``{name}``, doubles any other brace, and can use ``:run_at`` and
+    ``:updated_since``. All files are read here, so a missing one fails before any table is touched.
     """
 
     def query_in(path: str | Path) -> Callable[[Run], DataFrame]:
@@ -91,7 +91,7 @@ def sql_stages(files: Sequence[tuple[str, str | Path]] = STANDARD_SQL_FILES) ->
 
         def query(run: Run) -> DataFrame:
             times = {"run_at": at(run.run_at), "updated_since": at(run.run_at - run.lookback)}
-            return SparkSession.active().sql(text, args=times, **run.tables)
+            return run.tables[staging.SOURCE_TABLE].sparkSession.sql(text, args=times, **run.tables)
 
         return query
 
@@ -136,6 +136,8 @@ def run_staged_load(
         log.info("The source has not advanced past its watermark; nothing to load")
         return LoadReport(loaded=False)
 
+    # The mark is taken first, so that it cannot cover rows which reach a live source during the load.
+    new_mark = pin(staging.watermark_snapshot(seen, run_at))
     tables, row_counts = {**inputs, staging.SOURCE_TABLE: seen}, {}
     for stage in stages:
         started = time.monotonic()
@@ -149,7 +151,7 @@ def run_staged_load(
         log.info("%s holds %d rows (%.1f s)", stage.table, row_counts[stage.table], time.monotonic() - started)
         if after_stage:
             after_stage(stage.table)
-    watermarks.append(staging.watermark_snapshot(seen, run_at), run_label(run_at))
+    watermarks.append(new_mark, run_label(run_at))
     return LoadReport(loaded=True, row_counts=row_counts)
 
 

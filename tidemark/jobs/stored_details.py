@@ -54,7 +54,7 @@ def rekey_details(details: DataFrame, old: Cipher, new: Cipher, target: Table, q
     """
     attempted = with_columns_once(details, rekeyed=new.encrypt(old.decrypt(F.col("raw_payload"))))
     rekeyed = F.col("rekeyed")
-    quarantine.replace(attempted.where(rekeyed.isNull()).drop("rekeyed"))
+    quarantine.replace(attempted.where(rekeyed.isNull()).drop("rekeyed").hint("rebalance"))
     target.replace(attempted.where(rekeyed.isNotNull()).withColumn("raw_payload", rekeyed).drop("rekeyed"))
 
 

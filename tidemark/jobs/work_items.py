@@ -47,7 +47,8 @@ class StatusHistory:
 
     def set_aside(self, items: DataFrame) -> None:
         """Put the rejects among the rows of ``tracker.read_items`` in the quarantine, once each."""
-        self.quarantine.append_new(tracker.rejected(items), ["poll_id", "item_pos"])
+        # Rejects are few, and without rebalancing every task would write a tiny file of its own.
+        self.quarantine.append_new(tracker.rejected(items).hint("rebalance"), ["poll_id", "item_pos"])
 
     def load(self, polls: DataFrame, before_append: Callable[[DataFrame], None] = lambda items: None) -> None:
         """Append every item of the polls not yet loaded, changed or not, and set aside what is unreadable.

@@ -38,6 +38,7 @@ WATERMARK_SCHEMA = (
 
 def next_run(time: Column, offset: timedelta = RUN_OFFSET) -> Column:
     """The first run at or after ``time``, where runs fall ``offset`` after every full hour."""
+    # Hours that start just after a run end exactly on the next, so a row landing on the dot is still seen.
     return hour_start(time, (offset + MICROSECOND) % HOUR) + F.lit(HOUR - MICROSECOND)
 
 

@@ -32,7 +32,7 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table, with each hour closed four minutes after its end."""
     metrics = events.metrics_table(spark, new_folder(spark, "hourly-metrics"))
     job = partial(events.start_hourly_metrics, metrics=metrics, checkpoint=new_folder(spark, "progress"))
-    replay(read_table(spark, data_dir, "source_events"), "landed_at", job)
+    replay(read_table(spark, data_dir, "source_events"), "landed_at", job, keeps_state=True)
     return metrics.read()
 
 
@@ -40,7 +40,7 @@ def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event version that landed within two hours, once."""
     versions = new_folder(spark, "event-versions")
     job = partial(events.start_replay_dedup, versions_path=versions, checkpoint=new_folder(spark, "progress"))
-    replay(read_table(spark, data_dir, "source_events"), "landed_at", job)
+    replay(read_table(spark, data_dir, "source_events"), "landed_at", job, keeps_state=True)
     return spark.read.schema(EVENT_SCHEMA).parquet(versions)
 
 
@@ -79,5 +79,5 @@ def stream_lookup_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request counts and outage flags per collector run and tenant."""
     status = entities.lookup_status_table(spark, new_folder(spark, "lookup-status"))
     job = partial(entities.start_lookup_outages, status=status, checkpoint=new_folder(spark, "progress"))
-    replay(read_table(spark, data_dir, "lookup_requests"), "finished_at", job)
+    replay(read_table(spark, data_dir, "lookup_requests"), "finished_at", job, keeps_state=True)
     return status.read()

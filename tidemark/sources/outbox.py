@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 from tidemark.functions.times import at
 from tidemark.operators.columns import union_by_name
 from tidemark.sources import files
-from tidemark.sources.tables import BatchTable, empty_frame
+from tidemark.sources.tables import ROWS_PER_FILE, BatchTable, empty_frame
 
 MESSAGE_SCHEMA = (
     "message_id string, thread_id string, kind string, channel_id string, to_recipients array<string>, "
     "cc_recipients array<string>, subject string, body string, attachment_uri string, "
     "labels map<string,string>, created_at timestamp_ntz"
 )
+# Parquet is read thousands of rows at a time, which for long mails would not fit a task's memory.
+MAILS_PER_FILE = 250
 _CONTENT_COLUMNS = ("subject", "body", "attachment_uri")
 
 
@@ -50,7 +52,7 @@ class Outbox:
         named = sorted({name for name in ([channels] if isinstance(channels, str) else channels) if name})
         if named:
             addressed = self._labelled(messages).withColumn("channel_id", F.explode(F.lit(named)))
-            self._store(addressed, kind, about, (), created_at)
+            self._table(kind).append_new(self._identified(addressed, kind, about, (), created_at), ["thread_id"])
 
     def post_mail(
         self,
@@ -73,7 +75,8 @@ class Outbox:
                 "cc_recipients": F.lit(list(cc)).cast("array<string>"),
             }
         )
-        self._store(addressed, kind, about, parts, created_at)
+        identified = self._identified(addressed, kind, about, parts, created_at)
+        self._table(kind, MAILS_PER_FILE).append_new(identified, ["thread_id"])
 
     def read(self, kind: str | None = None, labels: str | None = None) -> DataFrame:
         """The messages of one kind, or all. ``labels`` is a schema of labels to return as typed columns."""
@@ -83,8 +86,8 @@ class Outbox:
         fields = StructType.fromDDL(labels) if labels else ()
         return messages.select("*", *(F.col("labels")[f.name].cast(f.dataType).alias(f.name) for f in fields))
 
-    def _table(self, kind: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/{kind}", MESSAGE_SCHEMA)
+    def _table(self, kind: str, rows_per_file: int = ROWS_PER_FILE) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/{kind}", MESSAGE_SCHEMA, rows_per_file=rows_per_file)
 
     @staticmethod
     def _labelled(messages: DataFrame) -> DataFrame:
@@ -93,12 +96,12 @@ class Outbox:
         labels = F.map_from_arrays(F.lit(names), F.array(*(F.col(name).cast("string") for name in names)))
         return messages.where(F.col("body") != "").select(*content, labels.alias("labels"))
 
-    def _store(
-        self, messages: DataFrame, kind: str, about: Sequence[str], parts: Sequence[str], created_at: datetime
-    ) -> None:
+    @staticmethod
+    def _identified(
+        messages: DataFrame, kind: str, about: Sequence[str], parts: Sequence[str], created_at: datetime
+    ) -> DataFrame:
         thread_id = _fingerprint(F.lit(kind), "channel_id", *(F.col("labels")[name] for name in about))
         part_ids = [F.col("labels")[name] for name in parts]
-        identified = messages.withColumns(
+        return messages.withColumns(
             {"kind": F.lit(kind), "thread_id": thread_id, "created_at": at(created_at)}
         ).withColumn("message_id", _fingerprint("thread_id", *part_ids) if parts else F.col("thread_id"))
-        self._table(kind).append_new(identified, ["thread_id"])

@@ -6,7 +6,9 @@ bind columns by name and leave committing to Spark's writer. Each expects one wr
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from posixpath import dirname
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from tidemark.operators.columns import conform
 from tidemark.operators.joins import without_keys
 from tidemark.operators.ordering import latest_per_key
+from tidemark.scratch import pin
 from tidemark.sources import files
 
 ROWS_PER_FILE = 1_000_000
@@ -27,7 +30,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
-class _ParquetTable:
+class _ParquetTable(ABC):
     """A folder of Parquet files with a schema: the declared one, the stored one, or that of the first rows."""
 
     def __init__(
@@ -61,9 +64,9 @@ class _ParquetTable:
         """The rows stored at this moment."""
         return self._scan(self._folders())
 
+    @abstractmethod
     def _folders(self) -> list[str]:
         """The sub-folders that hold the table's rows."""
-        raise NotImplementedError
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [files.literal_path(f"{self.path}/{folder}") for folder in folders]
@@ -84,8 +87,8 @@ class _ParquetTable:
 class Table(_ParquetTable):
     """A table whose contents are replaced as a whole or appended to.
 
-    The rows live in a single partition, ``contents=current``. Spark swaps a partition only once its new rows
-    are complete, so a replacement that fails midway leaves the old rows in place.
+    The files lie in the sub-folder ``contents=current``. Spark's dynamic overwrite swaps such a folder only once
+    its new files are complete, so a replacement that fails midway leaves the old rows in place.
     """
 
     _FOLDER = "contents=current"
@@ -116,14 +119,14 @@ class Table(_ParquetTable):
         self._writer(empty_frame(self.spark, self.schema), "overwrite").parquet(f"{self.path}/{self._FOLDER}")
 
     def _first_file(self) -> str | None:
-        return next(files.matches(self.spark, f"{self.path}/{self._FOLDER}", "part-*"), None)
+        return next(files.matches(self.spark, f"{self.path}/{self._FOLDER}", "*.parquet"), None)
 
     def _folders(self) -> list[str]:
         return [self._FOLDER] if self._first_file() else []
 
 
 class BatchTable(_ParquetTable):
-    """An append-only table with one partition per batch, ``batch=<name>``.
+    """An append-only table with one sub-folder per batch, ``batch=<name>``.
 
     A batch is visible once it is complete, and a complete batch is never written again. A job that names its
     batches after its runs can therefore be retried without doubling rows.
@@ -157,10 +160,15 @@ class BatchTable(_ParquetTable):
             self._writer(rows, "overwrite").parquet(f"{self.path}/batch={batch}")
         return batch
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> str:
-        """Store the rows whose key the table does not hold yet, as one batch. Returns its name."""
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store the rows whose key the table does not hold yet, as one batch."""
         rows = self._conformed(rows)
-        return self.append(without_keys(rows, self.read(), keys))
+        if self.exists():
+            rows = pin(without_keys(rows, self.read(), keys))
+            # Most runs have nothing new, and should not leave a folder each.
+            if rows.isEmpty():
+                return
+        self.append(rows)
 
     def _folders(self) -> list[str]:
         return files.finished_folders(self.spark, self.path, "batch=*")
@@ -202,6 +210,7 @@ class KeyedTable(_ParquetTable):
         """
         rows, shard, touched = self._conformed(rows), F.lit(0), [0]
         if self._shard is not None:
+            # At most MAX_SHARDS numbers come back, however many rows there are.
             touched = [number for (number,) in rows.select(self._shard).distinct().collect()]
             # Writing a shard without having read its stored rows would lose them.
             unforeseen = F.raise_error("The rows changed while they were being merged")
@@ -221,12 +230,14 @@ class KeyedTable(_ParquetTable):
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention job to remove."""
         current = set(self._folders())
-        return [f"{self.path}/{folder}" for folder in self._all_shards() if folder not in current]
+        in_use = {dirname(folder) for folder in current}
+        old = (folder for folder in self._all_shards() if folder not in current)
+        return sorted({f"{self.path}/{folder if dirname(folder) in in_use else dirname(folder)}" for folder in old})
 
     def _all_shards(self) -> list[str]:
         finished = set(files.finished_folders(self.spark, self.path, "version=*"))
         folders = files.find(self.spark, self.path, "version=*/shard=*")
-        return [folder for folder in folders if folder.split("/")[0] in finished]
+        return [folder for folder in folders if dirname(folder) in finished]
 
     def _current_shards(self) -> dict[int, str]:
         """Each shard's folder in the last version that wrote it."""

@@ -38,7 +38,8 @@ class Workbooks(NamedTuple):
 def read_export_folders(spark: SparkSession, folders: Sequence[str]) -> Workbooks:
     """Read the untrashed spreadsheets that lie directly in ``folders``, which may be given as patterns.
 
-    An export has very many small files, so each is opened once and the lines are kept as Parquet.
+    An export has very many small files, so each is opened once and the lines are kept as Parquet. A line that
+    is not JSON means that the export itself broke, and fails the read.
     """
     reader = spark.read.schema(f"{SCHEMAS['sheet_files']}, {_ROW_SCHEMA}")
     found = reader.json(list(folders), pathGlobFilter=f"*{EXTENSION}", mode="FAILFAST")

@@ -42,17 +42,23 @@ def _delivery_number(rows: DataFrame, time: str, deliveries: int) -> Column:
 
 
 def replay(
-    rows: DataFrame, time: str, start_job: Callable[[DataFrame], StreamingQuery], min_deliveries: int = 3
+    rows: DataFrame,
+    time: str,
+    start_job: Callable[[DataFrame], StreamingQuery],
+    *,
+    min_deliveries: int = 3,
+    keeps_state: bool = False,
 ) -> None:
     """Let ``rows`` land unchanged in ``time`` order, those without a time first, in several deliveries.
 
     The job drains each delivery and stops, and is then started anew with nothing but its checkpoint. Adaptive
-    execution cannot resize a stream's state, so the deliveries and partitions are fitted to the table here.
+    execution cannot resize a stream's state, so a job that ``keeps_state`` gets partitions that fit the table.
     """
     spark, n_rows = rows.sparkSession, rows.count()
-    most_partitions = int(spark.conf.get(_PARTITIONS))
-    deliveries = max(min_deliveries, math.ceil(n_rows / most_partitions / MOST_ROWS_PER_PARTITION))
-    partitions = min(most_partitions, max(FEWEST_PARTITIONS, n_rows // deliveries // FEWEST_ROWS_PER_PARTITION))
+    partitions = int(spark.conf.get(_PARTITIONS))
+    deliveries = max(min_deliveries, math.ceil(n_rows / partitions / MOST_ROWS_PER_PARTITION))
+    if keeps_state:
+        partitions = min(partitions, max(FEWEST_PARTITIONS, n_rows // deliveries // FEWEST_ROWS_PER_PARTITION))
 
     folder = new_folder(spark, "replay")
     numbered = rows.withColumn("delivery", _delivery_number(rows, time, deliveries))
