@@ -39,6 +39,14 @@ def test_no_python_no_forced_broadcast_and_no_single_task(spark, plan):
     assert not re.search("Python|Pandas|Arrow|Broadcast|Cartesian|SinglePartition", text)
 
 
+@pytest.mark.parametrize("plan", [sheets.sheet_conformed_rows, tracker.tracker_item_rows])
+def test_wide_projections_stay_short_enough_for_the_jit_compiler(spark, plan, capsys):
+    rows = plan(spark, data_set("sf0.001"))
+    rows.collect()
+    rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_the_lookback_reaches_the_scan(source_events):
     run_at = ts("2024-02-01 14:25")
     text = executed_plan(staging.recently_updated(staging.landed_by(source_events, run_at), run_at))

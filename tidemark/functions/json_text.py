@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.functions.binding import let
+
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
@@ -51,12 +53,10 @@ def parse(text: Column) -> Column:
     marked = F.concat(F.lit("["), _mark_strings(text), F.lit(',"end"]'))
     needs_quotes = F.concat(text, F.lit(",")).rlike(_REFORMATTED_NUMBER)
     prepared = F.when(needs_quotes, _quote_numbers(marked)).otherwise(marked)
-    # Passing the parsed pair through a lambda lets both its halves be read from a single parse.
-    checked = F.transform(
-        F.array(F.from_json(prepared, "array<string>", _STRICT)),
+    return let(
+        F.from_json(prepared, "array<string>", _STRICT),
         lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(F.get(pair, 0), F.lit("null"))),
     )
-    return checked[0]
 
 
 def is_object(node: Column) -> Column:

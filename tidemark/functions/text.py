@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.binding import let
+
 # The Unicode White_Space characters and the separators U+001C to U+001F. Spark's trim removes spaces only.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -74,11 +76,13 @@ def truncate_to_integer(text: Column) -> Column:
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    width = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    shifted = F.concat(sign, F.rpad(digits, width.try_cast("int"), F.lit("0")))
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(_DECIMAL), None)
-        .when((digits == "") | (width <= 0), 0)
-        .when(width <= _BIGINT_DIGITS, shifted.try_cast("bigint"))
-    )
+    shift = F.zeroifnull(exponent.try_cast("double")) - F.length(fraction)
+
+    def whole_part(number: Column) -> Column:
+        width = F.length(number["digits"]) + number["shift"]
+        kept = F.concat(sign, F.rpad(number["digits"], width.try_cast("int"), F.lit("0")))
+        is_zero = (number["digits"] == "") | (width <= 0)
+        return F.when(is_zero, 0).when(width <= _BIGINT_DIGITS, kept.try_cast("bigint"))
+
+    truncated = let(F.struct(digits.alias("digits"), shift.alias("shift")), whole_part)
+    return F.coalesce(parse_integer(text), F.when(text.rlike(_DECIMAL), truncated))

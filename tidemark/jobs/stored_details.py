@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.crypto import Cipher
-from tidemark.operators.columns import with_columns_once
 from tidemark.operators.details import PAYLOAD_COLUMNS, detail_rows, encrypted_answers, newest_own_answers
 from tidemark.operators.entities import pending, with_uuid
 from tidemark.operators.lookups import SCOPED_KEY
+from tidemark.scratch import pin
 from tidemark.sources.tables import BatchTable, KeyedTable, Table
 
 NEWEST_DETAILS_SCHEMA = "entity_uuid string, raw_payload string, ingested_at timestamp_ntz, origin string"
@@ -50,9 +50,9 @@ def merge_answers(entities: DataFrame, requests: DataFrame, newest: KeyedTable,
 def rekey_details(details: DataFrame, old: Cipher, new: Cipher, target: Table, quarantine: Table) -> None:
     """Copy ``details`` to ``target`` under the ``new`` cipher. Unreadable rows go to ``quarantine`` as is.
 
-    Decrypting and encrypting happen in one expression, so clear text is never shuffled or stored.
+    Decrypting and encrypting happen once and in one expression, so clear text is never shuffled or stored.
     """
-    attempted = with_columns_once(details, rekeyed=new.encrypt(old.decrypt(F.col("raw_payload"))))
+    attempted = pin(details.withColumn("rekeyed", new.encrypt(old.decrypt(F.col("raw_payload")))))
     rekeyed = F.col("rekeyed")
     quarantine.replace(attempted.where(rekeyed.isNull()).drop("rekeyed").hint("rebalance"))
     target.replace(attempted.where(rekeyed.isNotNull()).withColumn("raw_payload", rekeyed).drop("rekeyed"))

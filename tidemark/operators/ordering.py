@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import hour_number
+from tidemark.operators.columns import union_by_name
 from tidemark.operators.joins import null_safe_join
 from tidemark.scratch import pin
 
@@ -83,21 +84,20 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, values: Seq
 def greatest_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """For each distinct key and ``order``, the greatest ``value`` among the key's strictly earlier rows.
 
-    The first ``order`` column is a time. The running maximum is taken within each clock hour, and combined
-    with a second one over the maxima of earlier hours.
+    The first ``order`` column is a time. The running maximum is taken within each clock hour, which opens with
+    an extra row that carries over the maximum of the key's earlier hours.
     """
     steps = (
         rows.groupBy(*keys, *order)
         .agg(F.max(value).alias(value))
-        .withColumn("_hour", hour_number(F.col(order[0])))
+        .withColumns({"_hour": hour_number(F.col(order[0])), "_is_step": F.lit(True)})
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         steps.groupBy(*keys, "_hour")
-        .agg(F.max(value).alias(value))
-        .select(*keys, "_hour", F.max(value).over(earlier.partitionBy(*keys).orderBy("_hour")).alias("_carry"))
-    )
-    in_hour = F.max(value).over(earlier.partitionBy(*keys, "_hour").orderBy(*order))
-    return null_safe_join(steps, carried, [*keys, "_hour"]).select(
-        *keys, *order, F.greatest(in_hour, "_carry").alias(value)
+        .agg(F.max(value).alias(value), F.lit(False).alias("_is_step"))
+        .withColumn(value, F.max(value).over(earlier.partitionBy(*keys).orderBy("_hour")))
     )
+    in_hour = earlier.partitionBy(*keys, "_hour").orderBy("_is_step", *order)
+    running = union_by_name([steps, carried]).withColumn(value, F.max(value).over(in_hour))
+    return running.where("_is_step").select(*keys, *order, value)

@@ -157,15 +157,17 @@ class Worksheets:
         valid = (self.verdicts() if verdicts is None else verdicts).where(F.col("verdict") != "reject")
         name_in_folder = ["folder_id", "file_name"]
         layouts = valid.select(*name_in_folder, *FILE_ORDER, "positions")
-        cells = {name: F.get("cells", F.col("positions")[place]) for place, name in enumerate(self.columns)}
+        placed = self._data_rows().join(latest_per_key(layouts, name_in_folder, FILE_ORDER), "file_id")
+        # Spelled out for every column, these two steps would make a method too long for the JIT compiler.
+        picked = F.transform("positions", lambda position: F.get("cells", position))
+        values = F.transform(picked, lambda cell: F.when(~is_blank(cell), cell))
         return (
-            self._data_rows()
-            .join(latest_per_key(layouts, name_in_folder, FILE_ORDER), "file_id")
+            with_columns_once(placed, values=values)
             .select(
                 "folder_id",
                 *FILE_ORDER,
                 "row_idx",
-                *(F.when(~is_blank(cell), cell).alias(name) for name, cell in cells.items()),
+                *(F.get("values", place).alias(name) for place, name in enumerate(self.columns)),
                 F.col("file_name").alias("source_file"),
                 at(snapshot_dt.replace(microsecond=0)).alias("snapshot_dt"),
             )
