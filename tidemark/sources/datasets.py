@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.files import count_input_files
-
 EVENT_SCHEMA = (
     "event_id bigint, source_id bigint, category_id bigint, actor_id bigint, metric_value double, "
     "metric_unit string, status_code int, created_at timestamp_ntz, updated_at timestamp_ntz"
@@ -47,11 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for a table whose JSON or ciphertext is about to be decoded.
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
-    Decoding costs far more than scanning, so a table with fewer files than the cluster has cores is spread
-    over all of them. A larger table is not shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if count_input_files(rows) < cores else rows
+
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for a table of JSON or ciphertext, which costs far more to decode than to scan."""
+    return over_all_cores(read_table(spark, data_dir, name))

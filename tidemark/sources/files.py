@@ -1,10 +1,12 @@
-"""Listing folders on whichever file system a path names."""
+"""Files and folders on whichever file system a path names."""
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Writer options under which a folder is written as one unit and marked when it is finished.
 WHOLE_FOLDER_COMMIT = {
@@ -37,11 +39,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(matches(spark, folder, pattern))
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """How many files a frame scans. ``inputFiles`` would fetch each of their names."""
-    return len(rows._jdf.inputFiles())
-
-
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sub-folders matching ``pattern`` that a Spark job has written to the end."""
     return [marker.removesuffix("/_SUCCESS") for marker in find(spark, folder, f"{pattern}/_SUCCESS")]
@@ -58,3 +55,28 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing one is an error."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. Such folders are the only thing that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark, self.path = spark, f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
