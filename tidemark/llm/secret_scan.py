@@ -71,7 +71,8 @@ IDENTIFIERS = (
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
 )
-# Zstandard does not entropy-code so short an input, so a piece shrinks only by what it repeats.
+# At this level Zstandard does not entropy-code so short an input, so a piece shrinks only by what it repeats.
+_LEVEL = 9
 _PIECE_BYTES = 60
 _GENERATED_LOOK = re.compile("[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]{2}|[a-z][A-Z][a-z][A-Z]")
 
@@ -125,7 +126,7 @@ class SecretScanner:
         known = "_".join(self.identifiers)
         primer = f"_{known}_{known.upper()}_{known.title().replace('_', '')} {surroundings.replace(candidate, ' ')}"
         dictionary = zstandard.ZstdCompressionDict(primer.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        compress = zstandard.ZstdCompressor(level=16, dict_data=dictionary).compress
+        compress = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary).compress
         content, frame_bytes = candidate.encode(), len(compress(b""))
         pieces = {content[start : start + _PIECE_BYTES] for start in range(0, len(content), _PIECE_BYTES)}
         return sum(len(compress(piece)) - frame_bytes for piece in pieces) / len(content)
