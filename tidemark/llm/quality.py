@@ -1,9 +1,9 @@
 """Quality rules: repetition counts, and the divergence of a document's histograms from its language's.
 
 Each document gets a histogram over classes of characters and one over its language's most common words. The
-references are learned from the corpus itself. A document is rejected when either histogram's Jensen-Shannon
-distance from its reference is more than its length can explain. All of it is DataFrame code, and the texts are
-scanned twice and never shuffled.
+references are learned from the corpus itself. A document is rejected when the histograms' Jensen-Shannon distances
+from their references are more than its length can explain. All of it is DataFrame code, and judging scans the
+texts twice and never shuffles them.
 """
 
 import math
@@ -32,8 +32,9 @@ class QualityRules:
     """Rules for documents with ``doc_id``, ``text`` and ``lang``.
 
     The base rules fail a document with fewer than ``min_words`` words, or with more than ``max_repeat_percent``
-    of them in three-word windows that occur twice. The divergence that sampling alone gives a histogram of the
-    document's length, times ``noise_allowance``, is allowed on top of each greatest distance.
+    of them in three-word windows that occur twice. From each histogram's divergence, the square of its distance,
+    ``noise_allowance`` times what sampling alone gives at the document's length is taken off. What is left of the
+    two together may not exceed the square of ``max_distance``.
 
     A language with fewer than ``min_reference_docs`` documents that pass the base rules has no reference, and its
     documents face the base rules alone. Documents without a language share a reference for characters, and
@@ -44,8 +45,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 16
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_distance: float = 0.24
     noise_allowance: float = 2.0
     min_reference_docs: int = 10
 
@@ -137,13 +137,12 @@ class QualityRules:
         def distance(kind: str) -> Column:
             return jensen_shannon_distance(F.col(f"{kind}_counts"), F.col(f"{kind}_reference"))
 
-        def diverges(kind: str, max_distance: float) -> Column:
+        def unexplained(kind: str) -> Column:
             counts = F.col(f"{kind}_counts")
             noise = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * _total(counts))
-            limit = F.sqrt(max_distance**2 + self.noise_allowance * noise)
-            return F.coalesce(F.col(f"{kind}_distance") > limit, F.lit(False))
+            return F.greatest(F.col(f"{kind}_distance") ** 2 - self.noise_allowance * noise, F.lit(0.0))
 
-        is_odd = diverges("char", self.max_char_distance) | diverges("word", self.max_word_distance)
+        is_odd = unexplained("char") + unexplained("word") > self.max_distance**2
         return (
             null_safe_join(measured, references, ["lang"], "left")
             .withColumn("char_distance", distance("char"))

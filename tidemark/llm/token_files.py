@@ -132,7 +132,7 @@ class TokenFiles:
         manifest.write.options(**WHOLE_FOLDER_COMMIT).parquet(f"{self.folder}/manifest-{uuid.uuid4().hex}")
 
     def manifest(self) -> DataFrame:
-        """Per file: its ``uri``, ``part``, sizes, and the ``first_sequence`` and ``first_token`` in the whole corpus."""
+        """Per file: its ``uri``, ``part``, sizes, and its ``first_sequence`` and ``first_token`` in the corpus."""
         if not self._is_finished():
             raise FileNotFoundError(f"{self.folder} holds no finished token files")
         path = f"{self.folder}/{finished_folders(self.spark, self.folder, 'manifest-*')[0]}"
