@@ -8,7 +8,7 @@ the join is encoded again, and widened until it agrees with both neighbours at i
 The texts are shuffled once, compressed. Apart from that only fingerprints and the ids of shared chunks move.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -94,23 +94,33 @@ def chunked(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[bytes, list[int
         yield text, [0, *cuts, len(text)] if text else [0]
 
 
-def append_chunk(codec: Codec, ids: bytearray, text: bytes, cut: int, end: int, chunk_ids: bytes) -> None:
-    """Turn ``ids`` from the encoding of ``text[:cut]`` into that of ``text[:end]``, given that of the chunk between.
+def stitch(codec: Codec, text: bytes, edges: Sequence[int], encoded: Mapping[bytes, bytes]) -> bytearray:
+    """The packed ids of ``text`` from those of its chunks in ``encoded``, where windows are looked for first, too.
 
-    The window starts and ends at spaces. It agrees with a side when that side has a token boundary at the window's
-    edge and the token there is the same with and without the other side.
+    The window over a join starts and ends at spaces. It agrees with a side when that side has a token boundary at the
+    window's edge, and the token there is the same with and without the other side.
     """
-    reach, width = _FIRST_REACH, codec.dtype.itemsize
-    while True:
-        low = max(text.rfind(b" ", 0, max(cut - reach, 0)), 0)
-        high = found if (found := text.find(b" ", cut + reach, end)) >= 0 else end
-        tail, head, window = codec.encode(text[low:cut]), codec.encode(text[cut:high]), codec.encode(text[low:high])
-        agrees_before = low == 0 or (ids.endswith(tail) and window.startswith(tail[:width]))
-        agrees_after = high == end or (chunk_ids.startswith(head) and window.endswith(head[-width:]))
-        if agrees_before and agrees_after:
-            ids[len(ids) - len(tail) :] = window + chunk_ids[len(head) :]
-            return
-        reach *= 2
+    ids, width = bytearray(), codec.dtype.itemsize
+    for cut, end in pairwise(edges):
+        chunk_ids, reach = encoded[text[cut:end]], _FIRST_REACH
+        while cut:
+            before, after, both = _window(text, cut, end, reach)
+            tail, head, window = (encoded.get(part) or codec.encode_whole(part) for part in (before, after, both))
+            agrees_before = len(before) == cut or (ids.endswith(tail) and window.startswith(tail[:width]))
+            agrees_after = len(after) == end - cut or (chunk_ids.startswith(head) and window.endswith(head[-width:]))
+            if agrees_before and agrees_after:
+                ids[len(ids) - len(tail) :], chunk_ids = window, chunk_ids[len(head) :]
+                break
+            reach *= 2
+        ids += chunk_ids
+    return ids
+
+
+def _window(text: bytes, cut: int, end: int, reach: int) -> tuple[bytes, bytes, bytes]:
+    """The text before a cut, after it and both, out to the first spaces beyond ``reach`` but not past ``end``."""
+    low = max(text.rfind(b" ", 0, max(cut - reach, 0)), 0)
+    high = found if (found := text.find(b" ", cut + reach, end)) >= 0 else end
+    return text[low:cut], text[cut:high], text[low:high]
 
 
 def _fingerprints(chunk_bytes: int, batches: Batches) -> Batches:
@@ -137,28 +147,34 @@ def _unpack(batch: pa.RecordBatch, attached: str) -> Iterator[tuple[bytes, list[
     return zip(texts, batch["edges"].to_pylist(), batch[attached].to_pylist(), strict=True)
 
 
+def _chunks_by_fingerprint(text: bytes, edges: list[int]) -> dict[bytes, bytes]:
+    return {xxh3_128_digest(text[start:end]): text[start:end] for start, end in pairwise(edges)}
+
+
 def _encode_owned(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    for batch in portions(batches, "packed", 1 << 20):
-        codec, encoded = vocabulary.codec(), {}
+    for batch in portions(batches, "packed", 512 << 10):
+        wanted = {}
         for text, edges, owned in _unpack(batch, "owned"):
-            chunks = {xxh3_128_digest(text[start:end]): text[start:end] for start, end in pairwise(edges)}
-            encoded |= {key: codec.encode(chunks[key]) for key in owned if key in chunks and key not in encoded}
-        chunks, ids = pa.array(encoded.keys(), pa.binary()), pa.array(encoded.values(), pa.binary())
-        yield pa.record_batch({"chunk": chunks, "ids": ids})
+            chunks = _chunks_by_fingerprint(text, edges)
+            wanted |= {key: chunks[key] for key in owned if key in chunks}
+        ids = pa.array(vocabulary.codec().encode(list(wanted.values())), pa.binary())
+        yield pa.record_batch({"chunk": pa.array(wanted.keys(), pa.binary()), "ids": ids})
 
 
 def _assemble(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    for batch in portions(batches, "packed", 512 << 10):
-        codec, results, n_chunks, n_shared = vocabulary.codec(), [], [], []
-        for text, edges, shared in _unpack(batch, "shared"):
-            ready = {entry[:16]: entry[16:] for entry in shared or ()}
-            ids, reused = bytearray(), 0
-            for start, end in pairwise(edges):
-                chunk_ids = ready.get(xxh3_128_digest(text[start:end]))
-                reused += chunk_ids is not None
-                append_chunk(codec, ids, text, start, end, chunk_ids or codec.encode(text[start:end]))
-            results.append(np.frombuffer(ids, codec.dtype))
-            n_chunks.append(len(edges) - 1)
-            n_shared.append(reused)
-        lists = list_array(np.concatenate(results).astype(np.int32), [len(ids) for ids in results])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists, "n_chunks": n_chunks, "n_shared": n_shared})
+    for batch in portions(batches, "packed", 128 << 10):
+        codec, documents = vocabulary.codec(), list(_unpack(batch, "shared"))
+        encoded, wanted, n_shared = {}, [], []
+        for text, edges, shared in documents:
+            chunks = _chunks_by_fingerprint(text, edges) if shared else {}
+            encoded |= {chunks[entry[:16]]: entry[16:] for entry in shared or () if entry[:16] in chunks}
+            own = [chunk for start, end in pairwise(edges) if (chunk := text[start:end]) not in encoded]
+            wanted += own
+            wanted += (part for cut, end in pairwise(edges[1:]) for part in _window(text, cut, end, _FIRST_REACH))
+            n_shared.append(len(edges) - 1 - len(own))
+        encoded |= zip(wanted, codec.encode(wanted), strict=True)
+
+        results = [np.frombuffer(stitch(codec, text, edges, encoded), codec.dtype) for text, edges, _ in documents]
+        ids = list_array(np.concatenate(results).astype(np.int32), list(map(len, results)))
+        n_chunks = [len(edges) - 1 for _, edges, _ in documents]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_chunks": n_chunks, "n_shared": n_shared})

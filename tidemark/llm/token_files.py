@@ -165,8 +165,8 @@ def _write_file(folder_uri: str, vocabulary: Vocabulary, layout: SequenceLayout,
         return
     codec, part = vocabulary.codec(), first["part"][0].as_py()
     documents = chain.from_iterable(
-        zip(batch["doc_id"].to_pylist(), map(codec.encode, byte_strings(batch["text"])), strict=True)
-        for batch in chain([first], batches)
+        zip(batch["doc_id"].to_pylist(), codec.encode(byte_strings(batch["text"])), strict=True)
+        for batch in portions(chain([first], batches), "text", 256 << 10)
     )
     sequences = layout.batches(documents, codec.dtype)
     opening = next(sequences)

@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -11,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 48
-# Has each kind of ASCII white space next to letters, digits, marks and punctuation.
-_SPACING_PROBE = " It 's of the  New York\n\nTimes ,\t1 2\x0b3\x0c. .\r\ne \u0301 ΟΔΟΣ 語 言 ".encode()
+from tidemark.llm.word_cache import WordCache
+
+# Has capitals, and each kind of ASCII white space and closing punctuation next to letters, digits and marks.
+_PROBE = " It's, of 's. The  New YORK!?\n\nTimes ,\t1 2.\x0b3\x0c. .\r\ne \u0301 ΟΔΟΣ café; ×: a.b 語 言 "
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,8 @@ class Vocabulary:
 class Codec:
     """Encodes and decodes as the library does, without truncation, padding or added special tokens.
 
-    Ids are packed into bytes as ``dtype``, the narrowest unsigned type that holds them. Where the tokenizer splits
-    at white space and drops it, a word has the same ids everywhere, so the library is asked for them only once.
+    Ids are packed into bytes as ``dtype``, the narrowest unsigned type that holds them. Where the tokenizer folds case,
+    splits off punctuation and drops white space, a word has the same ids everywhere, and a ``WordCache`` keeps them.
     """
 
     def __init__(self, definition: str) -> None:
@@ -46,16 +47,19 @@ class Codec:
         self._tokenizer.no_padding()
         self.size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)
-        self._words = _WordCache(self)
-        self._by_word = self.encode_whole(_SPACING_PROBE) == b"".join(map(self.encode_whole, _SPACING_PROBE.split()))
+        self._words = WordCache(self.encode_whole, self.dtype)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)]).encode()
+        self._by_word = self._words.encode([probe]) == [self.encode_whole(probe)]
 
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of UTF-8 text."""
-        return b"".join(map(self._words.__getitem__, text.split())) if self._by_word else self.encode_whole(text)
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of each UTF-8 text. Pass about a megabyte of text at a time."""
+        return self._words.encode(texts) if self._by_word else list(map(self.encode_whole, texts))
 
     def encode_whole(self, text: bytes) -> bytes:
-        """Like ``encode``, in one call of the library."""
-        return array(self.dtype.char, self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+        """The packed ids of one text, from one call of the library."""
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return array(self.dtype.char, encoding.ids).tobytes()
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids, special tokens included. Null gives null; unknown ids are skipped."""
@@ -76,20 +80,4 @@ class Codec:
         return pa.array(map(self._tokenizer.id_to_token, range(self.size)), pa.string())
 
 
-class _WordCache(dict[bytes, bytes]):
-    """The ids of short words. It starts afresh when full, and the common words are soon back."""
-
-    def __init__(self, codec: Codec) -> None:
-        super().__init__()
-        self._codec = codec
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._codec.encode_whole(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
 _load_codec = lru_cache(maxsize=1)(Codec)
