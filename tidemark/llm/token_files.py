@@ -146,20 +146,30 @@ class TokenFiles:
             (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("first_token"),
         )
 
-    def documents(self) -> DataFrame:
-        """Per document, from the files: ``doc_id``, the number of ids before it as ``start``, and its ``ids``."""
+    def documents(self, as_bytes: bool = False) -> DataFrame:
+        """Per document, from the files: ``doc_id``, the number of ids before it as ``start``, and its ``ids``.
+
+        These are an array or, ``as_bytes``, little-endian 32-bit integers in a row.
+        """
 
         def read_files(batches: Batches) -> Batches:
             for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-                yield from SequenceFile(file["uri"]).documents(file["first_token"])
+                documents = SequenceFile(file["uri"]).documents(file["first_token"])
+                yield from map(_with_ids_as_bytes, documents) if as_bytes else documents
 
         files = self.manifest().select("uri", "first_token").repartition(shuffle_partitions(self.spark))
-        return map_batches(files, read_files, "doc_id long, start long, ids array<int>")
+        return map_batches(files, read_files, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
     def _is_finished(self) -> bool:
         return bool(finished_folders(self.spark, self.folder, "manifest-*"))
 
 
+def _with_ids_as_bytes(documents: pa.RecordBatch) -> pa.RecordBatch:
+    ids = documents["ids"]
+    buffers = [None, pa.py_buffer(ids.offsets.to_numpy() * 4), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
+    return documents.drop_columns("ids").append_column("ids", pa.Array.from_buffers(pa.binary(), len(ids), buffers))
+
+
 def _write_file(folder_uri: str, vocabulary: Vocabulary, layout: SequenceLayout, batches: Batches) -> Batches:
     if (first := next(batches, None)) is None:
         return
