@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import byte_strings, list_array
+from tidemark.llm.arrays import byte_strings, list_array, portions
 from tidemark.llm.corpus import texts_by_id
 from tidemark.llm.tasks import Batches, arrow_location, map_batches, shuffle_partitions
 from tidemark.llm.tokenizer import Vocabulary
