@@ -30,11 +30,12 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC and with daylight saving time, since no result may depend on the zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[*]", settings)
@@ -62,6 +63,14 @@ def folder(spark: SparkSession) -> str:
     return new_folder(spark, "test")
 
 
+@pytest.fixture
+def database(spark: SparkSession, folder: str) -> str:
+    """An empty database in the session's catalog."""
+    name = f"test_{folder[-32:]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/database'")
+    return name
+
+
 @pytest.fixture
 def outbox(spark: SparkSession, folder: str) -> Outbox:
     return Outbox(spark, f"{folder}/outbox")

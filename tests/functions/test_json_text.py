@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -58,3 +59,14 @@ def test_strings_are_not_mistaken_for_what_they_spell():
 def test_very_long_and_cut_texts_are_read_whole():
     text = json.dumps(['é"\\' * 100_000, "1e" * 200_000, *range(100_000)], separators=(",", ":"))
     assert evaluate(rewritten, [text, text[:500_000]]) == [text, None]
+
+
+def test_a_number_of_any_length_is_kept():
+    text = f'[{{"a":1}},{"7" * 1_100}]'
+    assert evaluate(rewritten, [text, "[" * 1_100]) == [text, None]
+
+
+@pytest.mark.parametrize("text", ["[" * 1_000 + "]" * 1_000, json.dumps([{"n" * 60_000: 1}])], ids=["deep", "named"])
+def test_a_valid_text_that_cannot_be_read_is_never_taken_for_invalid(text):
+    with pytest.raises(Exception, match="nested too deeply"):
+        evaluate(rewritten, [text])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, column, failing, frame, stop_before, ts
 from tidemark.functions.crypto import Cipher
 from tidemark.jobs import stored_details
-from tidemark.jobs.backlog import BacklogDrain, fetch_live
+from tidemark.jobs.backlog import BacklogDrain
 from tidemark.jobs.collector import CollectionReport, Collector, details_table, request_log_table
 from tidemark.jobs.entity_snapshot import refresh_snapshot, snapshot_table
 from tidemark.operators.details import ANY_TENANT, decrypted
@@ -69,6 +69,8 @@ def test_a_retry_sends_nothing_again_and_a_later_run_only_what_is_missing(collec
     waiting = entities(("a", "t1", "good"), ("b", "down", "lost"))
     with stop_before(collector.details, "append"):
         collector.run(waiting, FIRST_RUN)
+    with pytest.raises(Exception, match="does not decrypt"):
+        replace(collector, cipher=Cipher(bytes(32))).run(waiting, FIRST_RUN)
     for _ in range(2):
         assert collector.run(waiting, FIRST_RUN) == CollectionReport(2, 2, 1, 1, outage=True)
     assert sorted(calls.read_text().split()) == ["good", "lost", "lost", "lost"]
@@ -107,12 +109,13 @@ def test_a_drain_resumes_in_the_middle_of_a_page_and_ends_despite_failures(folde
     stopped = BacklogDrain(collector.details, f"{folder}/drain")
     stopped.plan(waiting, page_size=2)
     with stop_before(stopped.tried, "append"):
-        stopped.run(fetch_live(collector))
+        stopped.collect(collector, FIRST_RUN)
 
     resumed = BacklogDrain(collector.details, f"{folder}/drain")
     resumed.plan(waiting, page_size=2)
-    assert resumed.run(fetch_live(collector)) == 0
-    assert_rows(resumed.outcome(), [("a", 1, 2), ("b", 1, 1), ("c", 2, 0)])
+    assert resumed.collect(collector, FIRST_RUN) == CollectionReport(4, 2, 1, 3, outage=True)
+    assert_rows(resumed.request_outcome(collector), [("a", 1, 2, 2, 0), ("b", 1, 1, 1, 0), ("c", 2, 0, 0, 1)])
+    assert collector.outbox.read().count() == 1
     assert sorted(calls.read_text().split()) == ["k1,k2,k3", "k4", "k4", "k4"]
 
 

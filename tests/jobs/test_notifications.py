@@ -3,7 +3,7 @@
 from datetime import date
 
 from tests.support import assert_rows, column, evaluate, frame, ts
-from tidemark.jobs.hourly_monitor import queued_alerts, run_hourly_monitor
+from tidemark.jobs.hourly_monitor import known_sources, queued_alerts, run_hourly_monitor
 from tidemark.jobs.weekly_digest import queued_mails, run_weekly_digest
 from tidemark.operators.digest import week_subject
 
@@ -22,6 +22,14 @@ def test_the_monitor_checks_the_last_closed_hour_once(outbox):
     )
 
 
+def test_a_known_source_is_checked_after_its_rows_are_gone(folder, outbox):
+    for source_id, day in ((1, "01"), (2, "02")):
+        events = frame("source_events", [{"source_id": source_id, "landed_at": ts(f"2024-02-{day}")}])
+        sources = known_sources(events, f"{folder}/sources")
+    run_hourly_monitor(events, outbox, "ops", source_ids=sources, run_at=MONDAY)
+    assert column(queued_alerts(outbox), "source_id") == [1, 2]
+
+
 def test_subjects_at_the_turn_of_a_month():
     labels = {
         "2024-01-01": "week 1 of January 01.01.2024-05.01.2024",

@@ -1,13 +1,17 @@
 """The gate, the lookback, and the backfill against single runs."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_rows, column, frame, ts
+from tests.support import assert_rows, column, frame, stop_before, ts
 from tidemark.jobs import staged_load
+from tidemark.jobs.compaction import compact_history
 from tidemark.jobs.staged_load import history_table, run_backfill, run_staged_load, watermark_table
 from tidemark.plans.events import LoadStopped, stop_after
+from tidemark.sources import files
+from tidemark.sources.tables import BatchTable
 
 
 def today(clock):
@@ -67,3 +71,38 @@ def test_a_catch_up_adds_each_missed_version_once(folder):
     run_staged_load(tables, folder, today("10:25"))
     added = [column(staged_load.run_catch_up(tables, folder, today("11:00")), "event_id") for _ in range(2)]
     assert added == [[1, 1, 2, 2], []]
+
+
+def test_a_catch_up_leaves_the_rows_that_the_next_load_will_take(folder):
+    tables = inputs(("09:25", "10:40"), ("09:24:59", "10:40"))
+    assert column(staged_load.run_catch_up(tables, folder, today("11:20")), "event_id") == [1, 1]
+
+
+def test_a_backfill_adds_the_runs_before_and_between_stored_loads_once(spark, folder):
+    tables = inputs(*((f"{hour}:00", f"{hour}:00") for hour in (10, 11, 12, 13, 14)))
+    for clock in ("12:25", "14:25"):
+        with patch.object(BatchTable, "_scan", autospec=True, side_effect=BatchTable._scan) as scan:
+            report = run_staged_load(tables, folder, today(clock))
+    assert report.row_counts["stage_3"] == 8
+    assert [call.args[0].path for call in scan.call_args_list].count(f"{folder}/stage_3") == len(["the new batch"])
+
+    for _ in range(2):
+        run_backfill(tables, folder, today("10:25"), today("14:25"))
+    loads = history_table(spark, folder).read().groupBy("snapshot_loaded_at").count()
+    assert_rows(loads, [(today("10:25"), 2), *((today(f"{hour}:25"), 4) for hour in (11, 12, 13, 14))])
+    assert column(watermark_table(spark, folder).read(), "row_count") == [1, 2, 3, 4, 5]
+
+
+def test_a_stopped_compaction_counts_no_copy_twice(spark, folder):
+    history = history_table(spark, folder)
+
+    def load(*clocks):
+        rows = [{"metric_value": float("nan"), "snapshot_loaded_at": today(clock)} for clock in clocks]
+        history.append(frame(history.schema.toDDL(), rows))
+
+    load("10:25", "10:25", "11:25")
+    with stop_before(files, "write_file"):
+        compact_history(history, f"{folder}/compacted")
+    load("11:25", "09:25")
+    compacted = compact_history(history, f"{folder}/compacted")
+    assert_rows([row[-4:] for row in compacted.collect()], [(today("09:25"), today("11:25"), 3, 5)])

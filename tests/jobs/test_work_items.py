@@ -2,7 +2,7 @@
 
 import json
 
-from tests.support import assert_rows, column, frame, stop_before, ts
+from tests.support import assert_rows, column, frame, recorded_scans, stop_before, ts
 from tidemark.jobs.work_items import StatusHistory, queued_messages, run_status_alerts
 
 RUN_AT = ts("2024-02-03")
@@ -43,3 +43,13 @@ def test_a_poll_that_lands_out_of_order_is_loaded_and_none_twice(spark, folder):
     batches = history.versions.batches()
     history.load(frame("item_payloads", polls))
     assert (history.versions.read().count(), history.versions.batches()) == (3, batches)
+
+
+def test_a_later_run_does_not_read_the_stored_versions(spark, folder, outbox):
+    polls = [poll(1, "Ready", 10), poll(2, "Ready", 11), poll(3, "Blocked", 12)]
+    for landed in (polls[:1], polls):
+        with recorded_scans() as scans:
+            history = StatusHistory(spark, f"{folder}/history")
+            cursor = run_status_alerts(frame("item_payloads", landed), history, outbox, "ops", RUN_AT)
+    assert not any(path.startswith(history.versions.path) for path in scans)
+    assert (column(queued_messages(outbox), "poll_id"), cursor) == ([1, 3], ts("2024-01-11 23:59:59"))

@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, column, data_set, fra
 from tidemark.functions.times import HOUR, at
 from tidemark.models.error_risk import error_risk
 from tidemark.models.lead_time import lead_time_predictions
-from tidemark.models.outcome_odds import completion_odds
+from tidemark.models.outcome_odds import completion_odds, odds_from_moves
 from tidemark.models.volume import volume_anomalies, volume_forecast
 from tidemark.plans import models, sample
 from tidemark.sources.datasets import read_table
@@ -123,14 +123,23 @@ def test_outcome_odds_equal_a_very_long_walk(spark, data_dir):
     assert_rows(models.work_item_outcome_odds(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_solved_directly", [0, 1_000])
-def test_outcome_odds_with_a_trap_and_a_reopened_item(max_solved_directly):
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_outcome_odds_with_a_trap_and_a_reopened_item(block_size):
     paths = [["Draft", "Ready", "Completed", "Draft", "Rejected", "Ready"], ["Ready", "Ping", "Pong", "Ping"]]
     history = [
         {"item_id": item_id, "status": status, "updated_at": ts(f"2024-01-0{day}")}
         for item_id, path in enumerate(paths)
         for day, status in enumerate(path, start=1)
     ]
-    odds = completion_odds(frame("item_history", history), max_solved_directly)
+    odds = completion_odds(frame("item_history", history), block_size)
     expected = {"Draft": 0.25, "Ready": 0.5, "Completed": 1.0, "Rejected": 0.0, "Ping": 0.0, "Pong": 0.0}
     assert_rows(odds.select("status", "p_completed"), expected.items())
+
+
+def test_outcome_odds_on_a_long_ladder_and_in_a_cycle_that_is_rarely_left():
+    ladder = ["Rejected", *(f"step {number}" for number in range(1, 1_500)), "Completed"]
+    moves = [move for low, high in pairwise(ladder) for move in ((low, high, 1), (high, low, 1))]
+    moves += [("Ping", "Pong", 39_996), ("Ping", "Completed", 3), ("Ping", "Rejected", 1), ("Pong", "Ping", 1)]
+    odds = odds_from_moves(frame("status string, next_status string, n_moves long", moves))
+    expected = [*((status, number / 1_500) for number, status in enumerate(ladder)), ("Ping", 0.75), ("Pong", 0.75)]
+    assert_rows(odds.select("status", "p_completed"), expected)

@@ -209,7 +209,32 @@ def _work_items(draw: _Draw) -> dict[str, list]:
     }
 
 
+def _stored(draw: _Draw) -> dict[str, list]:
+    snapshots = [
+        {
+            "folder_id": draw.choice(["odd-1", "odd-2"]),
+            "record_id": draw.choice(["a_1", "A_1", "a_1 ", ""]),
+            "record_name": draw.choice([None, None, "NULL", "é"]),
+            "source_file": draw.choice(TEXTS),
+            "snapshot_dt": datetime(2024, 1, draw.choice([1, 2, 3, 7, 8]), draw.choice([8, 8, 20])),
+        }
+        for _ in range(120)
+    ]
+    messages = [
+        {
+            "message_id": -number,
+            "channel_id": draw.choice([None, "", " ", "ops"]),
+            "to_recipients": draw.choice([None, [], [None, ""], ["", "team@example.invalid"]]),
+            "body": draw.choice([None, *TEXTS]),
+            "created_at": datetime(2024, 2, draw.choice([1, 5])) + draw.choice(NUDGES),
+            "statuses": draw.choices([None, 0, 199, 200, 299, 300, 503], k=draw.randrange(4)),
+        }
+        for number in range(1, 80)
+    ]
+    return {"reference_snapshots": snapshots, "outbox_messages": messages + messages[:9]}
+
+
 def odd_rows(seed: int) -> dict[str, list]:
     """The odd rows of each table. They keep only the few guarantees that the real tables give."""
     draw = _Draw(seed)
-    return _events(draw) | _entities(draw) | _sheets(draw) | _work_items(draw)
+    return _events(draw) | _entities(draw) | _sheets(draw) | _work_items(draw) | _stored(draw)

@@ -54,6 +54,14 @@ def test_the_lookback_reaches_the_scan(source_events):
     assert "LessThanOrEqual(landed_at,2024-02-01T14:25)" in text
 
 
+def test_a_later_watermark_scans_only_the_rows_landed_since_the_one_before(source_events):
+    first_run, second_run = ts("2024-02-01 14:25"), ts("2024-02-01 15:25")
+    earlier = staging.watermark_snapshot(source_events, first_run).first()
+    later = staging.watermark_snapshot(source_events, second_run, earlier)
+    assert "GreaterThan(landed_at,2024-02-01T14:25)" in executed_plan(later)
+    assert later.collect() == staging.watermark_snapshot(source_events, second_run).collect()
+
+
 def test_the_monitor_reads_only_its_sources_hours_and_columns(source_events):
     hour = ts("2024-02-01 14:00")
     text = executed_plan(monitoring.alert_levels(source_events, hour, hour, source_ids=range(1001, 1010)))

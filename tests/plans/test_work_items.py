@@ -41,15 +41,15 @@ def test_modified_since(spark, data_dir):
 
 
 def test_cursor_gaps(spark, data_dir):
-    history, expected = [row for row in rows_of(data_dir, "item_history") if row.updated_at], []
-    for (workspace_id,), own_items in grouped(polled_items(data_dir), "workspace_id").items():
-        known = set(grouped(history, "item_id", "updated_at"))
-        for (captured_at,), items in sorted(grouped(own_items, "captured_at").items()):
-            new = set(grouped(items, "item_id", "updated_at")) - known
-            if known:
-                cursor = max(updated_at for _, updated_at in known) - timedelta(seconds=1)
-                expected += [(workspace_id, *item, captured_at, cursor) for item in new if item[1] < cursor]
-            known |= new
+    stored = set(grouped([row for row in rows_of(data_dir, "item_history") if row.updated_at], "item_id", "updated_at"))
+    times, seen, expected = {updated_at for _, updated_at in stored}, set(), []
+    for (captured_at,), items in sorted(grouped(polled_items(data_dir), "captured_at").items()):
+        new = set(grouped(items, "workspace_id", "item_id", "updated_at")) - seen
+        if times:
+            cursor = max(times) - timedelta(seconds=1)
+            expected += [(*item, captured_at, cursor) for item in new if item[1:] not in stored and item[2] < cursor]
+        seen |= new
+        times |= {item.updated_at for item in items}
     assert_rows(tracker.tracker_cursor_gaps(spark, data_dir), expected)
 
 

@@ -10,6 +10,7 @@ from tests.odd_rows import TEXTS
 from tests.support import assert_rows, column, frame, ts
 from tidemark.operators.sheets import Worksheets
 from tidemark.sources import exports
+from tidemark.sources.datasets import over_all_cores
 from tidemark.sources.workbooks import read_csv_folders, read_export_folders
 
 
@@ -66,8 +67,39 @@ def test_csv_sheets_keep_their_own_headers_row_order_and_line_breaks(spark, tmp_
     (tmp_path / "first.csv").write_text('ID,Name\r\na_1," two\nlines"\r\n\r\na_2,é\r\n', "utf-8-sig", newline="")
     (tmp_path / "second list.csv").write_text("Name,ID\nshort\n")
     records = Worksheets(*read_csv_folders(spark, [str(tmp_path)])).records(ts("2024-02-05"))
-    assert set(column(records, "folder_id")) == {tmp_path.name}
+    assert set(column(records, "folder_id")) == {f"file:{tmp_path}"}
     assert_rows(
         records.select("source_file", "row_idx", "record_id", "record_name"),
         [("first.csv", 1, "a_1", " two\nlines"), ("first.csv", 3, "a_2", "é"), ("second list.csv", 1, None, "short")],
     )
+
+
+def test_every_csv_file_is_loaded_intact_or_reported(spark, tmp_path):
+    # The broken files are made up for the test.
+    contents = {
+        "east 100%/2024/list.csv": b"Name\neast\n",
+        "west/2024/list.csv": b"Name\n" + b"west\n" * 5_000,
+        "west/2024/_draft.csv": b"Name\ndraft\n",
+        "west/2024/UP.CSV": b"Name\nup\n",
+        "west/2024/empty.csv": b"",
+        "west/2024/legacy.csv": "Name\nCafé\n".encode("cp1252"),
+        "west/2024/cut.csv": b'Name\nfine\n"never closed\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    sheets = Worksheets(*read_csv_folders(spark, [f"{tmp_path}/*/2024"]))
+    assert_rows(
+        sheets.verdicts().where("verdict = 'reject'").select("file_name", "reason"),
+        [("empty.csv", "empty"), ("legacy.csv", "undecodable"), ("cut.csv", "malformed")],
+    )
+    names = sheets.records(ts("2024-02-05")).groupBy("record_name").count()
+    assert_rows(names, [("east", 1), ("west", 5_000), ("draft", 1), ("up", 1)])
+    assert ["Café"] in column(read_csv_folders(spark, [f"{tmp_path}/west/2024"], encoding="cp1252").rows, "cells")
+
+
+def test_one_large_file_keeps_all_its_partitions(spark, folder, set_conf):
+    spark.range(0, 100_000, numPartitions=1).write.parquet(folder)
+    set_conf({"spark.sql.files.maxPartitionBytes": "1k"})
+    scan = spark.read.parquet(folder)
+    assert over_all_cores(scan) is scan

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, column, frame, ts
+from tests.support import assert_rows, column, frame, recorded_scans, ts
 
 NOON, EVENING = ts("2024-02-05 12:00"), ts("2024-02-05 18:00")
 
@@ -42,3 +42,12 @@ def test_kinds_do_not_hide_each_other(outbox):
 def test_mail_needs_a_list_of_recipients(outbox, to):
     with pytest.raises(ValueError, match="recipients"):
         outbox.post_mail(frame("a int, body string", []), kind="mail", about=["a"], to=to, created_at=NOON)
+
+
+def test_a_post_reads_only_the_days_of_its_own_messages(outbox):
+    for days in ([1, 2, 3], [3, 4]):
+        rows = frame("time timestamp_ntz, body string", [(ts(f"2024-02-0{day}"), "text") for day in days])
+        with recorded_scans() as scans:
+            outbox.post_chat(rows, kind="alert", about=["time"], day="time", channels="ops", created_at=NOON)
+    assert len([path for path in scans if path.startswith(outbox.path)]) == 1
+    assert outbox.read().count() == 4

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, column, failing, frame
+from tests.support import assert_rows, column, executed_plan, failing, frame
+from tidemark.scratch import spool
 from tidemark.sources import files
-from tidemark.sources.tables import BatchTable, KeyedTable, Table
+from tidemark.sources.tables import BatchTable, KeyedTable, ShardedTable, Table
 
 SCHEMA = "key int, version int, note string"
 
@@ -67,10 +68,18 @@ def test_a_batch_is_stored_once_and_is_invisible_until_complete(spark, folder):
 
 
 def test_only_new_keys_are_appended_and_nothing_new_leaves_no_batch(spark, folder):
-    table = BatchTable(spark, folder, SCHEMA)
-    for keys in ([1], [1, None], [None]):
-        table.append_new(rows(*((key, 1, "a") for key in keys)), ["key"])
-    assert (column(table.read(), "key"), len(table.batches())) == ([None, 1], 2)
+    table = ShardedTable(spark, folder, SCHEMA, keys=["key"])
+    for keys in ([1], [1, None], [None], []):
+        table.append_new(rows(*((key, 1, "a") for key in keys)))
+    assert (column(table.read(), "key"), len(files.find(spark, folder, "*/batch=*"))) == ([None, 1], 2)
+
+
+def test_a_lookup_of_few_keys_reads_their_shards_and_shuffles_no_stored_row(spark, folder):
+    table = ShardedTable(spark, folder, keys=["id"]).append(spark.range(1_000))
+    found = table.read_keys(spool(spark.range(7, 8)))
+    assert column(found, "id") == [7]
+    assert len([path for path in found.inputFiles() if "shard=" in path]) == 1
+    assert "BroadcastHashJoin" in executed_plan(found)
 
 
 def test_a_batch_name_cannot_leave_the_table(spark, folder):
@@ -107,3 +116,20 @@ def test_a_merge_into_many_shards_writes_one_file_to_each(spark, folder):
     table = KeyedTable(spark, folder, keys=["id"], newest_by=["version"], shard=F.col("id") % 20)
     table.merge(spark.range(1_000).withColumn("version", F.lit(1)))
     assert (table.read().count(), len(table.read().inputFiles())) == (1_000, 20)
+
+
+def test_one_row_rewrites_one_hash_shard_and_a_replay_or_a_loser_none(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, keys=["key"], newest_by=["version"])
+    everything = rows(*((key, 1, "a") for key in range(100)))
+    for batch in (everything, rows((7, 2, "b"), (8, 0, "late")), everything):
+        table.merge(batch)
+    assert files.find(spark, folder, "version=*") == ["version=000000001", "version=000000002"]
+    assert len(files.find(spark, folder, "version=*1/shard=*")) > 20
+    assert (len(files.find(spark, folder, "version=*2/shard=*")), table.count()) == (1, 100)
+
+
+def test_a_repeated_step_is_added_once(spark, folder):
+    table = KeyedTable(spark, folder, "key int, n long, last_step string", keys=["key"], newest_by=["n"])
+    for step, keys in (("a", [1, None]), ("a", [1, None]), ("b", [None, 2]), ("b", [None, 2])):
+        table.accumulate(frame("key int, n long", [(key, 5) for key in keys]), step, {"n": F.sum("n")})
+    assert_rows(table.read().drop("last_step"), [(1, 5), (None, 10), (2, 5)])

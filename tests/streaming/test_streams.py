@@ -7,7 +7,9 @@ import pytest
 from tests.jobs.test_work_items import poll
 from tests.support import assert_rows, column, frame, stop_before, ts
 from tidemark.jobs.work_items import state_table
+from tidemark.scratch import shared_folder
 from tidemark.sources.datasets import SCHEMAS
+from tidemark.sources.files import find
 from tidemark.streaming import entities, events, work_items
 from tidemark.streaming.replay import replay
 from tidemark.streaming.runner import landing_stream, start
@@ -95,7 +97,9 @@ def test_a_replayed_micro_batch_emits_its_transitions_once(spark, folder, delive
 
 def test_an_outage_flag_is_cleared_by_later_successes(spark, folder, deliver):
     status = entities.lookup_status_table(spark, f"{folder}/status")
+    scratch_before = find(spark, shared_folder(spark), "{spool,scope}-*")
     for statuses, is_outage in (([500], True), ([200] * 6, False)):
         requests = [{"run_at": ts("2024-02-04"), "statuses": [code]} for code in statuses]
-        deliver(partial(entities.start_lookup_outages, status=status), "lookup_requests", requests)
-        assert column(status.read(), "outage") == [is_outage]
+        state_rows = deliver(partial(entities.start_lookup_outages, status=status), "lookup_requests", requests)
+        assert (column(status.read(), "outage"), state_rows) == ([is_outage], 0)
+    assert find(spark, shared_folder(spark), "{spool,scope}-*") == scratch_before

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -117,3 +117,16 @@ def stop_before(target: object, method: str) -> Iterator[None]:
     with patch.object(target, method, side_effect=InterruptedError("stopped")):
         with pytest.raises(Exception, match="stopped"):
             yield
+
+
+@contextmanager
+def recorded_scans() -> Iterator[list[str]]:
+    """The paths of all Parquet scans that are set up within the block."""
+    paths, scan = [], DataFrameReader.parquet
+
+    def record(reader: DataFrameReader, *wanted: str, **options: object) -> DataFrame:
+        paths.extend(wanted)
+        return scan(reader, *wanted, **options)
+
+    with patch.object(DataFrameReader, "parquet", record):
+        yield paths

@@ -1,9 +1,14 @@
 """The command line, on the smallest sample."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from tests.support import assert_rows, column, data_set
 from tidemark.cli import main
+from tidemark.jobs.compaction import compacted_history
+from tidemark.jobs.delivery import Delivery
 from tidemark.sources.datasets import read_table
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.tables import BatchTable, Table
@@ -23,6 +28,9 @@ def test_a_backfill_and_a_load_share_their_watermark(spark, folder, run):
     assert run("backfill-events --first-run 2024-02-01T12:25", "2024-02-01T13:25") == 0
     assert run("load-events --lookback 24") == 0
     assert BatchTable(spark, f"{folder}/unified_records/watermark").read().count() == 3
+    assert main(["compact-events", "--target", folder]) == 0
+    copies = column(compacted_history(spark, f"{folder}/compacted_records"), "n_copies")
+    assert sum(copies) == BatchTable(spark, f"{folder}/unified_records/stage_3").count()
 
 
 def test_the_notifying_jobs_share_one_outbox(spark, folder, run, capsys):
@@ -33,6 +41,11 @@ def test_the_notifying_jobs_share_one_outbox(spark, folder, run, capsys):
     assert kinds == {"hourly_alert", "weekly_digest", "status_changes"}
     assert capsys.readouterr().out.startswith("2024-02-0")
 
+    # The length of a message is no status of success.
+    assert main(["deliver", "--target", folder, "--sender", "builtins:len"]) == 0
+    states = Delivery(spark, f"{folder}/deliveries").states(Outbox(spark, f"{folder}/outbox").read())
+    assert_rows(states.select("route", "state", "attempts").distinct(), [("chat", "queued", 1), ("mail", "queued", 1)])
+
 
 def test_existing_tables_are_imported_once(spark, folder, run):
     assert [run("import-tables entity_details item_history") for _ in range(2)] == [0, 0]
@@ -55,3 +68,31 @@ def test_collecting_needs_its_secrets_and_reports_an_unreachable_service(spark,
     assert run(command) == 0
     assert Table(spark, f"{folder}/entity_snapshot").exists()
     assert column(Outbox(spark, f"{folder}/outbox").read(), "kind") == ["lookup_outage"]
+
+
+@pytest.mark.usefixtures("run")
+def test_a_refresh_plan_stops_at_a_failing_view_and_keeps_its_table(spark, database, caplog):
+    for table in ("first", "second", "third"):
+        spark.sql(f"CREATE TABLE {database}.{table} (n bigint, part bigint) USING parquet PARTITIONED BY (part)")
+        spark.sql(f"INSERT INTO {database}.{table} VALUES (9, 9)")
+    spark.sql(f"CREATE VIEW {database}.good AS SELECT n + 1 AS part, 0 AS n FROM {database}.first")
+    spark.sql(f"CREATE VIEW {database}.bad AS SELECT id, 1 AS part FROM range(3) WHERE assert_true(id < 2) IS NULL")
+    plan = "--refresh first good good --refresh second good bad --refresh third good"
+    assert main(f"refresh-tables --database {database} {plan}".split()) == 1
+    assert "second could not be refreshed" in caplog.text
+    for table, rows in (("first", [(10, 0), (10, 0)]), ("second", [(9, 9)]), ("third", [(9, 9)])):
+        assert_rows(spark.table(f"{database}.{table}"), rows)
+
+
+def test_csv_sheets_load_once_into_a_typed_catalog_table(spark, folder, run, database, tmp_path):
+    columns = "record_id string, record_name string, metric_value decimal(20,2), event_date date, size double"
+    spark.sql(f"CREATE TABLE {database}.prices ({columns}, snapshot_dt timestamp) USING parquet")
+    lines = ["ID,Name,Value,Date,size", "a_1,é, 1.5 ,2024-02-29,2", "a_2,b,1.005,2024,n/a"]
+    (tmp_path / "list.csv").write_text("\n".join(lines), "cp1252")
+    command = f"load-sheets --csv {tmp_path} --encoding cp1252 --sheet-index 0 --table {database}.prices"
+    assert [run(command), run(command)] == [0, 0]
+    expected = [("a_1", "é", Decimal("1.5"), date(2024, 2, 29), 2.0), ("a_2", "b", None, None, None)]
+    assert_rows(spark.table(f"{database}.prices").drop("snapshot_dt"), expected)
+    bad_cells = Table(spark, f"{folder}/sheet_issues/20240205T002500000000/bad_cells").read()
+    cells = [("metric_value", "1.005"), ("event_date", "2024"), ("size", "n/a")]
+    assert_rows(bad_cells.drop("folder_id", "file_id"), [("list.csv", 2, *cell) for cell in cells])

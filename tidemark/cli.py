@@ -3,26 +3,33 @@
 import argparse
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.crypto import Cipher
-from tidemark.functions.times import as_utc, utc_now
-from tidemark.jobs import collector, entity_snapshot, reference_load, staged_load
-from tidemark.jobs.hourly_monitor import run_hourly_monitor
+from tidemark.functions.times import as_utc, at, run_label, utc_now
+from tidemark.jobs import collector, entity_snapshot, reference_load, refresh_plan, staged_load
+from tidemark.jobs.backlog import BacklogDrain
+from tidemark.jobs.compaction import compact_history
+from tidemark.jobs.delivery import Delivery
+from tidemark.jobs.hourly_monitor import known_sources, run_hourly_monitor
 from tidemark.jobs.quality_report import publish_quality_report
 from tidemark.jobs.weekly_digest import run_weekly_digest
 from tidemark.jobs.work_items import StatusHistory, run_status_alerts
-from tidemark.operators.entities import split_segments
+from tidemark.operators.entities import PAGE_SIZE, split_segments
 from tidemark.operators.sheets import DEFAULT_WORKSHEET
 from tidemark.operators.staging import LOOKBACK
 from tidemark.session import build_session
-from tidemark.sources.datasets import read_documents, read_table
+from tidemark.sources.catalog import CatalogTable
+from tidemark.sources.datasets import over_all_cores, read_table
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.service import Credentials, LookupService
+from tidemark.sources.transport import http_transport
 from tidemark.sources.workbooks import read_csv_folders, read_export_folders
 
 log = logging.getLogger(__name__)
@@ -40,11 +47,16 @@ class Workspace:
     """Where a job finds its input tables and keeps its own."""
 
     spark: SparkSession
-    data_dir: str
-    target_dir: str
+    data_dir: str | None
+    database: str | None
+    target_dir: str | None
 
     def table(self, name: str) -> DataFrame:
-        """An input table."""
+        """An input table, from the folder or from the catalog."""
+        if self.database:
+            return self.spark.table(f"{self.database}.{name}")
+        if not self.data_dir:
+            raise JobFailed(f"Pass --data or --database, so that the job finds {name}")
         return read_table(self.spark, self.data_dir, name)
 
     def path(self, name: str) -> str:
@@ -72,23 +84,36 @@ def backfill_events(space: Workspace, args: argparse.Namespace) -> None:
 
 def catch_up_events(space: Workspace, args: argparse.Namespace) -> None:
     """Append the event versions that the hourly loads have missed."""
-    inputs = {name: space.table(name) for name in EVENT_INPUTS}
-    staged_load.run_catch_up(inputs, space.path("unified_records"), args.run_at, args.landed_since)
+    inputs, target = {name: space.table(name) for name in EVENT_INPUTS}, space.path("unified_records")
+    staged_load.run_catch_up(inputs, target, args.run_at, args.landed_since, lookback=args.lookback)
+
+
+def compact_events(space: Workspace, args: argparse.Namespace) -> None:
+    """Fold the copies that the loads since the last compaction have left in the event history."""
+    history = staged_load.history_table(space.spark, space.path("unified_records"))
+    compact_history(history, space.path("compacted_records"))
 
 
 def monitor(space: Workspace, args: argparse.Namespace) -> None:
     """Queue alerts for silent, failing and weak hours."""
+    events = space.table("source_events")
     run_hourly_monitor(
-        space.table("source_events"),
+        events,
         space.outbox(),
         args.channel,
         dictionary=space.table("source_dictionary"),
-        source_ids=args.source,
+        source_ids=args.source or known_sources(events, space.path("known_sources")),
         first_hour=args.first_hour,
         run_at=args.run_at,
     )
 
 
+def deliver(space: Workspace, args: argparse.Namespace) -> None:
+    """Hand the outbox's undelivered messages to a sender."""
+    delivery = Delivery(space.spark, space.path("deliveries"))
+    delivery.run(space.outbox().read(), args.sender, args.run_at, args.connections, args.queued_since)
+
+
 def digest(space: Workspace, args: argparse.Namespace) -> None:
     """Queue the digest of last week's work items as mail."""
     run_weekly_digest(space.table("digest_items"), space.outbox(), args.to, args.cc, run_at=args.run_at)
@@ -100,12 +125,22 @@ def refresh_entities(space: Workspace, args: argparse.Namespace) -> None:
     entity_snapshot.refresh_snapshot(snapshot, split_segments(space.table("entity_segments")))
 
 
+def refresh_tables(space: Workspace, args: argparse.Namespace) -> None:
+    """Replace catalog tables with the rows of their views, in order, and stop at the first that fails."""
+    try:
+        refresh_plan.refresh_tables(space.spark, {table: views for table, *views in args.refresh}, args.database)
+    except refresh_plan.RefreshFailed as failure:
+        raise JobFailed(f"{failure}: {failure.__cause__}") from failure
+
+
 def collect_details(space: Workspace, args: argparse.Namespace) -> None:
-    """Rebuild the entity snapshot, then fetch and store the details that are missing."""
+    """Rebuild the entity snapshot, then fetch and store the missing details page by page."""
     credentials = Credentials(_secret("TIDEMARK_CLIENT_ID"), _secret("TIDEMARK_CLIENT_SECRET"))
     iv = os.environ.get("TIDEMARK_IV_HEX")
     job = collector.Collector(
-        LookupService(args.base_url, credentials, pause_seconds=args.pause, connections=args.connections),
+        LookupService(
+            args.base_url, credentials, args.transport, pause_seconds=args.pause, connections=args.connections
+        ),
         Cipher(bytes.fromhex(_secret("TIDEMARK_KEY_HEX")), bytes.fromhex(iv) if iv else None),
         details=collector.details_table(space.spark, space.path("entity_details")),
         request_log=collector.request_log_table(space.spark, space.path("lookup_requests")),
@@ -113,7 +148,10 @@ def collect_details(space: Workspace, args: argparse.Namespace) -> None:
         channel=args.channel,
     )
     snapshot = entity_snapshot.snapshot_table(space.spark, space.path("entity_snapshot"))
-    job.refresh_and_run(snapshot, split_segments(space.table("entity_segments")), args.run_at)
+    entity_snapshot.refresh_snapshot(snapshot, split_segments(space.table("entity_segments")))
+    drain = BacklogDrain(job.details, space.path(f"backlog/{run_label(args.run_at)}"))
+    drain.plan(snapshot.read(), args.page_size)
+    drain.collect(job, args.run_at)
 
 
 def load_sheets(space: Workspace, args: argparse.Namespace) -> None:
@@ -121,23 +159,29 @@ def load_sheets(space: Workspace, args: argparse.Namespace) -> None:
     if args.export:
         files, rows = read_export_folders(space.spark, args.export)
     elif args.csv:
-        files, rows = read_csv_folders(space.spark, args.csv, args.sheet)
+        files, rows = read_csv_folders(space.spark, args.csv, args.sheet, args.encoding)
     else:
         files, rows = space.table("sheet_files"), space.table("sheet_rows")
-    target = reference_load.snapshot_table(space.spark, space.path("reference_snapshot"))
+    if args.table:
+        target = CatalogTable(space.spark, args.table)
+    else:
+        target = reference_load.snapshot_table(space.spark, space.path("reference_snapshot"))
+    worksheet = args.sheet if args.sheet_index is None else args.sheet_index
     load = reference_load.run_reference_load(
-        files, rows, target, space.path("sheet_issues"), args.run_at, folders=args.folder, worksheet=args.sheet
+        files, rows, target, space.path("sheet_issues"), args.run_at, folders=args.folder, worksheet=worksheet
     )
     switches = {f"report_{section}": section in args.report_on for section in REPORT_SECTIONS}
     reports = space.path("quality_reports")
     publish_quality_report(load.issues, reports, space.outbox(), args.channel, args.run_at, **switches)
+    if n_bad := load.bad_cells.count():
+        log.warning("%d cells could not be read as their type; see %s", n_bad, space.path("sheet_issues"))
     if n_failed := load.failed_folders.count():
         raise JobFailed(f"{n_failed} folders have no valid spreadsheet; see {space.path('sheet_issues')}")
 
 
 def track_items(space: Workspace, args: argparse.Namespace) -> None:
     """Announce status changes in new tracker polls, load the polls, and print the next poll's cursor."""
-    polls = read_documents(space.spark, space.data_dir, "item_payloads")
+    polls = over_all_cores(space.table("item_payloads").where(F.col("captured_at") >= at(args.captured_since)))
     history = StatusHistory(space.spark, space.path("status_history"))
     cursor = run_status_alerts(polls, history, space.outbox(), args.channel, args.run_at)
     print(f"{cursor.isoformat()}Z")
@@ -172,14 +216,21 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(job: Callable[[Workspace, argparse.Namespace], None]) -> Callable[..., argparse.Action]:
+    def command(
+        job: Callable[[Workspace, argparse.Namespace], None], has_inputs: bool = True, has_target: bool = True
+    ) -> Callable[..., argparse.Action]:
         sub = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        sub.set_defaults(job=job)
-        sub.add_argument("--data", required=True, help="the folder of input tables")
-        sub.add_argument("--target", required=True, help="the folder for the jobs' own tables")
+        sub.set_defaults(job=job, data=None, database=None, target=None)
+        if has_inputs:
+            inputs = sub.add_mutually_exclusive_group()
+            inputs.add_argument("--data", help="the folder of input tables")
+            inputs.add_argument("--database", help="the catalog database of input tables")
+        if has_target:
+            sub.add_argument("--target", required=True, help="the folder for the jobs' own tables")
         sub.add_argument("--run-at", type=_time, default=utc_now(), help="ISO time; keep it for a retry")
         return sub.add_argument
 
+    function = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     lookback = {"type": _hours, "default": LOOKBACK, "metavar": "HOURS"}
     channel = {"default": "", "help": "the chat channel to notify; none by default"}
 
@@ -193,6 +244,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(catch_up_events)
     option("--landed-since", type=_time, default=datetime.min, help="look only at rows landed since then")
+    option("--lookback", **lookback)
+
+    command(compact_events, has_inputs=False)
 
     option = command(monitor)
     option("--channel", nargs="+", required=True)
@@ -203,12 +257,23 @@ def build_parser() -> argparse.ArgumentParser:
     option("--to", nargs="+", required=True)
     option("--cc", nargs="+", default=[])
 
+    option = command(deliver, has_inputs=False)
+    option("--sender", required=True, help="takes a message and returns an HTTP status", **function)
+    option("--connections", type=int, default=1, help="how many messages may be sent at once")
+    option("--queued-since", type=_time, default=datetime.min, help="look only at messages queued since then")
+
     command(refresh_entities)
 
+    option = command(refresh_tables, has_inputs=False, has_target=False)
+    option("--database", help="the database of the names that give none; the current one by default")
+    option("--refresh", nargs="+", action="append", required=True, metavar=("TABLE", "VIEW"))
+
     option = command(collect_details)
     option("--base-url", required=True)
     option("--connections", type=int, required=True, help="how many requests the service can take at once")
     option("--pause", type=float, default=LookupService.pause_seconds, help="seconds before each attempt")
+    option("--page-size", type=int, default=PAGE_SIZE, help="how many entities to ask about before storing")
+    option("--transport", default=http_transport, help="sends one request; plain HTTP by default", **function)
     option("--channel", **channel)
 
     option = command(load_sheets)
@@ -216,10 +281,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--csv", nargs="+", help="folders of CSV files to read instead of the sheet tables")
     option("--folder", nargs="+", help="the folder ids to load; all by default")
     option("--sheet", default=DEFAULT_WORKSHEET, help="the worksheet's title")
+    option("--sheet-index", type=int, help="the worksheet's position from 0, instead of its title")
+    option("--encoding", default="utf-8-sig", help="the encoding of CSV files")
+    option("--table", help="a catalog table to append to, whose columns and types then apply")
     option("--report-on", nargs="*", choices=REPORT_SECTIONS, default=["bad_files"])
     option("--channel", **channel)
 
     option = command(track_items)
+    option("--captured-since", type=_time, default=datetime.min, help="look only at polls captured since then")
     option("--channel", **channel)
 
     option = command(import_tables)
@@ -234,7 +303,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidemark").setLevel(logging.INFO)
     spark = build_session(f"tidemark {args.job.__name__}")
     try:
-        args.job(Workspace(spark, args.data, args.target), args)
+        args.job(Workspace(spark, args.data, args.database, args.target), args)
     except JobFailed as failure:
         log.error("%s", failure)
         return 1

@@ -62,3 +62,8 @@ class Cipher:
             with_iv = F.concat(_secret(self.iv), data)
             clear = F.try_aes_decrypt(with_iv, _secret(self.key), F.lit("CBC"), F.lit("PKCS"))
         return F.try_validate_utf8(clear.cast("string"))
+
+    def decrypt_or_fail(self, stored: Column) -> Column:
+        """Like ``decrypt``, but a damaged value, or one under another key, fails the job."""
+        refusal = F.raise_error("A stored value does not decrypt; it is damaged or under another key")
+        return F.coalesce(self.decrypt(stored), F.when(stored.isNotNull(), refusal))

@@ -23,8 +23,11 @@ from tidemark.functions.binding import let
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-# The end of a number with a fraction or an exponent, or of minus zero.
-_REFORMATTED_NUMBER = r"[0-9-](?:[.eE][+-]?+[0-9]++|(?<=-)0)\s*+[,\]}]"
+# The end of a number with a fraction or an exponent, or of minus zero; or more digits than the reader would take.
+_REFORMATTED_NUMBER = r"[0-9-](?:(?:[.eE][+-]?+[0-9]++|(?<=-)0)\s*+[,\]}]|[0-9]{100})"
+# Spark's reader refuses this many levels, and names of 50,000 UTF-16 units. Neither limit can be configured.
+_REFUSED_DEPTH = 1_000
+_REFUSED_NAME = r'"[^"]{25000,}+"\s*+:'
 # A marked string, whose groups 1 and 2 leave out the mark, or a quoted number, whose group 3 leaves out the quotes.
 _MARKED_OR_QUOTED = rf'("){_MARK}([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^"]*+)"'
 _ZERO = r"\A-?0(?:\.0++)?(?:[eE].*+)?\z"
@@ -47,15 +50,35 @@ def _quote_numbers(marked: Column) -> Column:
     return F.regexp_replace(marked, rf'\G((?:[^"0-9-]++|"[^"]*+")*+)({_NUMBER})(?!\s*+:)', '$1"$2"')
 
 
+def _is_beyond_the_reader(marked: Column) -> Column:
+    """Whether a text's brackets balance, and it is nested too deeply or has too long a name for Spark's reader."""
+    brackets = F.regexp_extract_all(F.regexp_replace(marked, '"[^"]*+"', ""), F.lit(r"[\[\]{}]"), 0)
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    def verdict(state: Column) -> Column:
+        return (state[0] == 0) & ((state[1] >= _REFUSED_DEPTH) | marked.rlike(_REFUSED_NAME))
+
+    return F.aggregate(brackets, F.lit([0, 0]), step, verdict)
+
+
 def parse(text: Column) -> Column:
-    """The node of a whole JSON document, or null if any part of ``text`` is not valid JSON."""
+    """The node of a whole JSON document, or null if any part of ``text`` is not valid JSON.
+
+    A document with 1,000 levels or a name of 50,000 characters fails the job, since it may be valid but cannot be read.
+    """
     # The reader only gets as far as the unmarked "end" if exactly one well-formed value precedes it.
     marked = F.concat(F.lit("["), _mark_strings(text), F.lit(',"end"]'))
     needs_quotes = F.concat(text, F.lit(",")).rlike(_REFORMATTED_NUMBER)
     prepared = F.when(needs_quotes, _quote_numbers(marked)).otherwise(marked)
+    refusal = F.raise_error("A JSON document is nested too deeply, or has too long a member name, to be read")
     return let(
         F.from_json(prepared, "array<string>", _STRICT),
-        lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(F.get(pair, 0), F.lit("null"))),
+        lambda pair: F.when(F.get(pair, 1) == "end", F.coalesce(F.get(pair, 0), F.lit("null"))).when(
+            _is_beyond_the_reader(_mark_strings(text)), refusal
+        ),
     )
 
 

@@ -3,18 +3,20 @@
 import hashlib
 import math
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.jobs.collector import Collector
+from tidemark.jobs.collector import CollectionReport, Collector
 from tidemark.operators.details import PAYLOAD_COLUMNS, detail_rows
 from tidemark.operators.entities import ENTITY_COLUMNS, PAGE_SIZE, pending, with_uuid
 from tidemark.operators.joins import null_safe_join
 from tidemark.operators.lookups import SCOPED_KEY
 from tidemark.operators.ordering import number_rows
+from tidemark.scratch import scratch_scope
 from tidemark.sources import files
 from tidemark.sources.datasets import ENTITY_SCHEMA
 from tidemark.sources.tables import BatchTable
@@ -43,6 +45,7 @@ class BacklogDrain:
         self.details = details
         self.state_dir = state_dir.rstrip("/")
         self.tried = BatchTable(self.spark, f"{self.state_dir}/tried", "entity_uuid string, page_no int")
+        self._page_prefix = f"backlog-{hashlib.sha256(self.state_dir.encode()).hexdigest()[:16]}-"
 
     def plan(self, entities: DataFrame, page_size: int = PAGE_SIZE, min_pages: int = 1) -> None:
         """Store the entities without details in pages, each entity with all its rows, unless that is done.
@@ -74,14 +77,41 @@ class BacklogDrain:
         """Store the detail rows of each untried page, or of ``max_pages``. Returns how many are left."""
         pages, n_pages = self._pages(), len(files.find(self.spark, self.state_dir, "pages/page_no=*"))
         untried = range(len(self.tried.batches()) + 1, n_pages + 1)
-        pass_id = hashlib.sha256(self.state_dir.encode()).hexdigest()[:16]
         for number in untried[:max_pages]:
-            page = Page(pages.where(F.col("page_no") == number), number, f"backlog-{pass_id}-{number}")
+            page = Page(pages.where(F.col("page_no") == number), number, f"{self._page_prefix}{number}")
             if not self.details.has_batch(page.name):
-                self.details.append(fetch(page), page.name)
+                with scratch_scope(self.spark):
+                    self.details.append(fetch(page), page.name)
             self.tried.append(page.rows.select("entity_uuid", "page_no").distinct(), page.name)
         return len(untried) - len(untried[:max_pages])
 
+    def collect(
+        self, collector: Collector, run_at: datetime, after_requests: Callable[[int], None] = lambda page_no: None
+    ) -> CollectionReport:
+        """Ask the collector's service about each untried page, and report on the whole pass, with one alert at most.
+
+        A page's replies are logged before its details are stored, so only a stop in the middle of its requests
+        repeats any. ``after_requests`` is called with each page's number between the two steps.
+        """
+
+        def fetch(page: Page) -> DataFrame:
+            rows = collector.fetch(page.rows, page.name, run_at)
+            after_requests(page.number)
+            return rows
+
+        self.run(fetch)
+        return collector.conclude(self.tried.batches(), run_at)
+
+    def request_outcome(self, collector: Collector) -> DataFrame:
+        """``outcome`` after ``collect``, with how many of an entity's rows their own request answered or lost."""
+        rows = self._pages().withColumn("batch", F.concat(F.lit(self._page_prefix), F.col("page_no").cast("string")))
+        counts = (
+            collector.trace(rows.select("entity_uuid", *SCOPED_KEY, "batch"), self.tried.batches())
+            .groupBy("entity_uuid")
+            .agg(F.count_if("is_answered").alias("answered_rows"), F.count_if("is_lost").alias("lost_rows"))
+        )
+        return self.outcome().join(counts, "entity_uuid")
+
     def outcome(self) -> DataFrame:
         """Every entity tried so far, with its page and the number of detail rows that it has now."""
         stored = self.details.read().groupBy("entity_uuid").agg(F.count("*").alias("stored_rows"))
@@ -99,8 +129,3 @@ class BacklogDrain:
 
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.literal_path(f"{self.state_dir}/{name}"))
-
-
-def fetch_live(collector: Collector) -> Fetch:
-    """Ask the collector's service about each page."""
-    return lambda page: collector.fetch(page.rows, page.name)

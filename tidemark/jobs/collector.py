@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.crypto import Cipher
@@ -14,6 +14,8 @@ from tidemark.jobs.entity_snapshot import refresh_snapshot
 from tidemark.operators import lookups
 from tidemark.operators.details import detail_rows, distinct_answers
 from tidemark.operators.entities import longest_waiting, pending
+from tidemark.operators.ordering import number_rows
+from tidemark.scratch import scratch_scope, spool
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.sources.outbox import Outbox
 from tidemark.sources.service import LookupService
@@ -53,7 +55,13 @@ def request_log_table(spark: SparkSession, path: str) -> BatchTable:
 def queue_outage_alerts(outages: DataFrame, outbox: Outbox, channel: str, created_at: datetime) -> None:
     """Put the message of each run in ``lookups.run_outages`` that has one in the outbox, once."""
     messages = outages.select("run_at", F.col("message").alias("body"))
-    outbox.post_chat(messages, kind=MESSAGE_KIND, about=["run_at"], channels=channel, created_at=created_at)
+    outbox.post_chat(
+        messages, kind=MESSAGE_KIND, about=["run_at"], day="run_at", channels=channel, created_at=created_at
+    )
+
+
+def _request_id(batch: Column, batch_no: Column) -> Column:
+    return F.xxhash64(F.to_json(F.struct(batch.alias("batch"), *lookups.SCOPE, batch_no.alias("batch_no"))))
 
 
 @dataclass(frozen=True)
@@ -84,12 +92,16 @@ class Collector:
         run_at = run_at or utc_now()
         batch = run_label(run_at)
         if not self.details.has_batch(batch):
-            waiting = pending(entities, self.details.read())
-            page = longest_waiting(waiting, self.page_size) if self.page_size else waiting
-            self.details.append(self.fetch(page, batch, run_at), batch)
-
-        requests = self.request_log.read_batches(batch)
-        report = self._report(requests, appended_rows=self.appended_by(run_at).count())
+            with scratch_scope(self.details.spark):
+                waiting = pending(entities, self.details.read())
+                page = spool(longest_waiting(waiting, self.page_size) if self.page_size else waiting)
+                self.details.append(self.fetch(page, batch, run_at), batch)
+        return self.conclude([batch], run_at)
+
+    def conclude(self, batches: Sequence[str], run_at: datetime) -> CollectionReport:
+        """Report on the stored ``batches`` of one run together, and queue one alert if they amount to an outage."""
+        requests = self.request_log.read_batches(*batches).withColumn("run_at", at(run_at))
+        report = self._report(requests, appended_rows=self.details.read_batches(*batches).count())
         log.info("%s, %.2f%% successful", report, report.success_pct)
         if report.outage:
             queue_outage_alerts(lookups.run_outages(requests), self.outbox, self.channel, run_at)
@@ -105,25 +117,40 @@ class Collector:
     def fetch(self, entities: DataFrame, batch: str, run_at: datetime | None = None) -> DataFrame:
         """The detail rows for ``entities``, from requests that are sent and logged as ``batch`` just once.
 
-        The log holds the replies encrypted, so no table or checkpoint has them in clear text.
+        The log holds the replies encrypted, so no table or checkpoint has them in clear text. A logged reply that
+        does not decrypt fails the job.
         """
         if not self.request_log.has_batch(batch):
-            identity = F.to_json(F.struct(F.lit(batch).alias("batch"), *lookups.SCOPE, "batch_no"))
             requests = lookups.request_batches(entities, self.keys_per_request).select(
-                F.xxhash64(identity).alias("request_id"),
+                _request_id(F.lit(batch), F.col("batch_no")).alias("request_id"),
                 at(run_at or utc_now()).alias("run_at"),
                 *lookups.SCOPE,
                 "ids",
             )
             sent = self.service.post(requests, lookups.post_body())
             self.request_log.append(sent.withColumn("body", self.cipher.encrypt(F.col("body"))), batch)
-        replies = self.request_log.read_batches(batch).withColumn("body", self.cipher.decrypt(F.col("body")))
-        return detail_rows(entities, distinct_answers(replies, self.cipher, self.match_on), self.match_on)
+        return detail_rows(entities, distinct_answers(self._replies(batch), self.cipher, self.match_on), self.match_on)
+
+    def trace(self, entities: DataFrame, batches: Sequence[str]) -> DataFrame:
+        """For fetched rows that name their ``batch``: whether each one's own request ``is_lost`` or ``is_answered``."""
+        numbered = number_rows(entities, ["lookup_key", "entity_uuid"], within=["batch", *lookups.SCOPE])
+        request_id = _request_id(F.col("batch"), F.floor((F.col("rn") - 1) / self.keys_per_request))
+        replies, key = self._replies(*batches), ["request_id", "lookup_key"]
+        answered = lookups.response_rows(replies).select(*key, F.lit(True).alias("is_answered")).distinct()
+        return (
+            numbered.withColumn("request_id", request_id)
+            .join(replies.select("request_id", (~lookups.succeeded()).alias("is_lost")), "request_id")
+            .join(answered, key, "left")
+            .select(*entities.columns, "is_lost", F.col("is_answered").isNotNull().alias("is_answered"))
+        )
 
     def appended_by(self, run_at: datetime) -> DataFrame:
         """The detail rows that a completed run has stored."""
         return self.details.read_batches(run_label(run_at))
 
+    def _replies(self, *batches: str) -> DataFrame:
+        return self.request_log.read_batches(*batches).withColumn("body", self.cipher.decrypt_or_fail(F.col("body")))
+
     @staticmethod
     def _report(requests: DataFrame, appended_rows: int) -> CollectionReport:
         total, successful = F.count("*"), F.count_if(lookups.succeeded())

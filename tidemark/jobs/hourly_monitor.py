@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.functions.times import as_utc, utc_now
+from tidemark.functions.times import as_utc, at, utc_now
 from tidemark.operators import monitoring
 from tidemark.sources.outbox import Outbox
+from tidemark.sources.tables import Table
 
 MESSAGE_KIND = "hourly_alert"
 
@@ -18,7 +20,7 @@ def run_hourly_monitor(
     channels: str | Sequence[str],
     *,
     dictionary: DataFrame | None = None,
-    source_ids: Sequence[int] | None = None,
+    source_ids: Sequence[int] | DataFrame | None = None,
     first_hour: datetime | None = None,
     last_hour: datetime | None = None,
     run_at: datetime | None = None,
@@ -27,7 +29,8 @@ def run_hourly_monitor(
     """Queue one alert per channel, source and alerting hour, unless the outbox has it already.
 
     By default it checks the last hour that has ended by ``run_at``, and it never checks a later one. Name the
-    ``source_ids`` to read only the hours in question; without them, the source ids of all events are scanned.
+    ``source_ids``, or pass ``known_sources``, to read only the hours in question. Without either, the source ids of
+    all events are scanned.
     """
     run_at = run_at or utc_now()
     closed = monitoring.last_closed_hour(run_at)
@@ -37,11 +40,21 @@ def run_hourly_monitor(
         monitoring.alert_messages(levels, dictionary),
         kind=MESSAGE_KIND,
         about=monitoring.SOURCE_HOUR,
+        day="hour_start",
         channels=channels,
         created_at=run_at,
     )
 
 
+def known_sources(events: DataFrame, path: str) -> DataFrame:
+    """Every source that ever sent an event, from a small table at ``path`` that only newly landed rows update."""
+    table = Table(events.sparkSession, path, "source_id bigint, landed_at timestamp_ntz")
+    since = table.read().agg(F.max("landed_at")).first()[0] or datetime.min
+    landed = events.where(F.col("landed_at") >= at(since)).select(*table.schema.names)
+    table.replace(table.read().union(landed).groupBy("source_id").agg(F.max("landed_at").alias("landed_at")))
+    return table.read()
+
+
 def queued_alerts(outbox: Outbox) -> DataFrame:
     """The monitor's messages in the outbox, with their source, hour and level."""
     return outbox.read(MESSAGE_KIND, "source_id bigint, hour_start timestamp_ntz, level string")

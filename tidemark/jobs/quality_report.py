@@ -16,10 +16,11 @@ from tidemark.sources.outbox import Outbox
 from tidemark.sources.tables import Table
 
 MESSAGE_KIND = "quality_report"
-# The chat message that announces a report. Its blanks are the folder and the report's location.
+# The chat message that announces a report. Its blanks are the folder, each section's count and the location.
 REPORT_TEMPLATE = (
-    "#### Data quality issues were found during spreadsheet ingestion. Please review the attached report.\n"
-    "Folder `%s`: %s"
+    "#### Spreadsheets in `%s` need a look\n"
+    "Files rejected: *%d*. Files lacking columns: *%d*. Rows sharing an id: *%d*.\n"
+    "Details: %s"
 )
 
 
@@ -85,19 +86,21 @@ def publish_quality_report(
     The switches decide whether a folder gets a report, not what it holds: that is always all three sections.
     A run's reports share one table per section, keyed by ``folder_id``. Returns them as stored.
     """
-    triggers = [
-        issues.bad_files.where(F.lit(report_bad_files)),
-        issues.warning_files.where(F.lit(report_warning_files)),
-        issues.duplicates.where(F.lit(report_duplicates)),
-    ]
-    folders = spool(union_by_name(rows.select("folder_id") for rows in triggers).distinct())
+    switches = {"bad_files": report_bad_files, "warning_files": report_warning_files, "duplicates": report_duplicates}
+    found = (rows.select("folder_id", F.lit(name).alias("section")) for name, rows in issues.sections().items())
+    folders = spool(
+        union_by_name(found)
+        .groupBy("folder_id")
+        .agg(*(F.count_if(F.col("section") == name).alias(name) for name in switches))
+        .where(sum(F.col(name) * int(is_on) for name, is_on in switches.items()) > 0)
+    )
     sections = {name: rows.join(folders, "folder_id", "left_semi") for name, rows in issues.sections().items()}
     location = f"{report_dir}/{run_label(run_at)}"
     report = Issues(**sections).saved_to(location)
 
-    body = F.format_string(REPORT_TEMPLATE, "folder_id", F.lit(location))
+    body = F.format_string(REPORT_TEMPLATE, "folder_id", *switches, F.lit(location))
     messages = folders.withColumns({"run_at": at(run_at), "body": body, "attachment_uri": F.lit(location)})
     outbox.post_chat(
-        messages, kind=MESSAGE_KIND, about=["folder_id", "run_at"], channels=channel, created_at=run_at
+        messages, kind=MESSAGE_KIND, about=["folder_id", "run_at"], day="run_at", channels=channel, created_at=run_at
     )
     return report

@@ -14,17 +14,22 @@ from tidemark.operators.columns import listed
 from tidemark.operators.joins import without_keys
 from tidemark.scratch import spool
 from tidemark.session import side_by_side
-from tidemark.sources.tables import BatchTable, KeyedTable, Table
+from tidemark.sources.catalog import CatalogTable
+from tidemark.sources.datasets import SCHEMAS
+from tidemark.sources.files import find
+from tidemark.sources.tables import HASH_SHARDS, BatchTable, KeyedTable, Table, hash_shard
 
-_TEXT_COLUMNS = ("folder_id", *sheets.RECORD_COLUMNS, "source_file")
-SNAPSHOT_SCHEMA = ", ".join([*(f"{name} string" for name in _TEXT_COLUMNS), "snapshot_dt timestamp_ntz"])
+SNAPSHOT_SCHEMA = SCHEMAS["reference_snapshots"]
 
 
 @dataclass(frozen=True)
 class ReferenceLoad:
-    """What a load has saved besides the snapshot: its issues, and the folders without any valid file."""
+    """A load's verdict on each file, its typed rows with their origin, and what it has saved about their flaws."""
 
+    verdicts: DataFrame
+    loaded: DataFrame
     issues: Issues
+    bad_cells: DataFrame
     failed_folders: DataFrame
 
 
@@ -37,7 +42,7 @@ def snapshot_table(spark: SparkSession, path: str) -> BatchTable:
 def run_reference_load(
     files: DataFrame,
     rows: DataFrame,
-    target: BatchTable,
+    target: BatchTable | CatalogTable,
     issues_dir: str,
     run_at: datetime,
     *,
@@ -47,41 +52,62 @@ def run_reference_load(
 ) -> ReferenceLoad:
     """Append a snapshot of each of ``folders``, by default all in the listing, and save what was wrong.
 
-    The columns that a sheet should have are those of ``target``. A flawed file is skipped without affecting
-    the others, and a folder without a valid file is reported as failed. A folder that has its snapshot for
-    ``run_at`` already gets no second one.
+    The columns that a sheet should have, and their types, are those of ``target``. A cell that cannot be read as its
+    type is stored as null and reported. A flawed file is skipped without affecting the others, and a folder without
+    a valid file is reported as failed. A retry with the same ``run_at`` and ``issues_dir`` appends no folder twice.
     """
-    columns = [name for name in target.schema.names if name not in ("folder_id", *sheets.LINEAGE_COLUMNS)]
-    worksheets = sheets.Worksheets(sheets.spreadsheets(files, folders), rows, worksheet, columns)
+    fields = [field for field in target.schema if field.name not in ("folder_id", *sheets.LINEAGE_COLUMNS)]
+    worksheets = sheets.Worksheets(sheets.spreadsheets(files, folders), rows, worksheet, [f.name for f in fields])
     verdicts = spool(worksheets.verdicts())
     records = spool(worksheets.records(run_at, verdicts))
-    run_dir = f"{issues_dir}/{run_label(run_at)}"
+    survivors = reference_records.surviving_records(records, repair_first)
+    loaded = reference_records.with_types(survivors, fields)
 
-    def save_issues() -> Issues:
-        return find_issues(verdicts, records).saved_to(run_dir)
+    run_dir = f"{issues_dir}/{run_label(run_at)}"
+    wanted = files if folders is None else listed(target.spark, folders, "folder_id", "string")
+    valid = verdicts.where(F.col("verdict") != "reject").select("folder_id")
+    failed = without_keys(wanted.select("folder_id").distinct(), valid, ["folder_id"])
+    *saved, _ = side_by_side(
+        target.spark,
+        lambda: find_issues(verdicts, records).saved_to(run_dir),
+        lambda: _saved(reference_records.bad_cells(survivors, fields), f"{run_dir}/bad_cells"),
+        lambda: _saved(failed, f"{run_dir}/failed_folders"),
+        lambda: _append_once(loaded, valid.distinct(), target, f"{run_dir}/loaded_folders", run_at),
+    )
+    return ReferenceLoad(verdicts, loaded, *saved)
 
-    def save_failed_folders() -> DataFrame:
-        wanted = files if folders is None else listed(target.spark, folders, "folder_id", "string")
-        valid = verdicts.where(F.col("verdict") != "reject")
-        failed = Table(target.spark, f"{run_dir}/failed_folders", "folder_id string")
-        failed.replace(without_keys(wanted.select("folder_id").distinct(), valid, ["folder_id"]))
-        return failed.read()
 
-    def append_snapshot() -> None:
-        loaded = target.read().where(F.col("snapshot_dt") == at(run_at.replace(microsecond=0)))
-        fresh = reference_records.snapshot(records, repair_first).select(*target.schema.names)
-        target.append(fresh if loaded.isEmpty() else without_keys(fresh, loaded, ["folder_id"]))
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    table = Table(rows.sparkSession, path, rows.schema.toNullable())
+    table.replace(rows)
+    return table.read()
 
-    issues, failed_folders, _ = side_by_side(target.spark, save_issues, save_failed_folders, append_snapshot)
-    return ReferenceLoad(issues, failed_folders)
 
+def _append_once(
+    rows: DataFrame, folders: DataFrame, target: BatchTable | CatalogTable, ledger_dir: str, run_at: datetime
+) -> None:
+    """Append the rows of those ``folders`` that no earlier attempt at this run has appended.
 
-def records_table(spark: SparkSession, path: str) -> KeyedTable:
+    The target need not tell folders apart. Each attempt first lists its folders under the number of rows that the
+    target has for the run. An attempt has taken effect exactly if that number has grown since.
+    """
+    stored = target.read()
+    if "snapshot_dt" in stored.columns:
+        stamp = at(run_at.replace(microsecond=0)).cast(stored.schema["snapshot_dt"].dataType)
+        stored = stored.where(F.col("snapshot_dt") == stamp)
+    n_stored = stored.count()
+    for attempt in find(target.spark, ledger_dir, "after-*"):
+        if int(attempt.removeprefix("after-")) < n_stored:
+            rows = without_keys(rows, Table(target.spark, f"{ledger_dir}/{attempt}").read(), ["folder_id"])
+    _saved(folders, f"{ledger_dir}/after-{n_stored}")
+    target.append(rows.select(*(f"`{name}`" for name in target.schema.names)))
+
+
+def records_table(spark: SparkSession, path: str, shards: int = HASH_SHARDS) -> KeyedTable:
     """The table with one row per folder and repaired id. It keeps each row's origin to order later merges."""
     schema = f"{SNAPSHOT_SCHEMA}, repaired boolean, file_seq bigint, file_id string, row_idx bigint"
-    return KeyedTable(
-        spark, path, schema, keys=reference_records.RECORD_KEY, newest_by=reference_records.ROW_ORDER
-    )
+    keys, order = reference_records.RECORD_KEY, reference_records.ROW_ORDER
+    return KeyedTable(spark, path, schema, keys=keys, newest_by=order, shard=hash_shard(keys, shards))
 
 
 def merge_records(records: DataFrame, table: KeyedTable) -> None:

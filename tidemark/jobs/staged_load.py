@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import as_utc, at, run_label
@@ -111,9 +112,12 @@ def watermark_table(spark: SparkSession, target_dir: str) -> BatchTable:
     return BatchTable(spark, f"{target_dir}/{WATERMARK}", staging.WATERMARK_SCHEMA)
 
 
-def stored_mark(watermarks: BatchTable) -> datetime | None:
-    """The greatest ``updated_at`` that any completed load has seen."""
-    return watermarks.read().agg(F.max("max_updated_at")).first()[0] if watermarks.exists() else None
+def _stored_marks(watermarks: BatchTable, run_at: datetime) -> tuple[datetime | None, Row | None]:
+    """The greatest ``updated_at`` that any completed load has seen, and the last watermark up to ``run_at``."""
+    if not watermarks.exists():
+        return None, None
+    until_now = F.when(F.col("loaded_at") <= at(run_at), F.col("loaded_at"))
+    return watermarks.read().agg(F.max("max_updated_at"), F.max_by(F.struct("*"), until_now)).first()
 
 
 def run_staged_load(
@@ -132,12 +136,14 @@ def run_staged_load(
     """
     seen = staging.landed_by(inputs[staging.SOURCE_TABLE], run_at)
     watermarks = watermark_table(seen.sparkSession, target_dir)
-    if staging.newer_than(seen, stored_mark(watermarks)).isEmpty():
+    stored_mark, previous = _stored_marks(watermarks, run_at)
+    # The mark is taken first, so that it cannot cover rows which reach a live source during the load.
+    snapshot = staging.watermark_snapshot(seen, run_at, previous)
+    new_mark = snapshot.where(staging.has_advanced(F.col("max_updated_at"), at(stored_mark))).first()
+    if new_mark is None:
         log.info("The source has not advanced past its watermark; nothing to load")
         return LoadReport(loaded=False)
 
-    # The mark is taken first, so that it cannot cover rows which reach a live source during the load.
-    new_mark = pin(staging.watermark_snapshot(seen, run_at))
     tables, row_counts = {**inputs, staging.SOURCE_TABLE: seen}, {}
     for stage in stages:
         started = time.monotonic()
@@ -146,12 +152,14 @@ def run_staged_load(
             target.append(rows, run_label(run_at))
         else:
             target.replace(rows)
-        tables[stage.table] = target.read()
-        row_counts[stage.table] = tables[stage.table].count()
+        if stage is not stages[-1]:
+            tables[stage.table] = target.read()
+        row_counts[stage.table] = target.count()
         log.info("%s holds %d rows (%.1f s)", stage.table, row_counts[stage.table], time.monotonic() - started)
         if after_stage:
             after_stage(stage.table)
-    watermarks.append(new_mark, run_label(run_at))
+    mark_row = pa.Table.from_pylist([new_mark.asDict()])
+    watermarks.append(seen.sparkSession.createDataFrame(mark_row, watermarks.schema), run_label(run_at))
     return LoadReport(loaded=True, row_counts=row_counts)
 
 
@@ -165,14 +173,15 @@ def run_backfill(
 ) -> None:
     """Leave the history and watermarks that the standard hourly loads from ``first_run`` to ``last_run`` would.
 
-    It scans the source twice for any number of runs. Like the hourly load it respects the stored watermark,
-    and it skips runs whose rows are in the history already, so it can be repeated or resumed.
+    It scans the source twice for any number of runs. Each run is gated only by the loads before it, so a
+    backfill can fill in the past. Runs that were loaded already are skipped, so it can be repeated or resumed.
     """
     events, runs = inputs[staging.SOURCE_TABLE], staging.HourlyRuns(as_utc(first_run), as_utc(last_run))
     spark = events.sparkSession
     history, watermarks = history_table(spark, target_dir), watermark_table(spark, target_dir)
 
-    new_marks = pin(staging.ready_watermarks(staging.watermark_log(events, runs, stored_mark(watermarks))))
+    ready = staging.ready_watermarks(staging.watermark_log(events, runs, watermarks.read()))
+    new_marks = pin(without_keys(ready, watermarks.read(), ["loaded_at"]))
     stamps = history.read().select(F.col("snapshot_loaded_at").alias("run_at"))
     loaded = stamps.where(F.col("run_at").between(at(runs.first), at(runs.last)))
     loading = without_keys(new_marks.select(F.col("loaded_at").alias("run_at")), loaded, ["run_at"])
@@ -182,14 +191,21 @@ def run_backfill(
 
 
 def run_catch_up(
-    inputs: Mapping[str, DataFrame], target_dir: str, run_at: datetime, landed_since: datetime = datetime.min
+    inputs: Mapping[str, DataFrame],
+    target_dir: str,
+    run_at: datetime,
+    landed_since: datetime = datetime.min,
+    *,
+    lookback: timedelta = staging.LOOKBACK,
 ) -> DataFrame:
     """Append each event version that the hourly loads have missed, and return the appended rows.
 
     A load misses rows that land too late for its lookback, have no update time, or land while its gate is
-    shut. Pick a ``run_at`` that is no hourly run's, so that the stamps tell the two kinds of load apart.
+    shut. Rows that are still within the next load's ``lookback`` are left to it. Pick a ``run_at`` that is no hourly
+    run's, so that the stamps tell the two kinds of load apart.
     """
-    events = staging.landed_by(inputs[staging.SOURCE_TABLE], run_at)
+    is_out_of_reach = F.coalesce(F.col("updated_at") < staging.next_run(at(run_at)) - F.lit(lookback), F.lit(True))
+    events = staging.landed_by(inputs[staging.SOURCE_TABLE], run_at).where(is_out_of_reach)
     history = history_table(events.sparkSession, target_dir)
     landed = events.where(F.col("landed_at") >= at(landed_since)).select(*staging.EVENT_COLUMNS)
     loaded = history.read().where(F.col("snapshot_loaded_at") >= at(landed_since))

@@ -10,7 +10,7 @@ from tidemark.operators.details import PAYLOAD_COLUMNS, detail_rows, encrypted_a
 from tidemark.operators.entities import pending, with_uuid
 from tidemark.operators.lookups import SCOPED_KEY
 from tidemark.scratch import pin
-from tidemark.sources.tables import BatchTable, KeyedTable, Table
+from tidemark.sources.tables import HASH_SHARDS, BatchTable, KeyedTable, Table, hash_shard
 
 NEWEST_DETAILS_SCHEMA = "entity_uuid string, raw_payload string, ingested_at timestamp_ntz, origin string"
 
@@ -30,10 +30,10 @@ def load_recorded_replies(
     return details.read_batches(details.append(rows))
 
 
-def newest_details_table(spark: SparkSession, path: str) -> KeyedTable:
+def newest_details_table(spark: SparkSession, path: str, shards: int = HASH_SHARDS) -> KeyedTable:
     """The table of each entity's newest details. Where all else is equal, ``stored`` beats ``fetched``."""
-    order = ["ingested_at", "raw_payload", "origin"]
-    return KeyedTable(spark, path, NEWEST_DETAILS_SCHEMA, keys=["entity_uuid"], newest_by=order)
+    keys, order = ["entity_uuid"], ["ingested_at", "raw_payload", "origin"]
+    return KeyedTable(spark, path, NEWEST_DETAILS_SCHEMA, keys=keys, newest_by=order, shard=hash_shard(keys, shards))
 
 
 def merge_stored_details(details: DataFrame, newest: KeyedTable) -> None:

@@ -35,6 +35,7 @@ def run_weekly_digest(
         mails.withColumnRenamed("html", "body").withColumn("week_start", F.lit(monday)),
         kind=MESSAGE_KIND,
         about=["week_start"],
+        day="week_start",
         parts=["mail_no"],
         to=to,
         cc=cc,

@@ -1,19 +1,19 @@
 """Load tracker polls into the status history, announce status changes, and keep each item's current state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import utc_now
+from tidemark.functions.times import as_utc, utc_now
 from tidemark.operators import status_changes, tracker
 from tidemark.operators.item_history import HISTORY_COLUMNS, VERSION_ORDER
-from tidemark.scratch import spool
+from tidemark.scratch import scratch_scope, spool
 from tidemark.session import side_by_side
 from tidemark.sources.datasets import SCHEMAS
 from tidemark.sources.outbox import Outbox
-from tidemark.sources.tables import BatchTable, KeyedTable
+from tidemark.sources.tables import BatchTable, KeyedTable, ShardedTable
 
 MESSAGE_KIND = "status_changes"
 QUARANTINE_SCHEMA = (
@@ -21,19 +21,23 @@ QUARANTINE_SCHEMA = (
 )
 # Ids grow with time and mostly recent items change, so a poll touches few ranges of 2^24 ids.
 SHARD_ID_BITS = 24
+SHARD_POLL_BITS = 20
 
 
 class StatusHistory:
-    """The append-only table of item versions in ``folder``, with its list of loaded polls and its quarantine.
+    """The append-only table of item versions in ``folder``, each item's newest version, and a quarantine.
 
-    A load writes its poll ids first and its versions last, under one batch name. A poll counts as loaded only
-    when both are there, so a load that stops midway is simply done again.
+    A load writes its poll ids first and its versions next, under one batch name. A poll counts as loaded only when
+    both are there, so a load that stops midway is simply done again. Each batch of versions is then merged into the
+    state once, and its newest update time noted. A run thus never reads the versions of earlier runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.versions = BatchTable(spark, f"{folder}/versions", SCHEMAS["item_history"])
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.state = state_table(spark, f"{folder}/state")
+        polls = F.shiftright("poll_id", SHARD_POLL_BITS)
+        self.quarantine = ShardedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, keys=["poll_id"], shard=polls)
         self._polls = BatchTable(spark, f"{folder}/polls", "poll_id bigint")
 
     def loaded_polls(self) -> DataFrame:
@@ -43,35 +47,56 @@ class StatusHistory:
 
     def cursor(self, run_at: datetime | None = None) -> datetime:
         """The ``modified_since`` to ask the tracker for next."""
-        return status_changes.poll_cursor(self.versions.read(), run_at or utc_now()).first()[0]
+        if newest := self._update_state({}):
+            return newest - status_changes.CURSOR_OVERLAP
+        return as_utc(run_at or utc_now()) - status_changes.FIRST_POLL_REACH
 
     def set_aside(self, items: DataFrame) -> None:
         """Put the rejects among the rows of ``tracker.read_items`` in the quarantine, once each."""
-        # Rejects are few, and without rebalancing every task would write a tiny file of its own.
-        self.quarantine.append_new(tracker.rejected(items).hint("rebalance"), ["poll_id", "item_pos"])
+        self.quarantine.append_new(tracker.rejected(items))
 
     def load(self, polls: DataFrame, before_append: Callable[[DataFrame], None] = lambda items: None) -> None:
         """Append every item of the polls not yet loaded, changed or not, and set aside what is unreadable.
 
-        ``before_append`` is given those items while the history is still without them.
+        ``before_append`` is given those items while history and state are still without them. Loaded polls are
+        looked for only from the smallest id in ``polls`` on, so it pays to offer just the recent ones.
         """
-        new_ids = polls.select("poll_id")
-        if self._polls.exists():
-            new_ids = spool(new_ids.join(self.loaded_polls(), "poll_id", "left_anti"))
-            first_id = new_ids.agg(F.min("poll_id")).first()[0]
-            if first_id is None:
-                return
-            # Ids grow with time, so the bound lets the scan skip the bodies of nearly all loaded polls.
-            polls = polls.where(F.col("poll_id") >= first_id).join(new_ids, "poll_id", "left_semi")
-
-        items = spool(tracker.with_attributes(tracker.read_items(polls)).drop(*tracker.WRITTEN_TIME_COLUMNS))
-        batch, *_ = side_by_side(
-            polls.sparkSession,
-            lambda: self._polls.append(new_ids),
-            lambda: self.set_aside(items),
-            lambda: before_append(tracker.accepted(items)),
-        )
-        self.versions.append(tracker.accepted(items).select(*HISTORY_COLUMNS), batch)
+        self._update_state({})
+        with scratch_scope(polls.sparkSession):
+            new_ids = polls.select("poll_id")
+            if self._polls.exists():
+                # Ids grow with time, so these bounds let the scans skip nearly all loaded polls.
+                loaded = self.loaded_polls().where(F.col("poll_id") >= _first_poll(new_ids))
+                new_ids = spool(new_ids.join(loaded, "poll_id", "left_anti"))
+                if (first_id := _first_poll(new_ids)) is None:
+                    return
+                polls = polls.where(F.col("poll_id") >= first_id).join(new_ids, "poll_id", "left_semi")
+
+            items = spool(tracker.with_attributes(tracker.read_items(polls)).drop(*tracker.WRITTEN_TIME_COLUMNS))
+            batch, *_ = side_by_side(
+                polls.sparkSession,
+                lambda: self._polls.append(new_ids),
+                lambda: self.set_aside(items),
+                lambda: before_append(tracker.accepted(items)),
+            )
+            self.versions.append(tracker.accepted(items).select(*HISTORY_COLUMNS), batch)
+            self._update_state({batch: tracker.accepted(items)})
+
+    def _update_state(self, at_hand: Mapping[str, DataFrame]) -> datetime | None:
+        """Merge the batches that the state lacks, such as imported ones, and return the newest update of all."""
+
+        def merge(batch: str) -> str:
+            versions = at_hand[batch] if batch in at_hand else self.versions.read_batches(batch)
+            _, (newest,) = side_by_side(
+                self.state.spark, lambda: merge_versions(versions, self.state), versions.agg(F.max("updated_at")).first
+            )
+            return newest.isoformat().replace(":", "") if newest else ""
+
+        return max(map(datetime.fromisoformat, filter(None, self.versions.summaries("merged", merge))), default=None)
+
+
+def _first_poll(polls: DataFrame) -> int | None:
+    return polls.agg(F.min("poll_id")).first()[0]
 
 
 def run_status_alerts(
@@ -85,9 +110,11 @@ def run_status_alerts(
     run_at = run_at or utc_now()
 
     def announce(items: DataFrame) -> None:
-        changes = status_changes.changes_poll_by_poll(items, history.versions.read())
+        changes = status_changes.changes_poll_by_poll(items, history.state.read_keys(items))
         messages = status_changes.poll_messages(changes).withColumnRenamed("message", "body")
-        outbox.post_chat(messages, kind=MESSAGE_KIND, about=["poll_id"], channels=channel, created_at=run_at)
+        outbox.post_chat(
+            messages, kind=MESSAGE_KIND, about=["poll_id"], day="captured_at", channels=channel, created_at=run_at
+        )
 
     history.load(polls, before_append=announce)
     return history.cursor(run_at)

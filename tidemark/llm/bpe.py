@@ -30,12 +30,14 @@ _MIN_CHUNK_BYTES = 64
 _FIRST_REACH = 8
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 512) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 512, *, round_trip: bool = False) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its whole ``text``, ``n_chunks`` and how many of them are ``n_shared``.
 
     The ids are those that the tokenizer gives for the text in one piece, without added special tokens. A null text
     has none. Every row gets its own result, whether its id is null or repeated, and no rows give no rows. Other
     columns play no part, whatever their names. ``chunk_bytes`` is about the mean length of a chunk.
+
+    ``round_trip`` adds the column that ``decode`` would, without a second Python worker for each task.
     """
     id_field = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     # The address only routes chunks to rows, which pick theirs by fingerprint. Rows may share one.
@@ -54,8 +56,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 512) -> D
     )
     encoded = map_batches(packed.join(owned, "address"), partial(_encode_owned, vocabulary), "chunk binary, ids binary")
     shared = uses.join(encoded, "chunk").groupBy("address").agg(F.collect_set(F.concat("chunk", "ids")).alias("shared"))
-    schema = f"{id_field}, ids array<int>, n_chunks long, n_shared long"
-    return map_batches(packed.join(shared, "address", "left"), partial(_assemble, vocabulary), schema)
+
+    def assemble(batches: Batches) -> Batches:
+        assembled = _assemble(vocabulary, batches)
+        return _decode(vocabulary, assembled) if round_trip else assembled
+
+    schema = f"{id_field}, ids array<int>, n_chunks long, n_shared long{', decoded string' if round_trip else ''}"
+    return map_batches(packed.join(shared, "address", "left"), assemble, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,13 +70,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids give a null text, and null or unknown elements are skipped. An earlier ``decoded`` is replaced.
     """
-
-    def decoded(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.append_column("decoded", vocabulary.codec().decode(batch["ids"]))
-
     encoded = encoded.drop("decoded")
-    return map_batches(encoded, decoded, StructType([*encoded.schema, StructField("decoded", StringType())]))
+    schema = StructType([*encoded.schema, StructField("decoded", StringType())])
+    return map_batches(encoded, partial(_decode, vocabulary), schema)
 
 
 def chunked(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[bytes, list[int]]]:
@@ -178,3 +181,8 @@ def _assemble(vocabulary: Vocabulary, batches: Batches) -> Batches:
         ids = list_array(np.concatenate(results).astype(np.int32), list(map(len, results)))
         n_chunks = [len(edges) - 1 for _, edges, _ in documents]
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_chunks": n_chunks, "n_shared": n_shared})
+
+
+def _decode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.append_column("decoded", vocabulary.codec().decode(batch["ids"]))

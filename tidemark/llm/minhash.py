@@ -7,9 +7,11 @@ precisely when few do.
 Large groups of copies are never expanded into pairs:
 
 1. Documents with the same set are represented by the first of them.
-2. Each document is tried against one leader of the buckets that it is in, which joins most near copies.
-3. Only pairs that share a bucket and are still in different classes are left. They meet in a salted join, and
-   those that their odd sketches do not rule out are confirmed. No bucket is capped.
+2. A shingle that only one document has is in no intersection. That bounds each document's similarity to any other,
+   and takes those that were edited too much out of their buckets.
+3. Each document is tried against the leaders of its buckets, which joins nearly all near copies.
+4. Only pairs that share a bucket and are still in different classes are left. They meet in a salted join, and
+   those that neither the bound nor their odd sketches rule out are confirmed. No bucket is capped.
 """
 
 import math
@@ -64,11 +66,13 @@ class NearDuplicates:
         originals = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("original"))
         members = spool(_shared_buckets(sketches.join(originals, F.col("doc_id") == F.col("original"), "left_semi")))
         texts = spool(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-        parities = sketches.select("doc_id", "n_shingles", "parity")
+        hopefuls = spool(self._hopefuls(sketches, texts))
+        members = spool(members.join(hopefuls, "doc_id", "left_semi"))
 
-        around_leaders = connected_components(self._confirm(self._leader_pairs(members, parities), texts))
-        members = _follow(members.select("bucket", "doc_id", F.col("doc_id").alias("class")), "class", around_leaders)
-        bridges = self._confirm(self._pairs_across_classes(members, parities), texts)
+        led = self._confirm(self._leader_pairs(members, hopefuls), texts)
+        around_leaders = connected_components(led.groupBy("doc_id").agg(F.min("other").alias("other")))
+        members = _follow(members.withColumn("class", F.col("doc_id")), "class", around_leaders)
+        bridges = self._confirm(self._pairs_across_classes(members, hopefuls), texts)
         bridges = _follow(_follow(bridges, "doc_id", around_leaders), "other", around_leaders)
         across_classes = connected_components(bridges)
 
@@ -142,22 +146,46 @@ class NearDuplicates:
                 }
             )
 
-    def _plausible(self, pairs: DataFrame, lowest_estimate: float) -> DataFrame:
-        """The pairs that neither their sizes nor their odd sketches rule out, with the ``work`` of confirming each."""
-        sizes = F.col("n_shingles"), F.col("other_shingles")
+    def _hopefuls(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+        """The sketches of the ``texts`` that have enough shingles in common with the others, ``n_shared`` of them."""
+
+        def all_shingles(batches: Batches) -> Batches:
+            for batch in portions(batches, "text", 2 << 20):
+                sets = [self._shingles(text).view(np.int64) for text in byte_strings(batch["text"])]
+                owners = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
+                yield pa.record_batch({"doc_id": owners, "shingle": np.concatenate(sets)})
+
+        private = (
+            map_batches(texts, all_shingles, "doc_id long, shingle long")
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
+            .groupBy("doc_id")
+            .agg(F.count_if(F.col("n_docs") == 1).alias("n_private"))
+        )
+        return (
+            sketches.join(texts.select("doc_id"), "doc_id", "left_semi")
+            .join(private, "doc_id", "left")
+            .withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_private"))
+            .select("doc_id", "n_shingles", "n_shared", "parity")
+            .where(F.col("n_shared") >= F.floor(self.threshold * F.col("n_shingles")))
+        )
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that neither their counts nor their odd sketches rule out, with the ``work`` of confirming each."""
+        total, most_common = F.col("n_shingles") + F.col("other_n_shingles"), F.least("n_shared", "other_n_shared")
         return (
-            pairs.where(F.least(*sizes) >= F.floor(self.threshold * F.greatest(*sizes)))
-            .where(self.estimate(F.col("parity"), F.col("other_parity")) >= lowest_estimate)
-            .select("doc_id", "other", sum(sizes).alias("work"))
+            pairs.where(most_common >= F.floor(self.threshold * (total - most_common)))
+            .where(self.estimate(F.col("parity"), F.col("other_parity")) >= self._lowest_estimate)
+            .select("doc_id", "other", total.alias("work"))
         )
 
-    def _leader_pairs(self, members: DataFrame, parities: DataFrame) -> DataFrame:
-        """Each document with the first leader of its buckets that looks like a near copy of it."""
-        led = members.where("doc_id != leader").select("doc_id", F.col("leader").alias("other")).distinct()
-        likely = self._plausible(led.join(parities, "doc_id").join(_as_other(parities), "other"), self.threshold)
-        return likely.groupBy("doc_id").agg(F.min("other").alias("other"), F.max("work").alias("work"))
+    def _leader_pairs(self, members: DataFrame, hopefuls: DataFrame) -> DataFrame:
+        """The plausible pairs of a document and the first document of one of its buckets."""
+        leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("other"))
+        led = null_safe_join(members, leaders, ["bucket"]).where("doc_id != other").drop("bucket").distinct()
+        return self._plausible(led.join(hopefuls, "doc_id").join(_as_other(hopefuls), "other"))
 
-    def _pairs_across_classes(self, members: DataFrame, parities: DataFrame) -> DataFrame:
+    def _pairs_across_classes(self, members: DataFrame, hopefuls: DataFrame) -> DataFrame:
         """The plausible pairs of different classes in a bucket. Its largest class never meets itself."""
         undecided = (
             members.groupBy("bucket", "class")
@@ -166,9 +194,9 @@ class NearDuplicates:
             .agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("n_classes"))
             .where("n_classes > 1")
         )
-        rivals = spool(null_safe_join(members, undecided.drop("n_classes"), ["bucket"]).join(parities, "doc_id"))
+        rivals = spool(null_safe_join(members, undecided.drop("n_classes"), ["bucket"]).join(hopefuls, "doc_id"))
         pairs = many_to_many_join(rivals.where("class != largest"), _as_other(rivals.drop("largest")), ["bucket"])
-        pairs = self._plausible(pairs.where("other_class = largest OR other_class < class"), self._lowest_estimate)
+        pairs = self._plausible(pairs.where("other_class = largest OR other_class < class"))
         ends = "doc_id", "other"
         return pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("other"), "work").distinct()
 
@@ -205,15 +233,14 @@ class NearDuplicates:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``doc_id``, ``bucket`` and its smallest id as ``leader``, for the buckets with two documents or more."""
+    """Each ``doc_id`` and ``bucket``, for the buckets with two documents or more."""
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return null_safe_join(members, buckets.where("size > 1").drop("size"), ["bucket"])
+    return null_safe_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "left_semi")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    names = {"doc_id": "other", "n_shingles": "other_shingles", "parity": "other_parity", "class": "other_class"}
-    return rows.withColumnsRenamed(names)
+    names = {name: f"other_{name}" for name in ("n_shingles", "n_shared", "parity", "class")}
+    return rows.withColumnsRenamed({"doc_id": "other", **names})
 
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

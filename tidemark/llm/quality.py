@@ -7,6 +7,7 @@ texts twice and never shuffles them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,8 +78,10 @@ class QualityRules:
             .withColumn("rank", rank)
             .where(F.col("rank") <= self.common_words)
         )
-        common = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("common")
-        return spool(leaders.groupBy("lang").agg(common, F.max(F.octet_length("word")).alias("longest")))
+        common = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+        escaped = F.transform(common, lambda word: F.regexp_replace(word, r"\p{Punct}", r"\\$0"))
+        pattern = F.format_string(" (%s)(?= )", F.array_join(escaped, "|"))
+        return spool(leaders.groupBy("lang").agg(common.alias("common"), pattern.alias("pattern")))
 
     def _measure(self, docs: DataFrame) -> DataFrame:
         text, words, marked = F.coalesce("text", F.lit("")), F.col("words"), F.col("marked")
@@ -89,7 +92,7 @@ class QualityRules:
                 # Few characters are left after this, so counting each class among them is cheap.
                 "marked": F.regexp_replace(text, _UNMARKED, ""),
             }
-        )
+        ).withColumn("windows", _sorted_windows(words))
         classes = [F.length(F.regexp_replace(marked, f"[^{members}]+", "")) for members in _MARKED_CLASSES]
         counted = parts.select(
             "doc_id",
@@ -100,9 +103,9 @@ class QualityRules:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
+            _words_in_repeated_windows(words, F.col("windows")).cast("long").alias("n_repeat_words"),
             F.array(*classes).alias("classes"),
-            _occurrences(words, F.coalesce("common", F.array()), F.col("longest")).alias("occurrences"),
+            _occurrences(words, F.coalesce("common", F.array()), F.col("pattern")).alias("occurrences"),
         )
         n_words, word_chars, n_marked = F.col("n_words"), F.col("word_chars"), F.col("n_marked")
         unlisted = [F.col("n_chars") - word_chars, word_chars - n_marked, n_marked - _total(F.col("classes"))]
@@ -173,25 +176,35 @@ def _shares(counts: Column) -> Column:
     return let(_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
 
 
-def _occurrences(words: Column, wanted: Column, longest: Column) -> Column:
-    """How often each of ``wanted``, none of which has more than ``longest`` bytes, is among ``words``."""
-    found = F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(wanted, word))
+def _occurrences(words: Column, wanted: Column, pattern: Column) -> Column:
+    """How often each of ``wanted`` is among ``words``. ``pattern`` matches any of them."""
+    found = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words, F.lit("")), pattern, 1)
     return let(found, lambda hits: F.transform(wanted, lambda word: F.size(hits) - F.size(F.array_remove(hits, word))))
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting by hash makes such windows neighbours."""
+def _sorted_windows(words: Column) -> Column:
+    """Each three-word window as one number, a hash above its place. Plain numbers sort far faster than structs."""
 
     def window(word: Column, place: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[place + 1], words[place + 2]).alias("hash"), place.alias("place"))
+        return F.shiftleft(F.xxhash64(word, words[place + 1], words[place + 2]), 32).bitwiseOR(place)
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, rank: (own["hash"] == F.get(ordered, rank - 1)["hash"])
-            | (own["hash"] == F.get(ordered, rank + 1)["hash"]),
-        )
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
+
+
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same ``key`` as a neighbour."""
+    return F.filter(
+        ordered, lambda own, at: (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
+    )
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """How many words lie in a window that occurs twice. Those that share a hash are compared by their words."""
+
+    def spelled_out(window: Column) -> Column:
+        places = [window.bitwiseAND(0xFFFFFFFF).cast("int") + step for step in range(3)]
+        return F.struct(F.concat_ws(" ", *(words[at] for at in places)).alias("words"), F.array(*places).alias("at"))
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    places = let(F.sort_array(windows), repeated)["place"]
-    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
+    suspects = F.transform(_with_twin(windows, lambda window: F.shiftright(window, 32)), spelled_out)
+    repeated = let(F.sort_array(suspects), lambda ordered: _with_twin(ordered, lambda window: window["words"]))
+    return F.size(F.array_distinct(F.flatten(repeated["at"])))

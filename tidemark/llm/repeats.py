@@ -2,12 +2,14 @@
 
 The documents are added to a ``SuffixIndex`` batch by batch. Its matches are runs of windows that agree with another
 run on the head of a suffix, and these are then checked over their whole length. Runs with the same bytes are reduced
-to the earliest. Only where different runs are left for a head are their windows compared one by one. Both steps
-are aggregations by 128-bit fingerprint, so a passage that is everywhere is reduced before it is shuffled.
+to the earliest by an aggregation over their 128-bit fingerprints. Where different runs are left for a head, their
+bytes are brought together and their windows compared. A head with many such runs, as at the edge of a passage that
+is everywhere, is split up by the content of each window.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from tidemark.operators.joins import null_safe_join
 from tidemark.scratch import new_folder
 
 _TEXT_BYTES_PER_SHARD = 32 << 20
-_FINGERPRINT_SCHEMA = "high long, low long, head long, doc_id long, run long"
+_RUNS_PER_HEAD = 256
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, depth: int = 32, batches: int = 4) -> DataFrame:
@@ -44,25 +46,36 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, depth: int = 32, batc
     index = SuffixIndex(spark, new_folder(spark, "suffixes"), shards, min_length, depth)
     for low, high in pairwise(sorted({-(1 << 63), *(bounds or [])[1:], 1 << 63})):
         index.add(docs.where(F.col("doc_id").between(low, high - 1)))
+    index.discard_levels()
     return cut_repeats(docs, index)
 
 
-def cut_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+def cut_repeats(docs: DataFrame, index: SuffixIndex, runs_per_head: int = _RUNS_PER_HEAD) -> DataFrame:
     """The result of ``remove_repeats`` for ``docs``, which must be all documents of ``index``, each once."""
     # All three joins must see the very same plan, filter included, for Spark to shuffle the texts only once.
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-
-    def earliest(runs: DataFrame, per_window: bool) -> DataFrame:
-        fingerprint = partial(_fingerprints, index.min_length, index.depth, per_window)
-        prints = map_batches(texts.join(runs, "doc_id"), fingerprint, _FINGERPRINT_SCHEMA)
-        firsts = prints.groupBy("high", "low", "head").agg(F.min(F.struct("doc_id", "run")).alias("first"))
-        return firsts.select("head", "first.*")
-
     matched = _per_document(index.matches().select("doc_id", _packed_run().alias("run")))
-    distinct = earliest(matched, per_window=False)
+
+    fingerprint = partial(_fingerprints, index.min_length, index.depth)
+    distinct = (
+        map_batches(texts.join(matched, "doc_id"), fingerprint, "high long, low long, head long, doc_id long, run long")
+        .groupBy("high", "low", "head")
+        .agg(F.min(F.struct("doc_id", "run")).alias("first"))
+        .select("head", "first.*")
+    )
     contested = distinct.groupBy("head").agg(F.count("run").alias("n_runs")).where("n_runs > 1")
-    alone, rivals = (null_safe_join(distinct, contested, ["head"], how) for how in ("left_anti", "left_semi"))
-    original = _per_document(alone.union(earliest(_per_document(rivals), per_window=True)))
+    alone = null_safe_join(distinct, contested, ["head"], "left_anti").drop("head")
+    rivals = (
+        null_safe_join(distinct, contested, ["head"])
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.array("run", F.when(F.col("n_runs") <= runs_per_head, F.col("head")))).alias("rivals"))
+    )
+    piece_schema = "key long, doc_id long, start long, piece binary"
+    pieces = map_batches(texts.join(rivals, "doc_id"), partial(_pieces, index.min_length), piece_schema)
+    pieces = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    winners = map_batches(pieces, partial(_first_windows, index.min_length), "doc_id long, run long")
+
+    original = _per_document(alone.union(winners))
     marked = texts.join(matched, "doc_id", "left").join(original.toDF("doc_id", "original"), "doc_id", "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return map_batches(marked, partial(_cut, index.min_length), schema)
@@ -84,26 +97,68 @@ def _per_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.array_distinct(F.collect_list("run")).alias("runs"))
 
 
-def _fingerprints(min_length: int, depth: int, per_window: bool, batches: Batches) -> Batches:
-    """Fingerprint the bytes of each run, or of each of its windows, keeping each portion's earliest of a kind."""
-    for batch in portions(batches, "text", 256 << 10):
+def _fingerprints(min_length: int, depth: int, batches: Batches) -> Batches:
+    """Fingerprint the bytes and the head of each run, keeping each portion's earliest of a kind."""
+    for batch in portions(batches, "text", 1 << 20):
         data, offsets = flat_bytes(batch["text"])
         rows, starts, counts, leads = _unpacked(batch["runs"], offsets)
-        if per_window:
-            rows, starts = np.repeat(rows, counts), np.repeat(starts - np.cumsum(counts) + counts, counts)
-            starts, counts = starts + np.arange(len(starts)), np.ones_like(starts)
         text, doc_ids = data.tobytes(), batch["doc_id"].to_numpy()[rows]
         pieces = map(slice, starts.tolist(), (starts + counts + min_length - 1).tolist())
         digests = b"".join(map(xxh3_128_digest, map(text.__getitem__, pieces)))
         in_order = np.lexsort([starts, doc_ids])
         firsts = in_order[np.unique(np.frombuffer(digests, "S16")[in_order], return_index=True)[1]]
-        heads = np.zeros(len(firsts), np.uint64)
-        if not per_window:
-            heads[:] = [xxh3_64_intdigest(text[at : at + depth]) for at in (starts + leads)[firsts].tolist()]
+        heads = np.fromiter((_key(text[at : at + depth]) for at in (starts + leads)[firsts].tolist()), np.int64)
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2)[firsts].T
         runs = (starts - offsets[rows]) << 32 | counts << 16
-        columns = [high, low, heads.view(np.int64), doc_ids[firsts], runs[firsts]]
-        yield pa.record_batch(columns, ["high", "low", "head", "doc_id", "run"])
+        yield pa.record_batch({"high": high, "low": low, "head": heads, "doc_id": doc_ids[firsts], "run": runs[firsts]})
+
+
+def _key(content: bytes) -> int:
+    return xxh3_64_intdigest(content) >> 1
+
+
+def _windows(piece: bytes, min_length: int) -> list[bytes]:
+    return [piece[start : start + min_length] for start in range(len(piece) - min_length + 1)]
+
+
+def _pieces(min_length: int, batches: Batches) -> Batches:
+    """Each rival run's bytes under its head. A run without one goes window by window, each under its own hash."""
+
+    def of_document(text: bytes, rivals: list[list[int | None]]) -> Iterator[tuple[int, int, bytes]]:
+        for run, head in rivals:
+            start = run >> 32
+            piece = text[start : start + (run >> 16 & 0xFFFF) + min_length - 1]
+            if head is None:
+                yield from ((_key(window), at, window) for at, window in enumerate(_windows(piece, min_length), start))
+            else:
+                yield head, start, piece
+
+    for batch in portions(batches, "text", 1 << 20):
+        earliest: dict[bytes, tuple[int, int, int]] = {}
+        pieces = map(of_document, byte_strings(batch["text"]), batch["rivals"].to_pylist())
+        for doc_id, own_pieces in zip(batch["doc_id"].to_pylist(), pieces, strict=True):
+            for key, start, piece in own_pieces:
+                earliest[piece] = min(earliest.get(piece, (key, doc_id, start)), (key, doc_id, start))
+        columns = [*np.array(list(earliest.values()), np.int64).T, pa.array(earliest.keys(), pa.binary())]
+        yield pa.record_batch(columns, ["key", "doc_id", "start", "piece"])
+
+
+def _first_windows(min_length: int, batches: Batches) -> Batches:
+    """From pieces sorted by key and place, the runs of windows that no earlier piece of their key has."""
+    current, seen = None, set()
+    for batch in batches:
+        found = []
+        for key, doc_id, start, piece in zip(*batch.to_pydict().values(), strict=True):
+            if key != current:
+                current, seen = key, set()
+            windows = _windows(piece, min_length)
+            for is_repeat, alike in groupby(windows, seen.__contains__):
+                count = len(list(alike))
+                if not is_repeat:
+                    found.append((doc_id, start << 32 | count << 16))
+                start += count
+            seen.update(windows)
+        yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 2).T), ["doc_id", "run"])
 
 
 def _cut(min_length: int, batches: Batches) -> Batches:

@@ -80,6 +80,11 @@ class SuffixIndex:
             if merged in self._own_levels:
                 self._own_levels.pop(merged).remove()
 
+    def discard_levels(self) -> None:
+        """Free the levels that this object wrote. The matches stay, but no batch can be added any more."""
+        while self._own_levels:
+            self._own_levels.popitem()[1].remove()
+
     def matches(self) -> DataFrame:
         """The runs of windows whose suffix shares its head with another, some more than once, in ``MATCH_SCHEMA``.
 

@@ -17,7 +17,9 @@ HASHED_FEATURES = 2**16
 PRIOR_PRECISION = 8.0
 # Amounts beyond e^10 are data errors more often than not, and would dominate the fit.
 MAX_LOG_AMOUNT = 10.0
-MAX_ITERATIONS = 15
+# The fit ends when its steps no longer gain this much. Spark's limit on their number is set out of reach.
+TOLERANCE = 1e-4
+UNLIMITED = 2**31 - 1
 
 
 def _with_features(events: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def error_risk(events: DataFrame, score_from: datetime) -> DataFrame:
     risk = F.lit((n_errors + 1) / (n_rows + 2))
     if 0 < n_errors < n_rows:
         learner = LogisticRegression(
-            regParam=PRIOR_PRECISION / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+            regParam=PRIOR_PRECISION / n_rows, standardization=False, maxIter=UNLIMITED, tol=TOLERANCE
         )
         model = learner.fit(_with_features(training).withColumn("label", F.col("is_error").cast("double")))
         scored, risk = model.transform(_with_features(scored)), vector_to_array(F.col("probability"))[1]

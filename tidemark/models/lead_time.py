@@ -14,7 +14,9 @@ from tidemark.scratch import pin
 HASHED_FEATURES = 2**16
 # Each word's and board's effect is drawn toward zero as if about this many more items had shown none.
 PRIOR_ITEMS = 2.0
-MAX_ITERATIONS = 15
+# The fit ends when its steps no longer gain this much. Spark's limit on their number is set out of reach.
+TOLERANCE = 1e-4
+UNLIMITED = 2**31 - 1
 TRAITS = ["first_word", "board"]
 
 
@@ -50,8 +52,8 @@ def lead_time_predictions(items: DataFrame, predict_from: datetime) -> DataFrame
             weightCol="n_items",
             regParam=PRIOR_ITEMS / n_items,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
+            maxIter=UNLIMITED,
+            tol=TOLERANCE,
         )
         new_items = learner.fit(hasher.transform(training)).transform(hasher.transform(new_items))
         log_days = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))

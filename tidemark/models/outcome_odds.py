@@ -1,4 +1,13 @@
-"""How likely a work item in each status is to be completed, from the moves that items were seen to make."""
+"""How likely a work item in each status is to be completed, from the moves that items were seen to make.
+
+The odds are found exactly, by eliminating the statuses a block at a time: every move into the block is replaced by
+moves to where a walk leaves the block again. When no block is left, all moves lead to one of the walk's two ends. The
+number of passes is that of the blocks, however long walks take, and a task holds the moves between a few blocks.
+Nothing is subtracted (Grassmann, Taksar and Heyman, 1985), so a cycle that is rarely left costs no precision.
+"""
+
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -6,61 +15,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.item_history import status_moves
-from tidemark.operators.joins import null_safe_join
+from tidemark.operators.ordering import number_rows
 from tidemark.scratch import spool
+from tidemark.tasks import map_groups
 
 GOAL = "Completed"
 FAILURE = "Rejected"
-# Up to this many statuses, the moves fit an 8 MB matrix and the odds are solved for directly.
-MAX_SOLVED_DIRECTLY = 1_000
-TOLERANCE = 1e-13
+BLOCK_SIZE = 512
 
+# Statuses are numbered from 0. The walk's two ends come before them, in a block of their own.
+_WON, _LOST, _END_BLOCK = -1, -2, -1
 
-def completion_odds(history: DataFrame, max_solved_directly: int = MAX_SOLVED_DIRECTLY) -> DataFrame:
+
+def completion_odds(history: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per status: its ``n_moves``, and the probability that a walk from it ends at ``Completed``.
 
     The walk leaves each status as its observed moves do. It ends at ``Completed``, at ``Rejected``, or at a
     status that no item ever left.
     """
-    moves = spool(status_moves(history))
-    statuses = moves.groupBy("status").agg(F.sum("n_moves").alias("n_moves"))
-    onward = moves.where(F.col("next_status").isNotNull() & ~F.col("status").isin(GOAL, FAILURE))
-    steps = null_safe_join(onward.withColumnRenamed("n_moves", "n"), statuses, ["status"]).select(
-        "status", "next_status", (F.col("n") / F.col("n_moves")).alias("share")
+    return odds_from_moves(spool(status_moves(history)), block_size)
+
+
+def odds_from_moves(counted: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``completion_odds`` from the result of ``status_moves``. ``block_size``, 2 or more, only changes the work."""
+    statuses = number_rows(counted.groupBy("status").agg(F.sum("n_moves").alias("n_moves")), ["status"])
+    statuses = spool(statuses.select("status", "n_moves", (F.col("rn") - 1).alias("source")))
+    numbers = statuses.drop("n_moves")
+    moves = spool(
+        counted.where(~F.col("status").isin(GOAL, FAILURE))
+        .join(numbers, "status")
+        .join(numbers.toDF("next_status", "target"), "next_status")
+        .select("source", "target", F.col("n_moves").cast("double").alias("weight"))
+        .union(numbers.where(F.col("status") == GOAL).select("source", F.lit(_WON), F.lit(1.0)))
+    )
+    for block in range(math.ceil(statuses.count() / block_size)):
+        moves = spool(_eliminate(moves, block, block_size))
+    return statuses.join(moves.where(F.col("target") == _WON), "source", "left").select(
+        "status", "n_moves", F.least(F.zeroifnull("weight"), F.lit(1.0)).alias("p_completed")
     )
-    odds = _solve(steps) if statuses.count() <= max_solved_directly else _iterate(spool(steps))
-    p_completed = F.when(F.col("status") == GOAL, 1.0).otherwise(F.zeroifnull("p"))
-    return statuses.join(odds, "status", "left").select("status", "n_moves", p_completed.alias("p_completed"))
-
-
-def _solve(steps: DataFrame) -> DataFrame:
-    """Solve ``p = shares @ p`` for the statuses that can reach the goal; among those it has one solution."""
-    known = steps.collect()
-    names = sorted({GOAL, *(name for step in known for name in (step.status, step.next_status))})
-    place = {name: index for index, name in enumerate(names)}
-    shares = np.zeros((len(names), len(names)))
-    for step in known:
-        shares[place[step.status], place[step.next_status]] = step.share
-
-    is_goal = np.arange(len(names)) == place[GOAL]
-    hopeful = is_goal
-    while (wider := hopeful | (shares @ hopeful > 0)).sum() > hopeful.sum():
-        hopeful = wider
-    odds = np.zeros(len(names))
-    equations = np.eye(hopeful.sum()) - shares[np.ix_(hopeful, hopeful)]
-    odds[hopeful] = np.linalg.solve(equations, is_goal[hopeful])
-    return steps.sparkSession.createDataFrame(pa.table({"status": names, "p": odds.clip(0, 1)}))
-
-
-def _iterate(steps: DataFrame) -> DataFrame:
-    """Add up the walks of one step, two steps and so on, until longer ones contribute nothing more."""
-    odds = steps.where(F.col("next_status") == GOAL).select(
-        "status", F.col("share").alias("p"), F.col("share").alias("gain")
+
+
+def _eliminate(moves: DataFrame, block: int, size: int) -> DataFrame:
+    """The same walks without any move into ``block``. Each pair of a block before it and one after it is a tile."""
+    source, target = F.floor(F.col("source") / size), F.floor(F.col("target") / size)
+    before, after = moves.agg(
+        F.collect_set(F.when(target == block, source)), F.collect_set(F.when(source == block, target))
+    ).first()
+    before, after = sorted({*before, block}), sorted({*after, _END_BLOCK} - {block})
+    is_affected = source.isin(before) & target.isin(*after, block)
+    outflows = moves.where((source == block) & (target != block)).groupBy("source").agg(F.sum("weight").alias("weight"))
+    tiled = (
+        moves.where(is_affected)
+        .unionByName(outflows, allowMissingColumns=True)
+        .withColumn("rows", F.explode(F.when(source != block, F.array(source)).otherwise(F.lit(before))))
+        .withColumn("columns", F.explode(F.when(target != block, F.array(target)).otherwise(F.lit(after))))
     )
-    while not odds.where(F.col("gain") > TOLERANCE).isEmpty():
-        reached = odds.where(F.col("gain") > 0).select(F.col("status").alias("next_status"), "gain")
-        gain = F.col("share") * F.col("gain")
-        longer = steps.join(reached, "next_status").select("status", gain.alias("p"), gain.alias("gain"))
-        combined = odds.withColumn("gain", F.lit(0.0)).unionByName(longer)
-        odds = spool(combined.groupBy("status").agg(F.sum("p").alias("p"), F.sum("gain").alias("gain")))
-    return odds.select("status", F.least("p", F.lit(1.0)).alias("p"))
+    bypass = partial(_bypass, block, size)
+    rerouted = map_groups(tiled, ["rows", "columns"], bypass, "source long, target long, weight double")
+    return moves.where(~is_affected).union(rerouted)
+
+
+def _bypass(block: int, size: int, tile: pa.Table) -> pa.Table:
+    """A tile's moves, with those that lead through ``block`` added. Rows without a target are its outflows."""
+    rows, columns, moves = tile["rows"][0].as_py(), tile["columns"][0].as_py(), tile.drop_null()
+    source, target, weight = (moves[name].to_numpy() for name in ("source", "target", "weight"))
+
+    def between(row_block: int, column_block: int) -> np.ndarray:
+        chosen, matrix = (source // size == row_block) & (target // size == column_block), np.zeros((size, size))
+        matrix[source[chosen] % size, target[chosen] % size] = weight[chosen]
+        return matrix
+
+    totals = tile.filter(tile["target"].is_null())
+    outflows = np.bincount(totals["source"].to_numpy() % size, totals["weight"].to_numpy(), size)
+    exits, trapped = _exits(between(block, block), outflows)
+    onward = exits @ between(block, columns)
+    if columns == _END_BLOCK:
+        onward[:, _LOST] += trapped
+    result = onward if rows == block else between(rows, columns) + between(rows, block) @ onward
+    row, column = np.nonzero(result)
+    return pa.table({"source": rows * size + row, "target": columns * size + column, "weight": result[row, column]})
+
+
+def _exits(inner: np.ndarray, outflows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each status of a block: the chance per unit of outflow to leave at each status, and never to leave."""
+    size = len(inner)
+    state = np.hstack([inner, np.eye(size), np.zeros((size, 1))])
+    worth = np.concatenate([np.ones(size), outflows, [1.0]])
+    for status, own in enumerate(state):
+        own[status] = 0
+        if not own @ worth:
+            own[-1] = 1
+        own /= own @ worth
+        arriving = np.flatnonzero(state[:, status])
+        state[arriving] += np.outer(state[arriving, status], own)
+        state[:, status] = 0
+    return state[:, size:-1], state[:, -1]

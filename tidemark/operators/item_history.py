@@ -20,7 +20,7 @@ HISTORY_COLUMNS = (
     "captured_at",
 )
 VERSION_ORDER = ("updated_at", "captured_at", "status")
-FINAL_STATUSES = ("Completed", "Rejected")
+FINAL_STATUSES = ("completed", "rejected")
 USUAL_SHARE = 0.9
 
 
@@ -55,13 +55,14 @@ def stalled_items(intervals: DataFrame, as_of: datetime, usual_share: float = US
     """The unfinished items that have been in their status for longer than is usual for it.
 
     ``usual_hours`` is the time within which ``usual_share`` of the status's ended ``intervals`` had ended. It
-    is exact, and comes from counts per whole hour, so no status's periods are gathered in one place.
+    is exact, and comes from counts per whole hour, so no status's periods are gathered in one place. An item is
+    finished when it is completed or rejected, in whichever case that is written.
     """
     hours = F.floor(seconds_between(F.col("valid_from"), F.coalesce("valid_to", at(as_of))) / 3600)
     timed, of_status = intervals.withColumn("hours", hours.cast("bigint")), Window.partitionBy("status")
     share_ended = F.sum("count").over(of_status.orderBy("hours")) / F.sum("count").over(of_status)
     usual = (
-        timed.where(F.col("valid_to").isNotNull() & ~F.col("status").isin(*FINAL_STATUSES))
+        timed.where(F.col("valid_to").isNotNull() & ~F.lower("status").isin(*FINAL_STATUSES))
         .groupBy("status", "hours")
         .count()
         .withColumn("is_enough", share_ended >= usual_share)

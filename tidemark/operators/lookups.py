@@ -85,21 +85,22 @@ def with_requested_id(answers: DataFrame, name: str) -> DataFrame:
     return found.withColumn(name, json_text.as_string(F.col("_key"))).drop("_key")
 
 
-def response_rows(requests: DataFrame) -> DataFrame:
+def response_rows(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """One row per answer in the successful replies, with the answer as compact ASCII JSON in ``raw_payload``.
 
-    A reply that is not a valid JSON array gives nothing, and nor does an element that answers no key.
+    A reply that is not a valid JSON array gives nothing, and nor does an element that answers no key. The request's
+    columns in ``keep`` come first.
     """
     answers = json_text.elements(F.col("reply"))
     listed = with_columns_once(requests.where(succeeded()), reply=json_text.parse(F.col("body"))).select(
-        "request_id", *SCOPE, "finished_at", F.posexplode(answers).alias("element_pos", "answer")
+        *keep, *SCOPE, "finished_at", F.posexplode(answers).alias("element_pos", "answer")
     )
     return (
         with_requested_id(listed, "lookup_key")
         .where(F.col("lookup_key").isNotNull())
         .withColumn("compact", json_text.as_json(F.col("answer")))
         .select(
-            "request_id",
+            *keep,
             "element_pos",
             *SCOPED_KEY,
             json_text.escape_non_ascii(F.col("compact")).alias("raw_payload"),

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField
 
 from tidemark.functions.text import parse_amount, strip
 from tidemark.functions.times import parse_date, quarter_start
 from tidemark.operators.joins import null_safe_join
 from tidemark.operators.ordering import latest_per_key
 from tidemark.operators.sheets import FILE_ORDER, RECORD_COLUMNS
+from tidemark.scratch import spool
 
 RECORD_KEY = ("folder_id", "record_id")
 ROW_ORDER = (*FILE_ORDER, "row_idx")
@@ -28,15 +30,68 @@ def repair_ids(records: DataFrame) -> DataFrame:
     return records.withColumn("record_id", F.when(has_broken_id(), made_id).otherwise(F.col("record_id")))
 
 
-def snapshot(records: DataFrame, repair_first: bool = False) -> DataFrame:
+def surviving_records(records: DataFrame, repair_first: bool = False) -> DataFrame:
     """Each folder's last row per ``record_id``, in file and row order, with broken ids repaired.
 
     By default ids are compared as they were written: all rows without one collapse into a single row, and
     repaired ids may collide. With ``repair_first`` such rows are kept apart and the ids come out unique.
     """
     if repair_first:
-        return latest_per_key(repair_ids(records), RECORD_KEY, ROW_ORDER).drop(*ROW_ORDER)
-    return repair_ids(latest_per_key(records, RECORD_KEY, ROW_ORDER)).drop(*ROW_ORDER)
+        return latest_per_key(repair_ids(records), RECORD_KEY, ROW_ORDER)
+    return repair_ids(latest_per_key(records, RECORD_KEY, ROW_ORDER))
+
+
+def snapshot(records: DataFrame, repair_first: bool = False) -> DataFrame:
+    """The ``surviving_records`` without their origin."""
+    return surviving_records(records, repair_first).drop(*ROW_ORDER)
+
+
+def read_cell(text: Column, data_type: DataType) -> Column:
+    """A cell as ``data_type``, or null if it is unreadable. Decimals are never rounded, nor dates completed."""
+    if isinstance(data_type, StringType):
+        return text
+    if isinstance(data_type, DateType):
+        return parse_date(strip(text))
+    if isinstance(data_type, DecimalType):
+        fraction = rf"(?:\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
+        form = rf"\A-?[0-9]{{1,{max(data_type.precision - data_type.scale, 1)}}}{fraction}\z"
+        return F.when(strip(text).rlike(form), strip(text).try_cast(data_type))
+    return strip(text).try_cast(data_type)
+
+
+def with_types(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Read the text columns named by ``fields`` as their types. An unreadable cell becomes null."""
+    return records.withColumns({field.name: read_cell(records[f"`{field.name}`"], field.dataType) for field in fields})
+
+
+def bad_cells(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The cells that ``with_types`` cannot read, each with its file, row, column and text."""
+
+    def complaint(field: StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        described = F.struct(F.lit(field.name).alias("column_name"), text.alias("text"))
+        return F.when(text.isNotNull() & read_cell(text, field.dataType).isNull(), described)
+
+    complaints = F.array(*(complaint(field) for field in fields if not isinstance(field.dataType, StringType)))
+    listed = F.array_compact(complaints.cast("array<struct<column_name: string, text: string>>"))
+    return records.select("folder_id", "file_id", F.col("source_file").alias("file_name"), "row_idx", F.inline(listed))
+
+
+def load_totals(verdicts: DataFrame, loaded: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Per file of a typed load: its verdict's reason, and control totals of the rows that it contributed."""
+    totals = loaded.groupBy("file_id").agg(
+        F.count("*").alias("loaded_rows"),
+        F.sum(F.length("comments")).alias("comment_chars"),
+        F.sum("metric_value").cast("decimal(38,2)").alias("total_value"),
+        F.max("event_date").alias("last_date"),
+    )
+    counts = ["loaded_rows", "bad_cells", "comment_chars"]
+    return (
+        verdicts.join(totals, "file_id", "left")
+        .join(unreadable.groupBy("file_id").agg(F.count("*").alias("bad_cells")), "file_id", "left")
+        .select("file_id", "folder_id", "reason", *counts, "total_value", "last_date")
+        .fillna(0, counts)
+    )
 
 
 def id_collisions(records: DataFrame) -> DataFrame:
@@ -94,6 +149,36 @@ def snapshot_changes(
     )
 
 
+def record_periods(snapshots: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The runs of a folder's consecutive snapshots in which a record had one set of values.
+
+    ``valid_to`` is the folder's next snapshot, and ``ended_by`` says whether the record was ``changed`` or
+    ``removed`` in it. A version that returns starts a new period. Both windows hold at most one row per snapshot.
+    """
+    in_order, version = Window.partitionBy("folder_id").orderBy("snapshot_dt"), ["folder_id", *columns]
+    calendar = (
+        snapshots.select("folder_id", "snapshot_dt")
+        .distinct()
+        .withColumns({"number": F.row_number().over(in_order), "next_dt": F.lead("snapshot_dt").over(in_order)})
+    )
+    sightings = null_safe_join(snapshots.select(*version, "snapshot_dt"), spool(calendar), ["folder_id", "snapshot_dt"])
+    periods = (
+        sightings.distinct()
+        .withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy(*version).orderBy("number")))
+        .groupBy(*version, "run")
+        .agg(
+            F.min("snapshot_dt").alias("valid_from"),
+            F.max_by("next_dt", "number").alias("valid_to"),
+            F.count("*").alias("n_snapshots"),
+        )
+    )
+    present = snapshots.select(*RECORD_KEY, F.col("snapshot_dt").alias("valid_to"), F.lit("changed").alias("ended_by"))
+    return (
+        null_safe_join(periods.drop("run"), present.distinct(), [*RECORD_KEY, "valid_to"], "left")
+        .withColumn("ended_by", F.when(F.col("valid_to").isNotNull(), F.coalesce("ended_by", F.lit("removed"))))
+    )
+
+
 def column_profile(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Per folder and column: its rows, nulls, distinct values, padded values and greatest length."""
     value = F.col("value")

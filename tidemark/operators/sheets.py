@@ -109,7 +109,8 @@ class Worksheets:
     def verdicts(self) -> DataFrame:
         """One row per file: ``accept``, ``warn`` or ``reject``, the reason, and the offending column names.
 
-        ``positions`` gives the cell that feeds each of ``columns``, or null where the file has none.
+        ``positions`` gives the cell that feeds each of ``columns``, or null where the file has none. A file
+        for which its reader has noted a ``problem`` is rejected with that as the reason.
         """
         filled = self._data_rows().select("file_id").distinct().withColumn("has_rows", F.lit(True))
         described = with_columns_once(
@@ -118,8 +119,10 @@ class Worksheets:
         ).withColumn("names", F.col("header.column_name"))
 
         names, expected = F.col("names"), F.lit(list(self.columns))
+        problem = F.col("problem") if "problem" in self.files.columns else F.lit(None).cast("string")
         unreadable = (
-            F.when(F.col("sheet_name").isNull(), "no_worksheet")
+            F.when(problem.isNotNull(), problem)
+            .when(F.col("sheet_name").isNull(), "no_worksheet")
             .when(F.col("has_rows").isNull(), "empty")
             .when(~F.array_contains(names, REQUIRED_COLUMN), "no_record_name")
         )

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR, MICROSECOND, at, every_hour, hour_number, hour_start
@@ -98,12 +98,6 @@ def has_advanced(source_mark: Column, stored_mark: Column) -> Column:
     return F.coalesce(source_mark > stored_mark, source_mark.isNotNull())
 
 
-def newer_than(events: DataFrame, stored_mark: datetime | None) -> DataFrame:
-    """The rows that open the gate. The scan can skip every file that has none, so asking is cheap."""
-    updated_at = F.col("updated_at")
-    return events.where(updated_at > at(stored_mark) if stored_mark else updated_at.isNotNull())
-
-
 def _extent() -> list[Column]:
     return [
         F.count("*").alias("row_count"),
@@ -112,20 +106,32 @@ def _extent() -> list[Column]:
     ]
 
 
-def watermark_snapshot(events: DataFrame, loaded_at: datetime, table_name: str = SOURCE_TABLE) -> DataFrame:
-    """One row that records how far the source has come."""
-    return events.agg(*_extent()).select(
-        F.lit(table_name).alias("table_name"), "*", at(loaded_at).alias("loaded_at")
-    )
+def watermark_snapshot(
+    events: DataFrame, loaded_at: datetime, previous: Row | None = None, table_name: str = SOURCE_TABLE
+) -> DataFrame:
+    """One row that records how far the source has come. Given the ``previous`` one, only later rows are read."""
+    if previous is None:
+        extent = landed_by(events, loaded_at).agg(*_extent())
+    else:
+        added = landed_by(events, loaded_at).where(F.col("landed_at") > at(previous.loaded_at)).agg(*_extent())
+        maxima = {name: F.greatest(name, at(previous[name])) for name in ("max_created_at", "max_updated_at")}
+        extent = added.withColumns({"row_count": F.col("row_count") + previous.row_count, **maxima})
+    return extent.select(F.lit(table_name).alias("table_name"), "*", at(loaded_at).alias("loaded_at"))
 
 
 def watermark_log(
-    events: DataFrame, runs: HourlyRuns, stored_mark: datetime | None = None, table_name: str = SOURCE_TABLE
+    events: DataFrame, runs: HourlyRuns, stored: DataFrame | None = None, table_name: str = SOURCE_TABLE
 ) -> DataFrame:
     """The watermark that each of ``runs`` would see, and whether it is ``ready`` to load.
 
-    One scan totals the rows by the first run that sees them. The running totals then cover one row per run.
+    A run must pass the marks of earlier runs, which include the ``stored`` watermarks from before its time. One scan
+    totals the rows by the first run that sees them. The running totals then cover one row per run.
     """
+    times = runs.times(events.sparkSession).withColumn("stored_mark", at(None))
+    if stored is not None:
+        first_after = runs.first_to_see(F.col("loaded_at") + F.lit(MICROSECOND))
+        marks = stored.where(F.col("loaded_at") < at(runs.last)).select(first_after, "max_updated_at")
+        times = times.union(marks).groupBy("run_at").agg(F.max("stored_mark").alias("stored_mark"))
     arrivals = (
         landed_by(events, runs.last)
         .withColumn("run_at", runs.first_to_see(F.col("landed_at")))
@@ -136,15 +142,14 @@ def watermark_log(
     mark = F.max("max_updated_at").over(in_order)
     earlier_mark = F.max("max_updated_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.times(events.sparkSession)
-        .join(arrivals, "run_at", "left")
+        times.join(arrivals, "run_at", "left")
         .select(
             "run_at",
             F.lit(table_name).alias("table_name"),
             F.zeroifnull(F.sum("row_count").over(in_order)).alias("row_count"),
             F.max("max_created_at").over(in_order).alias("max_created_at"),
             mark.alias("max_updated_at"),
-            has_advanced(mark, F.greatest(earlier_mark, at(stored_mark))).alias("ready"),
+            has_advanced(mark, F.greatest(earlier_mark, F.max("stored_mark").over(in_order))).alias("ready"),
         )
     )
 

@@ -45,15 +45,17 @@ def modified_since(
     return with_cursor.where(F.col("updated_at") >= F.col("modified_since"))
 
 
-def cursor_gaps(items: DataFrame, history: DataFrame) -> DataFrame:
+def cursor_gaps(items: DataFrame, history: DataFrame, per_workspace: bool = False) -> DataFrame:
     """The versions that first showed up behind the cursor, so that polling by ``modified_since`` loses them.
 
-    A poll's cursor here comes from the history and its workspace's earlier polls. One writer whose clock runs
-    ahead moves it past everybody else's next updates. ``items`` is read twice, so it should be stored.
+    A poll's cursor is the one that the job issues, from the history and all earlier polls. One writer whose clock
+    runs ahead moves it past everybody else's next updates. ``per_workspace`` shows what would still be lost with a
+    cursor for each workspace. ``items`` is read twice, so it should be stored.
     """
-    poll, version = ["workspace_id", "captured_at"], ["item_id", "updated_at"]
+    scope, version = ["workspace_id"] if per_workspace else [], ["item_id", "updated_at"]
+    poll = [*scope, "captured_at"]
     newest_known = F.greatest("updated_at", history.agg(F.max("updated_at")).scalar())
-    cursors = greatest_before(items, ["workspace_id"], ["captured_at"], "updated_at").select(
+    cursors = greatest_before(items, scope, ["captured_at"], "updated_at").select(
         *poll, (newest_known - F.lit(CURSOR_OVERLAP)).alias("modified_since")
     )
     first_sightings = items.groupBy("workspace_id", *version).agg(F.min("captured_at").alias("captured_at"))

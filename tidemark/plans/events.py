@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR, at
 from tidemark.jobs import staged_load
+from tidemark.jobs.compaction import compact_history
 from tidemark.jobs.current_events import current_events_table, merge_events
 from tidemark.operators import staging
 from tidemark.operators.current_events import current_events, daily_totals
@@ -19,6 +20,7 @@ from tidemark.sources.datasets import read_table
 FIRST_RUN = datetime(2024, 2, 1, 14, 25)
 SECOND_RUN = FIRST_RUN + HOUR
 CATCH_UP_RUN = datetime(2024, 2, 5, 1, 0)
+FIRST_COMPACTION = datetime(2024, 2, 4)
 BATCH_CUTOFFS = (datetime(2024, 1, 29), datetime(2024, 2, 4))
 
 
@@ -73,6 +75,17 @@ def unified_records_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_load.run_catch_up(inputs, target, CATCH_UP_RUN)
 
 
+def unified_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That history with its copies folded, in one compaction before its last day and one after."""
+    loads, folder = unified_records_backfill(spark, data_dir), new_folder(spark, "compaction")
+    history = staged_load.history_table(spark, folder)
+    is_early = F.col("snapshot_loaded_at") < at(FIRST_COMPACTION)
+    for arrived in (is_early, ~is_early):
+        history.append(loads.where(arrived))
+        compacted = compact_history(history, f"{folder}/compacted")
+    return compacted
+
+
 def load_watermark_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every hourly check sees and whether it is ready. The ready ones go to a watermark table."""
     runs = staging.HourlyRuns(sample.FIRST_LOAD, sample.LAST_LOAD)

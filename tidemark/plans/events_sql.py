@@ -29,12 +29,20 @@ UNIFIED_RECORDS_LOAD = f"{_LOADS.format(runs=_TWO_RUNS)} SELECT * FROM history"
 
 UNIFIED_RECORDS_BACKFILL = f"{_LOADS.format(runs=_ALL_RUNS)} SELECT * FROM history"
 
+UNIFIED_HISTORY_COMPACTION = f"""
+{_LOADS.format(runs=_ALL_RUNS)}
+SELECT * EXCLUDE (snapshot_loaded_at), min(snapshot_loaded_at) AS first_loaded_at,
+       max(snapshot_loaded_at) AS last_loaded_at, count(DISTINCT snapshot_loaded_at) AS n_loads, count(*) AS n_copies
+FROM history GROUP BY ALL
+"""
+
 UNIFIED_RECORDS_CATCH_UP = f"""
 {_LOADS.format(runs=_ALL_RUNS)}
 SELECT event_id, source_id, source_name, category_id, category_name, actor_id, metric_value, metric_unit,
        status_code, created_at, updated_at, TIMESTAMP '2024-02-05 01:00' AS snapshot_loaded_at
 FROM (
     SELECT * EXCLUDE (landed_at) FROM source_events WHERE landed_at <= TIMESTAMP '2024-02-05 01:00'
+        AND (updated_at IS NULL OR updated_at < TIMESTAMP '2024-02-04 23:25')
     EXCEPT SELECT * EXCLUDE (landed_at, run_at) FROM slices
 )
 LEFT JOIN dim_source USING (source_id) LEFT JOIN dim_category USING (category_id)

@@ -7,6 +7,7 @@ from tidemark.functions.json_text import to_compact_json
 from tidemark.jobs.collector import queue_outage_alerts
 from tidemark.jobs.stored_details import seal_answers
 from tidemark.operators import lookups
+from tidemark.operators.payload_drift import payload_drift
 from tidemark.plans import sample
 from tidemark.plans.entities import pending_entities
 from tidemark.scratch import new_folder, pin
@@ -50,6 +51,11 @@ def lookup_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.response_rows(read_documents(spark, data_dir, "lookup_requests"))
 
 
+def lookup_payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that those payloads hold in each collector run, and which of them are new."""
+    return payload_drift(read_documents(spark, data_dir, "lookup_requests"))
+
+
 def lookup_payloads_seal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those payloads as stored under authenticated encryption."""
     sealed = Table(spark, new_folder(spark, "sealed-payloads"))

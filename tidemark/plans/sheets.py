@@ -98,6 +98,11 @@ def reference_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reference_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each record of the stored daily snapshots had each set of values."""
+    return reference_records.record_periods(read_table(spark, data_dir, "reference_snapshots"))
+
+
 def reference_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, padding and length of every standard column in each folder."""
     return reference_records.column_profile(_records(spark, data_dir))

@@ -193,3 +193,22 @@ SELECT folder_id, quarter_start, quarter(quarter_start)::INT AS quarter_number,
        count(*) AS n_records, count(*) - count(amount) AS n_unreadable, sum(amount) AS total_value
 FROM typed GROUP BY folder_id, quarter_start, metric_currency
 """
+
+REFERENCE_RECORD_HISTORY = f"""
+WITH loads AS (SELECT DISTINCT folder_id, snapshot_dt FROM reference_snapshots),
+versions AS (SELECT folder_id, {_COLUMNS}, list(DISTINCT snapshot_dt) AS seen FROM reference_snapshots GROUP BY ALL),
+sightings AS (
+    SELECT * EXCLUDE (seen),
+           (SELECT min(l.snapshot_dt) FROM loads l WHERE l.folder_id = v.folder_id AND l.snapshot_dt > v.seen_at
+            AND NOT list_contains(v.seen, l.snapshot_dt)) AS valid_to
+    FROM (SELECT *, unnest(seen) AS seen_at FROM versions) v
+),
+periods AS (
+    SELECT folder_id, {_COLUMNS}, min(seen_at) AS valid_from, valid_to, count(*) AS n_snapshots
+    FROM sightings GROUP BY ALL
+)
+SELECT *, CASE WHEN EXISTS (FROM reference_snapshots s WHERE s.folder_id = p.folder_id AND s.record_id = p.record_id
+                            AND s.snapshot_dt = p.valid_to) THEN 'changed'
+               WHEN valid_to IS NOT NULL THEN 'removed' END AS ended_by
+FROM periods p
+"""

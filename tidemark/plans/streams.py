@@ -8,10 +8,11 @@ from tidemark.jobs.work_items import merge_versions, state_table
 from tidemark.operators.details import ANY_TENANT, distinct_answers
 from tidemark.operators.staging import HISTORY_SCHEMA
 from tidemark.plans import sample
-from tidemark.scratch import new_folder, spool
+from tidemark.scratch import new_folder
 from tidemark.sources.datasets import EVENT_SCHEMA, read_documents, read_table
 from tidemark.streaming import entities, events, work_items
 from tidemark.streaming.replay import replay
+from tidemark.tasks import shuffle_partitions
 
 
 def stream_unified_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +62,16 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_entity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encrypted details that entities get from the recorded replies as they arrive."""
-    requests = read_documents(spark, data_dir, "lookup_requests")
-    enriched = entities.enriched_table(spark, new_folder(spark, "entity-details"))
+    known = read_table(spark, data_dir, "entity_details").select(*entities.ENTITY_KEY)
+    answers = distinct_answers(read_documents(spark, data_dir, "lookup_requests"), sample.DETAILS_CIPHER, ANY_TENANT)
+    folder, shards = new_folder(spark, "enrichment"), shuffle_partitions(spark)
+    enriched = entities.enriched_table(spark, f"{folder}/enriched", shards)
     job = partial(
         entities.start_enrichment,
-        known_details=read_table(spark, data_dir, "entity_details"),
-        answers=spool(distinct_answers(requests, sample.DETAILS_CIPHER, ANY_TENANT)),
+        known_details=entities.lookup_copy(known, f"{folder}/known", entities.ENTITY_KEY, shards),
+        answers=entities.lookup_copy(answers, f"{folder}/answers", ANY_TENANT, shards),
         enriched=enriched,
-        checkpoint=new_folder(spark, "progress"),
-        match_on=ANY_TENANT,
+        checkpoint=f"{folder}/progress",
     )
     replay(read_table(spark, data_dir, "entity_segments"), "updated_at", job)
     return enriched.read()
@@ -79,5 +81,5 @@ def stream_lookup_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request counts and outage flags per collector run and tenant."""
     status = entities.lookup_status_table(spark, new_folder(spark, "lookup-status"))
     job = partial(entities.start_lookup_outages, status=status, checkpoint=new_folder(spark, "progress"))
-    replay(read_table(spark, data_dir, "lookup_requests"), "finished_at", job, keeps_state=True)
-    return status.read()
+    replay(read_table(spark, data_dir, "lookup_requests"), "finished_at", job)
+    return status.read().drop("last_step")

@@ -27,7 +27,7 @@ WORK_ITEM_STALLED = f"""
 SELECT item_id, status, valid_from AS since,
        floor((epoch_us(TIMESTAMP '2024-01-01') - epoch_us(valid_from)) / 3600e6)::BIGINT AS hours,
        quantile_disc(seconds // 3600, 0.9) OVER (PARTITION BY status) AS usual_hours
-FROM ({WORK_ITEM_STATUS_INTERVALS}) WHERE status NOT IN ('Completed', 'Rejected')
+FROM ({WORK_ITEM_STATUS_INTERVALS}) WHERE lower(status) NOT IN ('completed', 'rejected')
 QUALIFY valid_to IS NULL AND hours > usual_hours
 """
 

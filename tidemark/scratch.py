@@ -3,9 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.files import OwnFolder
+
+_spool_folder: ContextVar[str | None] = ContextVar("spool_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -33,6 +40,18 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but as Parquet: readers can prune columns, and the optimizer learns the true size."""
-    path = new_folder(rows.sparkSession, "spool")
+    path = f"{_spool_folder.get() or shared_folder(rows.sparkSession)}/spool-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is spooled within the block when it ends, so that a step that recurs leaves nothing behind."""
+    folder = OwnFolder(spark, shared_folder(spark), "scope")
+    outer = _spool_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _spool_folder.reset(outer)
+        folder.remove()

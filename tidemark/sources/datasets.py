@@ -37,6 +37,16 @@ SCHEMAS = {
         "item_url string, item_name string, created_at timestamp_ntz, completed_at timestamp_ntz, "
         "status string"
     ),
+    "reference_snapshots": (
+        "folder_id string, record_id string, record_name string, category string, type string, group_name string, "
+        "segment string, region string, channel string, metric_value string, metric_currency string, "
+        "status_tag string, priority string, owner_name string, comments string, event_date string, "
+        "actuality string, tags string, source_file string, snapshot_dt timestamp_ntz"
+    ),
+    "outbox_messages": (
+        "message_id bigint, kind string, channel_id string, to_recipients array<string>, "
+        "cc_recipients array<string>, subject string, body string, created_at timestamp_ntz, statuses array<int>"
+    ),
 }
 
 

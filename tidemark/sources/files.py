@@ -2,7 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -22,21 +21,23 @@ def literal_path(path: str) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that ``path`` lies on, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The paths in ``folder`` that match a glob ``pattern``, relative to the folder, fetched as needed."""
-    system, query = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    for status in system.globStatus(query) or []:
-        yield "/".join(status.getPath().toString().split("/")[-depth:])
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob ``pattern``, sorted. They leave the JVM in one call, however many they are."""
+    system, query = _locate(spark, pattern)
+    if not (found := system.globStatus(query)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """All ``matches``, sorted."""
-    return sorted(matches(spark, folder, pattern))
+    """The paths in ``folder`` that match a glob ``pattern``, relative to the folder and sorted."""
+    depth = pattern.count("/") + 1
+    return ["/".join(path.split("/")[-depth:]) for path in expand(spark, f"{literal_path(folder)}/{pattern}")]
 
 
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 from tidemark.functions.times import at
 from tidemark.operators.columns import union_by_name
 from tidemark.sources import files
-from tidemark.sources.tables import ROWS_PER_FILE, BatchTable, empty_frame
+from tidemark.sources.tables import ROWS_PER_FILE, ShardedTable, empty_frame
 
 MESSAGE_SCHEMA = (
     "message_id string, thread_id string, kind string, channel_id string, to_recipients array<string>, "
     "cc_recipients array<string>, subject string, body string, attachment_uri string, "
-    "labels map<string,string>, created_at timestamp_ntz"
+    "labels map<string,string>, about_day date, created_at timestamp_ntz"
 )
 # Parquet is read thousands of rows at a time, which for long mails would not fit a task's memory.
 MAILS_PER_FILE = 250
+_THREAD = ("thread_id",)
 _CONTENT_COLUMNS = ("subject", "body", "attachment_uri")
 
 
@@ -33,6 +34,9 @@ class Outbox:
     columns are kept as ``labels``, and those named in ``about`` say what the message is about, such as a source
     and an hour. Kind, channel and ``about`` make up a thread. Nothing is added to a thread that is stored
     already, so a rerun repeats no message even if its text would now differ.
+
+    ``day`` names the column with the time that a thread is about. Messages are stored by that day, and a post
+    reads only the days of its own messages.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -45,14 +49,15 @@ class Outbox:
         *,
         kind: str,
         about: Sequence[str],
+        day: str | None = None,
         channels: str | Sequence[str],
         created_at: datetime,
     ) -> None:
         """Queue each message for each channel. Empty channels and messages without text are skipped."""
         named = sorted({name for name in ([channels] if isinstance(channels, str) else channels) if name})
         if named:
-            addressed = self._labelled(messages).withColumn("channel_id", F.explode(F.lit(named)))
-            self._table(kind).append_new(self._identified(addressed, kind, about, (), created_at), ["thread_id"])
+            addressed = self._labelled(messages, day).withColumn("channel_id", F.explode(F.lit(named)))
+            self._table(kind).append_new(self._identified(addressed, kind, about, (), created_at))
 
     def post_mail(
         self,
@@ -60,6 +65,7 @@ class Outbox:
         *,
         kind: str,
         about: Sequence[str],
+        day: str | None = None,
         to: Sequence[str],
         cc: Sequence[str] = (),
         parts: Sequence[str] = (),
@@ -68,7 +74,7 @@ class Outbox:
         """Queue HTML mails. ``parts`` are the columns that tell apart several mails of one thread."""
         if isinstance(to, str) or isinstance(cc, str) or not to:
             raise ValueError("A mail needs a list of one or more recipients")
-        addressed = self._labelled(mails).withColumns(
+        addressed = self._labelled(mails, day).withColumns(
             {
                 "channel_id": F.lit(None).cast("string"),
                 "to_recipients": F.lit(list(to)),
@@ -76,7 +82,7 @@ class Outbox:
             }
         )
         identified = self._identified(addressed, kind, about, parts, created_at)
-        self._table(kind, MAILS_PER_FILE).append_new(identified, ["thread_id"])
+        self._table(kind, MAILS_PER_FILE).append_new(identified)
 
     def read(self, kind: str | None = None, labels: str | None = None) -> DataFrame:
         """The messages of one kind, or all. ``labels`` is a schema of labels to return as typed columns."""
@@ -86,15 +92,17 @@ class Outbox:
         fields = StructType.fromDDL(labels) if labels else ()
         return messages.select("*", *(F.col("labels")[f.name].cast(f.dataType).alias(f.name) for f in fields))
 
-    def _table(self, kind: str, rows_per_file: int = ROWS_PER_FILE) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/{kind}", MESSAGE_SCHEMA, rows_per_file=rows_per_file)
+    def _table(self, kind: str, rows_per_file: int = ROWS_PER_FILE) -> ShardedTable:
+        path, day = f"{self.path}/{kind}", F.unix_date("about_day")
+        return ShardedTable(self.spark, path, MESSAGE_SCHEMA, keys=_THREAD, shard=day, rows_per_file=rows_per_file)
 
     @staticmethod
-    def _labelled(messages: DataFrame) -> DataFrame:
+    def _labelled(messages: DataFrame, day: str | None) -> DataFrame:
+        about_day = (F.col(day) if day else F.lit(None)).cast("date").alias("about_day")
         content = [name for name in messages.columns if name in _CONTENT_COLUMNS]
         names = [name for name in messages.columns if name not in _CONTENT_COLUMNS]
         labels = F.map_from_arrays(F.lit(names), F.array(*(F.col(name).cast("string") for name in names)))
-        return messages.where(F.col("body") != "").select(*content, labels.alias("labels"))
+        return messages.where(F.col("body") != "").select(*content, labels.alias("labels"), about_day)
 
     @staticmethod
     def _identified(

@@ -1,13 +1,14 @@
 """Target tables as Parquet folders, written so that a stopped job loses nothing and can run again.
 
-There is one class for each way that the jobs write: ``Table`` is replaced or appended to, ``BatchTable``
-grows by batches that are stored at most once, and ``KeyedTable`` keeps the newest row of each key. All three
-bind columns by name and leave committing to Spark's writer. Each expects one writing job at a time.
+There is one class for each way that the jobs write: ``Table`` is replaced or appended to, ``BatchTable`` grows by
+batches that are stored at most once, ``ShardedTable`` grows by rows that are later looked up by key, and
+``KeyedTable`` keeps the newest row of each key. All bind columns by name and leave committing to Spark's writer.
+Each expects one writing job at a time.
 """
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from posixpath import dirname
 from typing import Self
 
@@ -16,12 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.columns import conform
-from tidemark.operators.joins import without_keys
+from tidemark.operators.joins import with_keys, without_keys
 from tidemark.operators.ordering import latest_per_key
-from tidemark.scratch import pin
+from tidemark.scratch import scratch_scope, spool
 from tidemark.sources import files
 
 ROWS_PER_FILE = 1_000_000
+MAX_SHARDS = 4_096
+HASH_SHARDS = 32
+
+
+def hash_shard(keys: Sequence[str], shards: int = HASH_SHARDS) -> Column:
+    """A shard for keys that have no order in time. Allow one shard per few gigabytes that the table will reach."""
+    return F.pmod(F.xxhash64(*keys), F.lit(shards))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -64,6 +72,10 @@ class _ParquetTable(ABC):
         """The rows stored at this moment."""
         return self._scan(self._folders())
 
+    def count(self) -> int:
+        """The number of rows."""
+        return self.read().count()
+
     @abstractmethod
     def _folders(self) -> list[str]:
         """The sub-folders that hold the table's rows."""
@@ -119,7 +131,7 @@ class Table(_ParquetTable):
         self._writer(empty_frame(self.spark, self.schema), "overwrite").parquet(f"{self.path}/{self._FOLDER}")
 
     def _first_file(self) -> str | None:
-        return next(files.matches(self.spark, f"{self.path}/{self._FOLDER}", "*.parquet"), None)
+        return min(files.find(self.spark, f"{self.path}/{self._FOLDER}", "*.parquet"), default=None)
 
     def _folders(self) -> list[str]:
         return [self._FOLDER] if self._first_file() else []
@@ -160,33 +172,102 @@ class BatchTable(_ParquetTable):
             self._writer(rows, "overwrite").parquet(f"{self.path}/batch={batch}")
         return batch
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store the rows whose key the table does not hold yet, as one batch."""
-        rows = self._conformed(rows)
-        if self.exists():
-            rows = pin(without_keys(rows, self.read(), keys))
-            # Most runs have nothing new, and should not leave a folder each.
-            if rows.isEmpty():
-                return
-        self.append(rows)
+    def summaries(self, name: str, summarize: Callable[[str], object]) -> list[str]:
+        """A short text for each batch. ``summarize`` is asked once per batch; a marker file then keeps its answer."""
+        markers = files.find(self.spark, self.path, f"batch=*/_{name}-*")
+        known = dict(marker.removeprefix("batch=").split(f"/_{name}-") for marker in markers)
+        for batch in self.batches():
+            if batch not in known:
+                known[batch] = str(summarize(batch))
+                files.write_file(self.spark, f"{self.path}/batch={batch}/_{name}-{known[batch]}", b"")
+        return list(known.values())
+
+    def count(self) -> int:
+        """The number of rows. Only batches that were never counted are read."""
+        return sum(map(int, self.summaries("rows", lambda batch: self.read_batches(batch).count())))
 
     def _folders(self) -> list[str]:
         return files.finished_folders(self.spark, self.path, "batch=*")
 
 
-class KeyedTable(_ParquetTable):
-    """A table with one row per key: the greatest by ``newest_by`` of all rows ever merged into it.
+class _TableInShards(_ParquetTable):
+    """A table that is looked up by ``keys`` without reading all of it.
+
+    ``shard`` is an integer that is the same for all rows of a key, such as a day, an id range or ``hash_shard``.
+    It must stay the same for the life of the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        *,
+        keys: Sequence[str],
+        shard: Column | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+    ) -> None:
+        super().__init__(spark, path, schema, rows_per_file=rows_per_file)
+        self.keys = keys
+        self._shard = hash_shard(keys) if shard is None else F.pmod(F.zeroifnull(shard), MAX_SHARDS)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``wanted``, from only their shards.
+
+        Spool ``wanted`` first. It is read twice, and if Spark knows it to be small, no stored row is shuffled.
+        """
+        return with_keys(self._scan(self._folders(self._shards_of(wanted))), wanted, self.keys)
+
+    @abstractmethod
+    def _folders(self, shards: Sequence[int] | None = None) -> list[str]:
+        """The sub-folders that hold the rows of some shards, or of all."""
+
+    def _shards_of(self, rows: DataFrame) -> list[int]:
+        """At most ``MAX_SHARDS`` numbers, however many rows there are."""
+        return [number for (number,) in rows.select(self._shard).distinct().collect()]
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        """Without rebalancing, every task would write a small file to each shard."""
+        return rows.withColumn("shard", self._shard).hint("rebalance", "shard")
 
-    A merge writes a new ``version=<n>`` folder and changes no stored file, so a stop loses nothing. Merging
-    rows late, twice or in other batches gives the same table.
 
-    ``shard`` is an integer computed from the key alone, such as a day or an id range, and must stay the same
-    for the life of the table. A merge rewrites only the shards that it touches.
+class ShardedTable(_TableInShards):
+    """An append-only table as plain partitioned Parquet, ``shard=<n>/batch=<name>``.
+
+    Spark moves each such folder into place whole, so the rows that one call adds for a key appear all or none.
     """
 
-    MAX_SHARDS = 4_096
-    # Beyond this many shards, a second shuffle costs less than every task writing a small file to each.
-    MAX_FILES_PER_TASK = 8
+    def append(self, rows: DataFrame) -> Self:
+        """Add ``rows``."""
+        labelled = self._by_shard(self._conformed(rows)).withColumn("batch", F.lit(f"b{uuid.uuid4().hex}"))
+        writer = self._writer(labelled, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("shard", "batch").parquet(self.path)
+        return self
+
+    def append_new(self, rows: DataFrame, unique: Sequence[str] | None = None) -> None:
+        """Add the rows that no stored row equals in ``unique``: the keys by default, or more columns than those."""
+        if not self.exists():
+            self.append(rows)
+            return
+        with scratch_scope(self.spark):
+            arrived = spool(self._conformed(rows))
+            self.append(without_keys(arrived, self.read_keys(arrived), unique or self.keys))
+
+    def exists(self) -> bool:
+        """Whether any row has been stored."""
+        return bool(files.find(self.spark, self.path, "shard=*"))
+
+    def _folders(self, shards: Sequence[int] | None = None) -> list[str]:
+        wanted = "*" if shards is None else f"{{{','.join(map(str, shards))}}}"
+        return files.find(self.spark, self.path, f"shard={wanted}/batch=*")
+
+
+class KeyedTable(_TableInShards):
+    """A table with one row per key: the greatest by ``newest_by`` of all rows ever merged into it.
+
+    A merge writes the shards that it really changes to a new ``version=<n>`` folder and changes no stored file, so
+    a stop loses nothing. Merging rows late, twice or in other batches gives the same table.
+    """
 
     def __init__(
         self,
@@ -198,34 +279,49 @@ class KeyedTable(_ParquetTable):
         newest_by: Sequence[str],
         shard: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = keys
+        super().__init__(spark, path, schema, keys=keys, shard=shard)
         self.newest_by = newest_by
-        self._shard = None if shard is None else F.pmod(F.zeroifnull(shard), self.MAX_SHARDS)
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert new keys, and replace the stored row of every key that ``rows`` have a newer one for.
+        """Insert new keys, and replace the stored row of every key that ``rows`` have a newer one for."""
+        newest = latest_per_key(self._conformed(rows), self.keys, self.newest_by)
+        if not self.exists():
+            self._write_version(self._by_shard(newest))
+            return
+        with scratch_scope(self.spark):
+            arrived = spool(newest.withColumn("_is_stored", F.lit(False)))
+            rivals = arrived.unionByName(self.read_keys(arrived).withColumn("_is_stored", F.lit(True)))
+            self._put(latest_per_key(rivals, self.keys, self.newest_by).where("NOT _is_stored").drop("_is_stored"))
+
+    def accumulate(self, increments: DataFrame, step: str, totals: Mapping[str, Column]) -> None:
+        """Combine one row of ``increments`` per key with the stored row, by the aggregates in ``totals``.
 
-        A sharded table reads the keys of ``rows`` in advance, so pin rows that are costly or may change.
+        The table needs a ``last_step`` column. With it, the latest ``step`` can be repeated and counts only once.
         """
-        rows, shard, touched = self._conformed(rows), F.lit(0), [0]
-        if self._shard is not None:
-            # At most MAX_SHARDS numbers come back, however many rows there are.
-            touched = [number for (number,) in rows.select(self._shard).distinct().collect()]
-            # Writing a shard without having read its stored rows would lose them.
-            unforeseen = F.raise_error("The rows changed while they were being merged")
-            shard = F.when(self._shard.isin(touched), self._shard).otherwise(unforeseen)
-        if not touched:
+        increments = self._conformed(increments.withColumn("last_step", F.lit(step)))
+        if not self.exists():
+            self._write_version(self._by_shard(increments))
             return
-
-        current = self._current_shards()
-        stored = self._scan(current[number] for number in touched if number in current)
-        merged = latest_per_key(stored.unionByName(rows), self.keys, self.newest_by).withColumn("shard", shard)
-        if len(touched) > self.MAX_FILES_PER_TASK:
-            merged = merged.hint("rebalance", "shard")
+        with scratch_scope(self.spark):
+            arrived, is_repeat = spool(increments), F.count_if(F.col("last_step") == step) > 1
+            combined = (
+                arrived.unionByName(self.read_keys(arrived))
+                .groupBy(*self.keys)
+                .agg(*(total.alias(name) for name, total in totals.items()), is_repeat.alias("_is_repeat"))
+            )
+            self._put(combined.where("NOT _is_repeat").drop("_is_repeat").withColumn("last_step", F.lit(step)))
+
+    def _put(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current ones of their keys. No rows write nothing."""
+        rows = spool(self._conformed(rows))
+        if changed := self._shards_of(rows):
+            others = without_keys(self._scan(self._folders(changed)), rows, self.keys)
+            self._write_version(others.withColumn("shard", self._shard).unionByName(self._by_shard(rows)))
+
+    def _write_version(self, rows: DataFrame) -> None:
         started = files.find(self.spark, self.path, "version=*")
         version = 1 + max((int(folder.removeprefix("version=")) for folder in started), default=0)
-        self._writer(merged, "error").partitionBy("shard").parquet(f"{self.path}/version={version:09d}")
+        self._writer(rows, "error").partitionBy("shard").parquet(f"{self.path}/version={version:09d}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention job to remove."""
@@ -239,9 +335,7 @@ class KeyedTable(_ParquetTable):
         folders = files.find(self.spark, self.path, "version=*/shard=*")
         return [folder for folder in folders if dirname(folder) in finished]
 
-    def _current_shards(self) -> dict[int, str]:
+    def _folders(self, shards: Sequence[int] | None = None) -> list[str]:
         """Each shard's folder in the last version that wrote it."""
-        return {int(folder.rsplit("=", 1)[1]): folder for folder in self._all_shards()}
-
-    def _folders(self) -> list[str]:
-        return list(self._current_shards().values())
+        current = {int(folder.rsplit("=", 1)[1]): folder for folder in self._all_shards()}
+        return [current[number] for number in (current if shards is None else shards) if number in current]

@@ -10,22 +10,33 @@ Rows carry their own index, so a very large workbook is read by many tasks and s
 worksheet can also come as a CSV file.
 """
 
+import codecs
 import csv
 import io
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.sheets import DEFAULT_WORKSHEET, spreadsheets
 from tidemark.scratch import spool
 from tidemark.sources.datasets import SCHEMAS
+from tidemark.sources.files import expand
+from tidemark.tasks import Batches, arrow_location, map_batches, shuffle_partitions
 
 EXTENSION = ".jsonl"
 _ROW_SCHEMA = "sheet_name string, row_idx bigint, cells array<string>"
 _ROW_COLUMNS = ("sheet_name", "row_idx", "cells")
+_CSV_LINE = pa.struct(
+    {"file_id": pa.string(), "row_idx": pa.int64(), "cells": pa.list_(pa.string()), "problem": pa.string()}
+)
+_ROWS_PER_BATCH = 2_000
 
 
 class Workbooks(NamedTuple):
@@ -49,40 +60,73 @@ def read_export_folders(spark: SparkSession, folders: Sequence[str]) -> Workbook
     return Workbooks(manifest, manifest.select("path", "file_id").join(grids, "path").drop("path"))
 
 
-def _csv_grid(content: Column) -> Column:
-    """A CSV file's rows in order. Spark's own reader numbers no rows and wants one width for all files."""
-
-    @F.arrow_udf("array<array<string>>")
-    def split_into_cells(contents: pa.Array) -> pa.Array:
-        csv.field_size_limit(2**31 - 1)
-        texts = (data.as_py().decode("utf-8-sig", errors="replace") for data in contents)
-        grids = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
-        return pa.array(grids, pa.list_(pa.list_(pa.string())))
-
-    return split_into_cells(content)
-
-
 def read_csv_folders(
-    spark: SparkSession, folders: Sequence[str], sheet_name: str = DEFAULT_WORKSHEET
+    spark: SparkSession, folders: Sequence[str], sheet_name: str = DEFAULT_WORKSHEET, encoding: str = "utf-8-sig"
 ) -> Workbooks:
-    """Read the CSV files that lie directly in ``folders``, each as a spreadsheet with one worksheet.
+    """Read the CSV files that lie directly in ``folders``, or patterns, each as a spreadsheet with one worksheet.
+
+    The ids of a file and of its folder are their whole paths. Files are in order of their last change. Every name
+    that ends in ``.csv``, in either case, is listed, and a file that cannot be read has a ``problem``: it is
+    ``undecodable`` in ``encoding``, or its quotes are ``malformed``.
 
-    A file's id is its path and its folder's id the directory's name. Files are in order of their last change.
+    Spark's readers skip files that are empty or start with ``_``, number no rows and want one width for all files.
+    So tasks list the folders and stream the files themselves, a batch of rows at a time.
     """
-    path = F.col("path")
-    found = spark.read.format("binaryFile").load(list(folders), pathGlobFilter="*.csv")
-    manifest = found.select(
-        path.alias("file_id"),
-        F.split_part(path, F.lit("/"), F.lit(-1)).alias("file_name"),
-        F.unix_micros("modificationTime").alias("file_seq"),
-        F.lit([sheet_name]).alias("sheet_names"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder_id"),
-        F.lit("spreadsheet").alias("file_kind"),
-        F.lit(False).alias("trashed"),
-    )
-    rows = found.select(
-        path.alias("file_id"),
-        F.lit(sheet_name).alias("sheet_name"),
-        F.posexplode(_csv_grid(F.col("content"))).alias("row_idx", "cells"),
+    codecs.lookup(encoding)
+    uris = set()
+    for pattern in folders:
+        if not (found := expand(spark, pattern)):
+            raise FileNotFoundError(f"No folder matches {pattern}")
+        uris.update(found)
+    tasks = shuffle_partitions(spark)
+    listed = spark.createDataFrame(pa.table({"folder_id": sorted(uris)})).repartition(tasks)
+    listing = spool(map_batches(listed, _list_csv_files, "folder_id string, file_name string, file_seq bigint"))
+    listing = listing.withColumn("file_id", F.concat_ws("/", "folder_id", "file_name"))
+
+    schema = "file_id string, row_idx bigint, cells array<string>, problem string"
+    lines = spool(map_batches(listing.select("file_id").repartition(tasks), partial(_read_csv_files, encoding), schema))
+    is_problem = F.col("problem").isNotNull()
+    manifest = listing.join(lines.where(is_problem).select("file_id", "problem"), "file_id", "left").withColumns(
+        {"sheet_names": F.lit([sheet_name]), "file_kind": F.lit("spreadsheet"), "trashed": F.lit(False)}
     )
-    return Workbooks(manifest, spool(rows.withColumn("row_idx", F.col("row_idx").cast("bigint"))))
+    rows = lines.where(~is_problem).withColumn("sheet_name", F.lit(sheet_name)).select("file_id", *_ROW_COLUMNS)
+    return Workbooks(manifest, rows)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    return arrow_location(quote(path, safe="/:@"))
+
+
+def _list_csv_files(batches: Batches) -> Batches:
+    for folder_id in chain.from_iterable(batch["folder_id"].to_pylist() for batch in batches):
+        system, folder = _locate(folder_id)
+        if system.get_file_info(folder).is_file:
+            raise NotADirectoryError(f"{folder_id} is a file; name the folder that it lies in")
+        found = [
+            {"folder_id": folder_id, "file_name": file.base_name, "file_seq": file.mtime_ns // 1_000}
+            for file in system.get_file_info(fs.FileSelector(folder))
+            if file.is_file and file.base_name.lower().endswith(".csv")
+        ]
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _read_csv_files(encoding: str, batches: Batches) -> Batches:
+    file_ids = chain.from_iterable(batch["file_id"].to_pylist() for batch in batches)
+    lines = chain.from_iterable(_csv_lines(file_id, encoding) for file_id in file_ids)
+    while portion := list(islice(lines, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(portion, _CSV_LINE))
+
+
+def _csv_lines(file_id: str, encoding: str) -> Iterator[tuple]:
+    """A file's numbered rows, followed by its problem if reading stops at one."""
+    csv.field_size_limit(2**31 - 1)
+    system, path = _locate(file_id)
+    with io.TextIOWrapper(system.open_input_stream(path, compression=None), encoding, newline="") as text:
+        try:
+            for row_idx, cells in enumerate(csv.reader(text, strict=True)):
+                yield file_id, row_idx, cells, None
+        except UnicodeError:
+            yield file_id, None, None, "undecodable"
+        except csv.Error:
+            yield file_id, None, None, "malformed"

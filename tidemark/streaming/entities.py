@@ -10,46 +10,53 @@ from tidemark.jobs.collector import Collector
 from tidemark.operators import lookups
 from tidemark.operators.details import PAYLOAD_COLUMNS
 from tidemark.operators.entities import pending, with_uuid
-from tidemark.operators.joins import many_to_many_join, with_keys
-from tidemark.scratch import pin
-from tidemark.sources.tables import BatchTable, KeyedTable
+from tidemark.operators.joins import many_to_many_join, with_keys, without_keys
+from tidemark.scratch import scratch_scope, spool
+from tidemark.sources.tables import HASH_SHARDS, KeyedTable, ShardedTable, hash_shard
 from tidemark.streaming.runner import batch_name, start
 
+ENTITY_KEY = ("entity_uuid",)
 PAYLOAD_KEY = ("entity_uuid", "raw_payload")
 ENRICHED_SCHEMA = "entity_uuid string, raw_payload string, ingested_at timestamp_ntz"
 STATUS_KEY = ("run_at", "tenant_id")
 STATUS_SCHEMA = (
     "run_at timestamp_ntz, tenant_id string, total_requests bigint, successful_requests bigint, "
-    "last_finished_at timestamp_ntz, outage boolean"
+    "last_finished_at timestamp_ntz, outage boolean, last_step string"
 )
 
 
-def enriched_table(spark: SparkSession, path: str) -> BatchTable:
+def enriched_table(spark: SparkSession, path: str, shards: int = HASH_SHARDS) -> ShardedTable:
     """The append-only table with each distinct payload of each entity."""
-    return BatchTable(spark, path, ENRICHED_SCHEMA)
+    return ShardedTable(spark, path, ENRICHED_SCHEMA, keys=ENTITY_KEY, shard=hash_shard(ENTITY_KEY, shards))
+
+
+def lookup_copy(rows: DataFrame, path: str, keys: Sequence[str], shards: int = HASH_SHARDS) -> ShardedTable:
+    """Store ``rows`` at a new ``path``, sharded by ``keys`` for the micro-batches to look them up in."""
+    return ShardedTable(rows.sparkSession, path, keys=keys, shard=hash_shard(keys, shards)).append(rows)
 
 
 def start_enrichment(
     entities: DataFrame,
-    known_details: DataFrame,
-    answers: DataFrame,
-    enriched: BatchTable,
+    known_details: ShardedTable,
+    answers: ShardedTable,
+    enriched: ShardedTable,
     checkpoint: str,
     interval: str | None = None,
-    match_on: Sequence[str] = lookups.SCOPED_KEY,
 ) -> StreamingQuery:
     """Give arriving entities that are not in ``known_details`` their encrypted ``answers``.
 
-    ``answers`` is a stored copy of ``details.distinct_answers``. Only the payloads that an entity does not
-    have yet are appended, so neither a replayed micro-batch nor an entity that arrives again adds one twice.
+    Both are a ``lookup_copy``: of the details by entity, and of ``details.distinct_answers`` by the columns to match
+    on. A micro-batch reads only its own keys' rows from them. Only the payloads that an entity does not have yet are
+    appended, so neither a replayed micro-batch nor an entity that arrives again adds one twice.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        arrivals = with_uuid(pending(batch, known_details)).select("entity_uuid", *match_on).distinct()
-        wanted = with_keys(answers, batch, match_on)
-        pairs = many_to_many_join(arrivals, wanted.select(*match_on, *PAYLOAD_COLUMNS), match_on)
-        payloads = pairs.groupBy(*PAYLOAD_KEY).agg(F.min("ingested_at").alias("ingested_at"))
-        enriched.append_new(payloads, PAYLOAD_KEY)
+        with scratch_scope(batch.sparkSession):
+            arrived = spool(with_uuid(batch).select(*ENTITY_KEY, *answers.keys).distinct())
+            waiting = without_keys(arrived, known_details.read_keys(arrived), ENTITY_KEY)
+            wanted = answers.read_keys(arrived).select(*answers.keys, *PAYLOAD_COLUMNS)
+            pairs = many_to_many_join(waiting, wanted, answers.keys)
+            enriched.append_new(pairs.groupBy(*PAYLOAD_KEY).agg(F.min("ingested_at").alias("ingested_at")), PAYLOAD_KEY)
 
     return start(entities.writeStream.foreachBatch(handle), checkpoint, interval)
 
@@ -65,7 +72,10 @@ def start_collection(
     def handle(batch: DataFrame, batch_id: int) -> None:
         name, details = batch_name(batch, batch_id), collector.details
         if not details.has_batch(name):
-            details.append(collector.fetch(pending(batch, details.read()), name), name)
+            with scratch_scope(batch.sparkSession):
+                arrived = spool(batch)
+                waiting = spool(pending(arrived, with_keys(details.read(), arrived, ENTITY_KEY)))
+                details.append(collector.fetch(waiting, name), name)
 
     return start(entities.writeStream.foreachBatch(handle), checkpoint, interval)
 
@@ -79,6 +89,19 @@ def lookup_status_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_lookup_outages(
     requests: DataFrame, status: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep running request counts and outage flags in ``status``. Requests count however late they come."""
-    writer = lookups.request_counts(requests, STATUS_KEY).writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda updates, _: status.merge(pin(updates))), checkpoint, interval)
+    """Keep running request counts and outage flags in ``status``. Requests count however late they come.
+
+    Each micro-batch's counts are added to the table once, so the stream itself holds no state.
+    """
+    total, successful = F.sum("total_requests"), F.sum("successful_requests")
+    totals = {
+        "total_requests": total,
+        "successful_requests": successful,
+        "last_finished_at": F.max("last_finished_at"),
+        "outage": lookups.is_outage(successful, total),
+    }
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        status.accumulate(lookups.request_counts(batch, STATUS_KEY), batch_name(batch, batch_id), totals)
+
+    return start(requests.writeStream.foreachBatch(handle), checkpoint, interval)

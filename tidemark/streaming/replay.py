@@ -1,15 +1,15 @@
 """Feeding a stored table through a stream job, such as to rebuild the job's output from an archive."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import at
 from tidemark.scratch import new_folder
+from tidemark.session import setting
 from tidemark.sources import files
 from tidemark.streaming.runner import landing_stream
 
@@ -21,16 +21,6 @@ MOST_ROWS_PER_PARTITION = 1_000_000
 FEWEST_PARTITIONS = 4
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
-
-
 def _delivery_number(rows: DataFrame, time: str, deliveries: int) -> Column:
     """Cut ``rows`` into runs of about equal size. Rows with the same time stay together."""
     shares = [number / deliveries for number in range(1, deliveries + 1)]
@@ -66,7 +56,7 @@ def replay(
     waiting = sorted(int(name.removeprefix("delivery=")) for name in files.find(spark, folder, "delivery=*"))
 
     def drain() -> None:
-        with _shuffle_partitions(spark, partitions):
+        with setting(spark, _PARTITIONS, partitions):
             query = start_job(landing_stream(spark, f"{folder}/landed-*", rows.schema))
         query.awaitTermination()
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.jobs.work_items import merge_versions
 from tidemark.operators.status_changes import changes_poll_by_poll
 from tidemark.operators.tracker import item_versions
-from tidemark.scratch import spool
+from tidemark.scratch import scratch_scope, spool
 from tidemark.sources.tables import BatchTable, KeyedTable
 from tidemark.streaming.runner import batch_name, start
 
@@ -35,9 +35,10 @@ def start_status_changes(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items = spool(batch)
-        changes = changes_poll_by_poll(items, state.read(), POLL_ORDER)
-        transitions.append(changes.select(*transitions.schema.names), batch_name(batch, batch_id))
-        merge_versions(items, state)
+        with scratch_scope(batch.sparkSession):
+            items = spool(batch)
+            changes = changes_poll_by_poll(items, state.read_keys(items), POLL_ORDER)
+            transitions.append(changes.select(*transitions.schema.names), batch_name(batch, batch_id))
+            merge_versions(items, state)
 
     return start(item_versions(polls).writeStream.foreachBatch(handle), checkpoint, interval)
