@@ -26,10 +26,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tidemark.llm.arrays import GOLDEN_RATIO, byte_strings, hash_last_axis, matrix_rows, portions, scramble
 from tidemark.llm.corpus import one_per_id, texts_by_id
-from tidemark.llm.tasks import Batches, map_batches, map_groups
 from tidemark.operators.graph import connected_components
 from tidemark.operators.joins import many_to_many_join, null_safe_join
 from tidemark.scratch import spool
+from tidemark.tasks import Batches, map_batches, map_groups
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, buckets array<long>, parity array<long>"
 _SHINGLES_PER_STEP = 512

@@ -20,9 +20,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tidemark.llm.arrays import byte_strings, flat_bytes, list_array, portions
 from tidemark.llm.corpus import texts_by_id
 from tidemark.llm.suffix_index import SuffixIndex
-from tidemark.llm.tasks import Batches, map_batches, shuffle_partitions
 from tidemark.operators.joins import null_safe_join
 from tidemark.scratch import new_folder
+from tidemark.tasks import Batches, map_batches, shuffle_partitions
 
 _TEXT_BYTES_PER_SHARD = 32 << 20
 _RUNS_PER_HEAD = 256

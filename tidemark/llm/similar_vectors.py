@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import list_array, matrix_rows
 from tidemark.llm.corpus import one_per_id
-from tidemark.llm.tasks import Batches, map_batches, map_groups
 from tidemark.operators.graph import connected_components
 from tidemark.operators.joins import null_safe_join
 from tidemark.scratch import spool
+from tidemark.tasks import Batches, map_batches, map_groups
 
 _SCALE = 1 << 14
 # A cell is its block's number followed by one byte for each axis of the grid.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import suffix_arrays
 from tidemark.llm.arrays import hash_last_axis, portions, scramble
-from tidemark.llm.tasks import Batches, arrow_location, map_batches, map_groups
 from tidemark.sources.files import WHOLE_FOLDER_COMMIT, OwnFolder, find, finished_folders, full_uri, literal_path
+from tidemark.tasks import Batches, arrow_location, map_batches, map_groups
 
 MATCH_SCHEMA = "doc_id long, start int, count short, lead short"
 
