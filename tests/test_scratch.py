@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tidemark.scratch import new_folder, shared_folder
+from tidemark.scratch import new_folder, shared_folder, spool, spool_result
+from tidemark.sources.files import is_file
 
 
 def session(master, settings):
@@ -30,3 +31,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 def test_a_single_machine_gets_one_temporary_folder():
     local = session("local[2]", {})
     assert shared_folder(local) == shared_folder(local)
+
+
+def test_a_result_outlives_the_tables_it_was_computed_from(spark):
+    working_files = []
+
+    def doubled():
+        numbers = spool(spark.range(3))
+        working_files.extend(numbers.inputFiles())
+        return numbers.union(numbers)
+
+    assert spool_result(spark, doubled).count() == 6
+    assert working_files and not any(is_file(spark, path) for path in working_files)

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,9 +40,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but as Parquet: readers can prune columns, and the optimizer learns the true size."""
-    path = f"{_spool_folder.get() or shared_folder(rows.sparkSession)}/spool-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _spool_path(rows.sparkSession))
+
+
+def spool_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``spool`` the rows that ``compute`` returns, and remove whatever it spooled on the way to them."""
+    path = _spool_path(spark)
+    with scratch_scope(spark):
+        return _stored(compute(), path)
 
 
 @contextmanager
@@ -55,3 +60,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _spool_folder.reset(outer)
         folder.remove()
+
+
+def _spool_path(spark: SparkSession) -> str:
+    return f"{_spool_folder.get() or shared_folder(spark)}/spool-{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
