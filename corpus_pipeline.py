@@ -1,6 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages that each store their result."""
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +14,25 @@ from tidemark.llm.plans import TRAINING_MIX, VOCABULARY_FILE
 from tidemark.llm.quality import QualityRules
 from tidemark.llm.secret_scan import SecretScanner
 from tidemark.llm.tokenizer import Vocabulary
-from tidemark.scratch import spool
+from tidemark.scratch import spool_result
+from tidemark.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike their language. Null and empty texts are short."""
+    """Drop documents that are short, repetitive or unlike their language.
+
+    Null and empty texts are short, and a null language is judged by characters alone. Repeated rows stay or go alike.
+    """
     return QualityRules().apply(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies, and repeated rows once. Rows without words or an id all stay."""
+    """Keep the smallest id of each group of near copies, and of rows that share an id the one with the greatest text.
+
+    Documents without words, and rows without an id, are copies of nothing.
+    """
     return NearDuplicates(shingle_words=5, threshold=0.8).apply(docs)
 
 
@@ -33,7 +42,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until their sources have the target weights. A repeat keeps its ``doc_id``."""
+    """Sample and repeat documents until their sources have the target weights. A repeat keeps its ``doc_id``.
+
+    The null source is a source like any other, a null text has no words, and a repeated row counts each time.
+    """
     return TRAINING_MIX.apply(docs)
 
 
@@ -59,5 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+        docs = spool_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -28,7 +28,7 @@ from tidemark.llm.arrays import GOLDEN_RATIO, byte_strings, hash_last_axis, matr
 from tidemark.llm.corpus import one_per_id, texts_by_id
 from tidemark.operators.graph import connected_components
 from tidemark.operators.joins import many_to_many_join, null_safe_join
-from tidemark.scratch import spool
+from tidemark.scratch import spool, spool_result
 from tidemark.tasks import Batches, map_batches, map_groups
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, buckets array<long>, parity array<long>"
@@ -84,7 +84,7 @@ class NearDuplicates:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the smallest id, and all rows without an id, unchanged."""
-        copies = self.classes(docs).where(~F.col("kept")).select("doc_id")
+        copies = spool_result(docs.sparkSession, lambda: self.classes(docs).where("NOT kept").select("doc_id"))
         rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
         survivors = one_per_id(rows).join(copies, "doc_id", "left_anti")
         return survivors.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.binding import let
 from tidemark.llm.corpus import WORD, words_of
-from tidemark.operators.joins import null_safe_join
-from tidemark.scratch import spool
+from tidemark.operators.joins import null_safe_join, without_keys
+from tidemark.scratch import spool, spool_result
 
 _SYMBOLS = "#*$%&|<>"
 # Character classes besides white space, letters that are not capitals, and everything else.
@@ -56,9 +56,10 @@ class QualityRules:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that the rules keep, unchanged."""
-        rejected = self._verdicts(docs).where(~F.col("kept")).select("doc_id", "content")
+        keys = ["doc_id", "content"]
+        rejected = spool_result(docs.sparkSession, lambda: self._verdicts(docs).where("NOT kept").select(*keys))
         keyed = docs.select(F.struct("*").alias("row"), "doc_id", _content())
-        return null_safe_join(keyed, rejected.distinct(), ["doc_id", "content"], "left_anti").select("row.*")
+        return without_keys(keyed, rejected, keys).select("row.*")
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
         docs = docs.select("doc_id", "text", "lang")
