@@ -24,11 +24,13 @@ from tidemark.operators.joins import null_safe_join
 from tidemark.scratch import new_folder
 from tidemark.tasks import Batches, map_batches, shuffle_partitions
 
+MIN_REPEAT_BYTES = 100
+
 _TEXT_BYTES_PER_SHARD = 32 << 20
 _RUNS_PER_HEAD = 256
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 100, depth: int = 32, batches: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_REPEAT_BYTES, depth: int = 32, batches: int = 4) -> DataFrame:
     """Cut every byte that lies in a string of ``min_length`` UTF-8 bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or before in the same ``text``. Strings may overlap, never cross documents
