@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, cluttered, prose, words
 from tests.support import assert_rows, column, frame
@@ -53,6 +54,13 @@ def test_a_smaller_mix_lies_within_a_larger_one_and_rows_stay_unchanged():
     assert max(Counter(column(more, "doc_id")).values()) == 3
 
 
+def test_new_ids_tell_the_copies_of_a_document_apart():
+    docs = frame(SCHEMA, [(1, "a", "one"), (2, "a", "two"), (None, "a", "three")]).withColumn("copy", F.lit(7))
+    mixed = Mix((1,), share=2, max_epochs=2).apply(docs, new_ids=True).collect()
+    assert_rows([row[1:] for row in mixed], [("a", text, 7) for text in ("one", "two", "three") * 2])
+    assert len({row.doc_id for row in mixed} - {None}) == 6
+
+
 def test_no_rows_give_no_rows():
     assert Mix((1,)).allocate(frame(SCHEMA, [])).collect() == []
 

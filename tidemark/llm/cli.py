@@ -62,7 +62,7 @@ def redact_secrets(docs: DataFrame, args: argparse.Namespace) -> None:
 def mix_sources(docs: DataFrame, args: argparse.Namespace) -> None:
     """Sample and repeat documents until their sources have the given weights."""
     weights = {source: float(weight) for source, weight in args.weight}
-    Mix(weights, args.share, args.max_epochs, args.seed).apply(docs).write.parquet(args.output)
+    Mix(weights, args.share, args.max_epochs, args.seed).apply(docs, args.new_ids).write.parquet(args.output)
 
 
 def encode(docs: DataFrame, args: argparse.Namespace) -> None:
@@ -107,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--share", type=float, default=Mix.share, help="the budget, as a multiple of all words")
     option("--max-epochs", type=int, default=Mix.max_epochs, help="how often a document may be taken")
     option("--seed", type=int, default=Mix.seed)
+    option("--new-ids", action="store_true", help="give each copy a random id, as write-sequences needs for repeats")
 
     command(encode)("--vocabulary", **vocabulary)
 

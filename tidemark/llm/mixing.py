@@ -62,11 +62,19 @@ class Mix:
             _copies().alias("copies"),
         )
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row of ``docs``, unchanged, as often as the mix takes it."""
+    def apply(self, docs: DataFrame, new_ids: bool = False) -> DataFrame:
+        """The mixed corpus: each row of ``docs``, unchanged, as often as the mix takes it.
+
+        With ``new_ids`` each copy gets a hash for its ``doc_id``. Token files, which hold each id once and in
+        order, then keep the repeats and interleave the sources.
+        """
         drawn = docs.select(F.struct("*").alias("row"), "source", self._draw())
         taken = null_safe_join(drawn, self.thresholds(docs, [self.share]), ["source"])
-        return taken.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
+        copies = taken.select("row", F.posexplode(F.array_repeat(F.lit(0), _copies())).alias("copy", "unused"))
+        if new_ids:
+            hashed = F.xxhash64(F.lit(self.seed), "copy", "row.doc_id", "row.text")
+            copies = copies.withColumn("row", F.col("row").withField("doc_id", hashed))
+        return copies.select("row.*")
 
     def thresholds(self, docs: DataFrame, shares: Sequence[float]) -> DataFrame:
         """``source, share, source_size, target, epochs, threshold`` for several nested budgets at once."""
