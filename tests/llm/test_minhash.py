@@ -1,7 +1,9 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, TEXT_SCHEMA, edited, prose, sample_documents, with_odd_ids, words
@@ -35,12 +37,26 @@ def test_classes_equal_those_of_all_pairs():
     assert_rows(NearDuplicates(shingle_words=4).classes(with_odd_ids(texts)), classes_from_all_pairs(texts, 4))
 
 
+def test_a_large_group_with_a_fringe_is_not_expanded_into_pairs(monkeypatch):
+    rng, base, texts, n_confirmed, confirm = random.Random(0), prose(8, 150), {}, [], NearDuplicates._confirm
+    for doc_id in range(500):
+        texts[doc_id] = edited(base, *rng.sample(range(150), 6 - doc_id % 6)).replace("edit", f"edit{doc_id}-")
+
+    def counted(finder, pairs, stored_texts):
+        n_confirmed.append(pairs.count())
+        return confirm(finder, pairs, stored_texts)
+
+    monkeypatch.setattr(NearDuplicates, "_confirm", counted)
+    assert_rows(NearDuplicates(4).classes(frame(TEXT_SCHEMA, texts.items())), classes_from_all_pairs(texts, 4))
+    assert sum(n_confirmed) < 5 * len(texts)
+
+
 def test_odd_sketches_estimate_high_similarities_closely():
     base, finder = prose(6, 1_000), NearDuplicates()
     texts = [edited(base, *range(10, 20 * edits, 20)) for edits in (0, 1, 5, 20)] + [prose(7, 1_000)]
     sketches = finder.sketches(frame(TEXT_SCHEMA, enumerate(texts)).coalesce(1))
-    estimates = sketches.select(finder.estimate(F.col("parity"), F.lit(sketches.first().parity))).collect()
-    *close, (unrelated,) = estimates
+    of_base = F.first("parity").over(Window.orderBy("doc_id"))
+    *close, (unrelated,) = sketches.select(finder.estimate(F.col("parity"), of_base)).collect()
     for text, (estimate,) in zip(texts, close, strict=False):
         similarity = len(shingles(base, 5) & shingles(text, 5)) / len(shingles(base, 5) | shingles(text, 5))
         assert abs(estimate - similarity) <= 0.2 * (1 - similarity) ** 0.5

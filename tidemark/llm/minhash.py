@@ -2,19 +2,22 @@
 
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) has each MinHash sample flip one bit of a bitmap. Samples that
 two documents share cancel in the XOR of their bitmaps, so its population count estimates how many differ, most
-precisely when few do.
+precisely when few do. A second bitmap is folded in the same way from all shingles. Every bit in which two of those
+differ stands for at least one shingle, which rules out short texts just below the threshold with certainty.
 
 Large groups of copies are never expanded into pairs:
 
 1. Documents with the same set are represented by the first of them.
 2. A shingle that only one document has is in no intersection. That bounds each document's similarity to any other,
    and takes those that were edited too much out of their buckets.
-3. Each document is tried against the leaders of its buckets, which joins nearly all near copies.
+3. Each document is tried against the leaders of its buckets. A leader has the fewest such shingles and so is closest
+   to the text that the others were copied from, which joins nearly all near copies.
 4. Only pairs that share a bucket and are still in different classes are left. They meet in a salted join, and
-   those that neither the bound nor their odd sketches rule out are confirmed. No bucket is capped.
+   those that neither the bounds nor their odd sketches rule out are confirmed. No bucket is capped.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,7 +34,8 @@ from tidemark.operators.joins import many_to_many_join, null_safe_join
 from tidemark.scratch import spool, spool_result
 from tidemark.tasks import Batches, map_batches, map_groups
 
-_SKETCH_SCHEMA = "doc_id long, n_shingles long, set_key binary, buckets array<long>, parity array<long>"
+_COUNTS = ("n_shingles", "n_shared")
+_BITMAPS = ("parity", "set_parity")
 _SHINGLES_PER_STEP = 512
 _SHINGLES_PER_CELL = 1_000_000
 _SAFETY_DEVIATIONS = 5
@@ -67,10 +71,9 @@ class NearDuplicates:
         members = spool(_shared_buckets(sketches.join(originals, F.col("doc_id") == F.col("original"), "left_semi")))
         texts = spool(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
         hopefuls = spool(self._hopefuls(sketches, texts))
-        members = spool(members.join(hopefuls, "doc_id", "left_semi"))
+        members = spool(members.join(hopefuls.select("doc_id", *_COUNTS), "doc_id"))
 
-        led = self._confirm(self._leader_pairs(members, hopefuls), texts)
-        around_leaders = connected_components(led.groupBy("doc_id").agg(F.min("other").alias("other")))
+        around_leaders = connected_components(self._confirm(self._leader_pairs(members, hopefuls), texts))
         members = _follow(members.withColumn("class", F.col("doc_id")), "class", around_leaders)
         bridges = self._confirm(self._pairs_across_classes(members, hopefuls), texts)
         bridges = _follow(_follow(bridges, "doc_id", around_leaders), "other", around_leaders)
@@ -90,16 +93,30 @@ class NearDuplicates:
         return survivors.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")
 
     def sketches(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, its set's size and digest, a bucket for each band and the odd sketch as ``parity``."""
-        return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), self._sketch, _SKETCH_SCHEMA)
+        """Per row: ``doc_id``, its set's size, digest and bitmap, its ``buckets`` and its odd sketch, ``parity``."""
+        words = ", ".join(f"{word}: long" for word in self._bitmap_words)
+        bitmaps = ", ".join(f"{name} struct<{words}>" for name in _BITMAPS)
+        schema = f"doc_id long, n_shingles long, set_key binary, buckets array<long>, {bitmaps}"
+        return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), self._sketch, schema)
 
     def estimate(self, parity: Column, other_parity: Column) -> Column:
         """The Jaccard similarity that two odd sketches suggest."""
-        words = range(self.sketch_bits // 64)
-        flipped = sum(F.bit_count(parity[word].bitwiseXOR(other_parity[word])) for word in words)
+        flipped = self._differing_bits(parity, other_parity)
         unmatched = -self.sketch_bits / 2 * F.log(1 - 2 * flipped / self.sketch_bits)
         return F.greatest(1 - unmatched / (2 * self._samples), F.lit(0.0))
 
+    def _differing_bits(self, bitmap: Column, other: Column) -> Column:
+        return sum(F.bit_count(bitmap[word].bitwiseXOR(other[word])) for word in self._bitmap_words)
+
+    def _fewest_common(self, total: Column) -> Column:
+        """How many shingles two linked sets with ``total`` between them have in common, less a rounding margin."""
+        return total * (self.threshold / (1 + self.threshold) - 1e-12)
+
+    @property
+    def _bitmap_words(self) -> list[str]:
+        """A bitmap is a struct. With an array, the code of a join that compares them is too long to be compiled."""
+        return [f"word_{number}" for number in range(self.sketch_bits // 64)]
+
     @property
     def _samples(self) -> int:
         return self.bands * self.samples_per_band
@@ -134,18 +151,25 @@ class NearDuplicates:
                     permuted = values[start : start + _SHINGLES_PER_STEP, None] * permutations
                     np.minimum(lowest, permuted.min(axis=0), out=lowest)
             samples = numbers << 32 | minima
-            bits = np.zeros((len(sets), self.sketch_bits), np.uint8)
-            np.bitwise_xor.at(bits, (np.arange(len(sets))[:, None], scramble(samples) % self.sketch_bits), 1)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "set_key": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                     "buckets": matrix_rows(hash_last_axis(samples.reshape(len(sets), self.bands, -1)).view(np.int64)),
-                    "parity": matrix_rows(np.packbits(bits, axis=1).view(np.int64)),
+                    "parity": self._fold(scramble(samples)),
+                    "set_parity": self._fold(sets),
                 }
             )
 
+    def _fold(self, hashes_by_document: Sequence[np.ndarray]) -> pa.StructArray:
+        """Per document, the bitmap in which each of its hashes flips one bit."""
+        bitmaps = np.empty((len(hashes_by_document), self.sketch_bits), np.uint8)
+        for bitmap, hashes in zip(bitmaps, hashes_by_document, strict=True):
+            places = (hashes >> 32) * self.sketch_bits >> 32
+            bitmap[:] = np.bincount(places.view(np.int64), minlength=self.sketch_bits) & 1
+        return pa.StructArray.from_arrays(list(np.packbits(bitmaps, axis=1).view(np.int64).T), self._bitmap_words)
+
     def _hopefuls(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """The sketches of the ``texts`` that have enough shingles in common with the others, ``n_shared`` of them."""
 
@@ -166,35 +190,47 @@ class NearDuplicates:
             sketches.join(texts.select("doc_id"), "doc_id", "left_semi")
             .join(private, "doc_id", "left")
             .withColumn("n_shared", F.col("n_shingles") - F.zeroifnull("n_private"))
-            .select("doc_id", "n_shingles", "n_shared", "parity")
+            .select("doc_id", *_COUNTS, *_BITMAPS)
             .where(F.col("n_shared") >= F.floor(self.threshold * F.col("n_shingles")))
         )
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that neither their counts nor their odd sketches rule out, with the ``work`` of confirming each."""
-        total, most_common = F.col("n_shingles") + F.col("other_n_shingles"), F.least("n_shared", "other_n_shared")
+        """The pairs that neither the bounds nor their odd sketches rule out, with the ``work`` of confirming each."""
+        total = F.col("n_shingles") + F.col("other_n_shingles")
+        fewest_differing = self._differing_bits(F.col("set_parity"), F.col("other_set_parity"))
         return (
-            pairs.where(most_common >= F.floor(self.threshold * (total - most_common)))
+            pairs.where(F.least("n_shared", "other_n_shared") >= self._fewest_common(total))
+            .where((total - fewest_differing) / 2 >= self._fewest_common(total))
             .where(self.estimate(F.col("parity"), F.col("other_parity")) >= self._lowest_estimate)
             .select("doc_id", "other", total.alias("work"))
         )
 
     def _leader_pairs(self, members: DataFrame, hopefuls: DataFrame) -> DataFrame:
-        """The plausible pairs of a document and the first document of one of its buckets."""
-        leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("other"))
-        led = null_safe_join(members, leaders, ["bucket"]).where("doc_id != other").drop("bucket").distinct()
+        """The plausible pairs of a document and the leader of one of its buckets."""
+        rank = F.struct(F.col("n_shingles") - F.col("n_shared"), "doc_id")
+        leaders = members.groupBy("bucket").agg(F.min(rank)["doc_id"].alias("other"))
+        led = null_safe_join(members, leaders, ["bucket"]).where("doc_id != other").select("doc_id", "other").distinct()
         return self._plausible(led.join(hopefuls, "doc_id").join(_as_other(hopefuls), "other"))
 
     def _pairs_across_classes(self, members: DataFrame, hopefuls: DataFrame) -> DataFrame:
-        """The plausible pairs of different classes in a bucket. Its largest class never meets itself."""
+        """The plausible pairs of different classes in a bucket.
+
+        Its largest class never meets itself, and a document that shares too little even for its shortest meets none.
+        """
+        largest = F.max(F.struct("n_members", "class"))["class"].alias("largest")
         undecided = (
             members.groupBy("bucket", "class")
-            .count()
+            .agg(F.count("*").alias("n_members"), F.min("n_shingles").alias("shortest"))
             .groupBy("bucket")
-            .agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("n_classes"))
+            .agg(largest, F.min("shortest").alias("shortest"), F.count("*").alias("n_classes"))
             .where("n_classes > 1")
         )
-        rivals = spool(null_safe_join(members, undecided.drop("n_classes"), ["bucket"]).join(hopefuls, "doc_id"))
+        rivals = spool(
+            null_safe_join(members, undecided, ["bucket"])
+            .where(F.col("n_shared") >= self._fewest_common(F.col("n_shingles") + F.col("shortest")))
+            .select("bucket", "doc_id", "class", "largest")
+            .join(hopefuls, "doc_id")
+        )
         pairs = many_to_many_join(rivals.where("class != largest"), _as_other(rivals.drop("largest")), ["bucket"])
         pairs = self._plausible(pairs.where("other_class = largest OR other_class < class"))
         ends = "doc_id", "other"
@@ -239,7 +275,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    names = {name: f"other_{name}" for name in ("n_shingles", "n_shared", "parity", "class")}
+    names = {name: f"other_{name}" for name in (*_COUNTS, *_BITMAPS, "class")}
     return rows.withColumnsRenamed({"doc_id": "other", **names})
 
 
