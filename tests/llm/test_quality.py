@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, cluttered, prose, words
-from tests.support import assert_rows, data_set, evaluate, frame, records
+from tests.support import assert_rows, data_set, evaluate, executed_plan, frame, records
 from tidemark.llm import plans
 from tidemark.llm.quality import QualityRules, jensen_shannon_distance
 
@@ -37,6 +37,15 @@ def test_counts_and_guards_on_odd_rows():
     assert [row.doc_id for row in verdicts if row.kept == row.base_failed] == [200]
 
 
+def test_rows_that_share_an_id_are_filtered_apart_and_without_a_shuffle(set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    clean = [(number % 5, "xx", prose(number, 120)) for number in range(30)]
+    junk = [(0, "xx", prose(50, 200).upper()), *((number, "xx", None) for number in range(3_000))]
+    kept = QualityRules().apply(cluttered(SCHEMA, clean + junk))
+    assert "Exchange hashpartitioning" not in executed_plan(kept)
+    assert_rows(kept, cluttered(SCHEMA, clean))
+
+
 def test_labelled_junk_goes_and_clean_documents_stay(spark):
     quality = {row["doc_id"]: row["quality"] for row in records(data_set("sf0.01"), "labels")}
     judged = [row for row in plans.quality_verdicts(spark, data_set("sf0.01")).collect() if not row.base_failed]

@@ -2,8 +2,8 @@
 
 Each document gets a histogram over classes of characters and one over its language's most common words. The
 references are learned from the corpus itself. A document is rejected when the histograms' Jensen-Shannon distances
-from their references are more than its length can explain. All of it is DataFrame code, and judging scans the
-texts twice and never shuffles them.
+from their references are more than its length can explain. All of it is DataFrame code, which scans the
+texts twice and does not shuffle them.
 """
 
 import math
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.binding import let
 from tidemark.llm.corpus import WORD, words_of
-from tidemark.operators.joins import null_safe_join, without_keys
-from tidemark.scratch import spool, spool_result
+from tidemark.operators.joins import null_safe_join
+from tidemark.scratch import spool
 
 _SYMBOLS = "#*$%&|<>"
 # Character classes besides white space, letters that are not capitals, and everything else.
@@ -52,17 +52,16 @@ class QualityRules:
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the base counts, ``base_failed``, ``kept`` and the two distances, null if not taken."""
-        return self._verdicts(docs).select("doc_id", *_BASE_COLUMNS, "kept", "char_distance", "word_distance")
+        verdicts = self._verdicts(docs, F.struct("doc_id"))
+        return verdicts.select("row.doc_id", *_BASE_COLUMNS, "kept", "char_distance", "word_distance")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that the rules keep, unchanged."""
-        keys = ["doc_id", "content"]
-        rejected = spool_result(docs.sparkSession, lambda: self._verdicts(docs).where("NOT kept").select(*keys))
-        keyed = docs.select(F.struct("*").alias("row"), "doc_id", _content())
-        return without_keys(keyed, rejected, keys).select("row.*")
+        return self._verdicts(docs, F.struct("*")).where("kept").select("row.*")
 
-    def _verdicts(self, docs: DataFrame) -> DataFrame:
-        docs = docs.select("doc_id", "text", "lang")
+    def _verdicts(self, docs: DataFrame, row: Column) -> DataFrame:
+        """Each document's counts and verdict. ``row`` is stored beside them, so that nothing has to be joined back."""
+        docs = docs.select(row.alias("row"), "text", "lang")
         measured = spool(self._measure(null_safe_join(docs, self._common_words(docs), ["lang"], "left")))
         # Junk distorts the first references, so they are learned again from the documents that they keep.
         first_verdicts = self._compare(measured, self._references(measured.where(~F.col("base_failed"))))
@@ -96,9 +95,8 @@ class QualityRules:
         ).withColumn("windows", _sorted_windows(words))
         classes = [F.length(F.regexp_replace(marked, f"[^{members}]+", "")) for members in _MARKED_CLASSES]
         counted = parts.select(
-            "doc_id",
+            "row",
             "lang",
-            _content(),
             F.length(text).alias("n_chars"),
             F.length(marked).alias("n_marked"),
             F.size(words).cast("long").alias("n_words"),
@@ -118,7 +116,7 @@ class QualityRules:
                 "char_counts": F.concat("classes", F.array(*unlisted)),
                 "word_counts": F.concat("occurrences", F.array(n_words - _total(F.col("occurrences")))),
             }
-        ).select("doc_id", "lang", "content", *_BASE_COLUMNS, "char_counts", "word_counts")
+        ).select("row", "lang", *_BASE_COLUMNS, "char_counts", "word_counts")
 
     def _references(self, measured: DataFrame, is_trusted: Column | None = None) -> DataFrame:
         """Per language, the sum of its trusted documents' histograms, each document weighing the same."""
@@ -164,11 +162,6 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(_shares(left), _shares(right), both_ways))) / 2)
 
 
-def _content() -> Column:
-    """Tells apart rows that share an id and could get different verdicts."""
-    return F.xxhash64("text", F.col("lang").isNull(), "lang").alias("content")
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
