@@ -48,6 +48,12 @@ def test_replies_follow_what_they_quote():
     )
 
 
+def test_a_short_quotation_is_no_link_however_often_its_row_repeats():
+    messages = [(1, 0, "a", "Yes, do."), *[(1, 1, "b", "> Yes, do.\nDone.")] * 3]
+    linked = link_replies(frame(SCHEMA, messages))
+    assert_rows(linked.select("turn", "reply_to", "quote_level"), [(0, None, 0), (1, None, 1)])
+
+
 def test_a_long_chain_comes_back_whole_in_parts():
     texts = [prose(turn, 20_000 if turn == 3 else 12) for turn in range(21)]
     messages = [(7, turn, "user", f"> {texts[turn - 1]}\n{text}" if turn else text) for turn, text in enumerate(texts)]

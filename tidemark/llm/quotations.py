@@ -4,7 +4,8 @@ Lines are split by their level of ``>`` marks, and paragraphs into sentences. A
 words, so that a quotation still matches after it was wrapped anew, shortened or changed in case or punctuation.
 Joining those hashes to the thread's first message that wrote them shows whom each message answers.
 
-Only hashes and counts are joined. No thread, however large, is gathered in one place.
+Messages are linked and ordered by their keys and hashes alone, and their texts are joined to the result once. No
+thread, however large, is gathered in one place.
 """
 
 import re
@@ -52,20 +53,16 @@ def link_replies(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     key = F.struct("turn", F.xxhash64("text", F.col("role").isNull(), "role").alias("content"))
     keyed = messages.select("conv_id", key.alias("message"), "role", "text")
     schema = f"{keyed.schema.toNullable().toDDL()}, passages array<struct<level: int, passage: long, chars: long>>"
-    parsed = spool(map_batches(keyed, _parse_batches, schema).dropDuplicates(["conv_id", "message"]))
+    parsed = spool(map_batches(keyed, _parse_batches, schema).withColumn("row", F.monotonically_increasing_id()))
 
+    distinct = parsed.groupBy("conv_id", "message").agg(F.min("row").alias("row"))
     chains = _follow_to_roots(_parents(parsed, min_chars))
-    placed = null_safe_join(parsed, chains, ["conv_id", "message"], "left").select(
-        "conv_id",
-        "message",
-        "role",
-        "text",
-        "parent",
-        F.coalesce("root", "message").alias("root"),
-        F.coalesce("depth", F.lit(0)).alias("depth"),
-        F.coalesce(F.array_max("passages.level"), F.lit(0)).alias("quote_level"),
+    placed = null_safe_join(distinct, chains, ["conv_id", "message"], "left").withColumns(
+        {"root": F.coalesce("root", "message"), "depth": F.zeroifnull("depth")}
     )
-    return number_rows(placed, ["root", "depth", "parent", "message"], within=["conv_id"]).select(
+    ordered = number_rows(placed, ["root", "depth", "parent", "message"], within=["conv_id"])
+    quote_level = F.zeroifnull(F.array_max("passages.level")).alias("quote_level")
+    return ordered.join(parsed.select("row", "role", "text", quote_level), "row").select(
         "conv_id",
         (F.col("rn") - 1).alias("position"),
         "message.turn",
@@ -125,13 +122,14 @@ def _parse_batches(batches: Batches) -> Batches:
 
 
 def _parents(parsed: DataFrame, min_chars: int) -> DataFrame:
-    passages = parsed.select("conv_id", "message", F.inline("passages"))
+    """The message that each answers. Matches are summed per ``row``, so a repeated row does not count twice."""
+    passages = parsed.select("conv_id", "message", "row", F.inline("passages"))
     originals = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("message").alias("parent"))
     is_earlier = F.struct(F.col("parent.turn")) < F.struct(F.col("message.turn"))
     return (
         null_safe_join(passages.where("level > 0"), originals, ["conv_id", "passage"])
         .where(is_earlier)
-        .groupBy("conv_id", "message", "level", "parent")
+        .groupBy("conv_id", "message", "row", "level", "parent")
         .agg(F.sum("chars").alias("chars"))
         .where(F.col("chars") >= min_chars)
         .groupBy("conv_id", "message")
