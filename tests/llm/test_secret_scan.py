@@ -57,10 +57,25 @@ def test_redacting_merges_overlaps_and_changes_nothing_else():
 
 def test_the_report_digests_only_the_fixed_patterns(spark, folder):
     frame(TEXT_SCHEMA, [(1, f"auth {KEY} token={HEX}")]).write.parquet(f"{folder}/documents.parquet")
-    base = "assign:36:60,hex:36:60"
+    base = "assign:30:60,hex:36:60"
     expected = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"novel:5:29,{base}", 1)
     assert_rows(plans.secret_findings(spark, folder), [expected])
 
 
+def test_the_report_lists_whole_matches_by_their_start(spark, folder):
+    reports = {
+        "😀 PassWord: 'hunter22'": (1, 0, 0, "assign:2:21"),
+        f"token=short secret = AKIA{'B7' * 8}": (1, 1, 0, "assign:12:41,access:21:41"),
+        f"{HEX}api_key={HEX}": (1, 0, 2, "hex:0:25,assign:24:56,hex:32:56"),
+        None: (0, 0, 0, ""),
+    }
+    frame(TEXT_SCHEMA, enumerate(reports)).write.parquet(f"{folder}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+        for doc_id, (*counts, spans) in enumerate(reports.values())
+    ]
+    assert_rows(plans.secret_findings(spark, folder), expected)
+
+
 def test_no_rows_give_no_rows():
     assert SecretScanner().scan(frame(TEXT_SCHEMA, [])).collect() == []

@@ -33,11 +33,15 @@ class Rule(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, ``end`` exclusive. Only measured strings have a ``novelty``."""
+    """A secret's place in code points, ``end`` exclusive. Only measured strings have a ``novelty``.
+
+    The match that holds it runs from ``match_start`` to ``end``. For an assignment, that includes the name.
+    """
 
     kind: str
     start: int
     end: int
+    match_start: int
     novelty: float | None = None
 
 
@@ -69,7 +73,15 @@ IDENTIFIERS = (
 ).split()
 
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
+    pa.struct(
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "match_start": pa.int64(),
+            "novelty": pa.float64(),
+        }
+    )
 )
 # At this level Zstandard does not entropy-code so short an input, so a piece shrinks only by what it repeats.
 _LEVEL = 9
@@ -98,7 +110,7 @@ class SecretScanner:
     replacement: str = "[SECRET]"
 
     def scan(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id`` and ``spans``, an array of ``Span`` by start, then by kind in the order of the rules."""
+        """Per row: ``doc_id`` and ``spans``, an array of ``Span`` by ``match_start``, then in the rules' order."""
 
         def with_spans(batches: Batches) -> Batches:
             for batch in batches:
@@ -135,13 +147,13 @@ class SecretScanner:
         found: dict[int, list[Span]] = {}
         for rule in RULES:
             for row, text in _matching(texts, rule.pattern):
-                places = (match.span(rule.group) for match in re.finditer(rule.pattern, text, re.ASCII))
-                spans = [Span(rule.kind, start, end) for start, end in places if end - start >= rule.min_length]
-                found.setdefault(row, []).extend(spans)
+                matches = re.finditer(rule.pattern, text, re.ASCII)
+                spans = (Span(rule.kind, *match.span(rule.group), match.start()) for match in matches)
+                found.setdefault(row, []).extend(span for span in spans if span.end - span.start >= rule.min_length)
         for row, text in _matching(texts, SENSITIVE_CONTEXT):
             known = found.get(row, [])
             found[row] = [*known, *self._novel_spans(text, known)]
-        return {row: sorted(spans, key=lambda span: span.start) for row, spans in found.items() if spans}
+        return {row: sorted(spans, key=lambda span: span.match_start) for row, spans in found.items() if spans}
 
     def _novel_spans(self, text: str, known: list[Span]) -> Iterator[Span]:
         covered = np.zeros(len(text), bool)
@@ -156,7 +168,7 @@ class SecretScanner:
             if context.search(text, max(earliest, text.rfind("\n", earliest, start)), start + self.min_length // 2):
                 novelty = self.novelty(match[0], text[max(start - self.surroundings, 0) : end + self.surroundings])
                 if novelty >= self.min_novelty:
-                    yield Span(NOVEL, start, end, novelty)
+                    yield Span(NOVEL, start, end, start, novelty)
 
 
 def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
@@ -167,6 +179,7 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 
 def _between(text: str, spans: list[Span]) -> Iterator[str]:
     """The text before, between and after the runs of overlapping ``spans``."""
+    spans = sorted(spans, key=lambda span: span.start)
     yield text[: spans[0].start]
     end = spans[0].end
     for span in spans[1:]:
