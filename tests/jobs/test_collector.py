@@ -1,19 +1,22 @@
 """The collector and the jobs around it, against a stand-in service. Its keys and replies are made up."""
 
 import json
+import re
 from dataclasses import replace
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, column, failing, frame, stop_before, ts
+from tests.support import assert_rows, column, executed_plan, failing, frame, stop_before, ts
 from tidemark.functions.crypto import Cipher
 from tidemark.jobs import stored_details
 from tidemark.jobs.backlog import BacklogDrain
 from tidemark.jobs.collector import CollectionReport, Collector, details_table, request_log_table
 from tidemark.jobs.entity_snapshot import refresh_snapshot, snapshot_table
-from tidemark.operators.details import ANY_TENANT, decrypted
+from tidemark.operators.details import ANY_TENANT, decrypted, encrypted_answers, newest_own_answers
+from tidemark.operators.lookups import unanswered_keys
 from tidemark.plans import sample
 from tidemark.sources.datasets import ENTITY_SCHEMA
 from tidemark.sources.service import LookupService
@@ -119,6 +122,45 @@ def test_a_drain_resumes_in_the_middle_of_a_page_and_ends_despite_failures(folde
     assert sorted(calls.read_text().split()) == ["k1,k2,k3", "k4", "k4", "k4"]
 
 
+@pytest.fixture
+def recorded_log():
+    """One request for two keys, of which the first was answered."""
+    request = {"tenant_id": "t1", "lookup_type": "code", "ids": ["k1", "k2"]}
+    return frame("lookup_requests", [{**request, "statuses": [200], "body": '[{"requested_id": "k1"}]'}])
+
+
+def joins_on_the_key(rows):
+    return re.findall(r"(\w+Join) .*lookup_key", executed_plan(rows))
+
+
+def test_a_drain_broadcasts_neither_its_answers_nor_its_pages(folder, collector, recorded_log):
+    drain = BacklogDrain(collector.details, f"{folder}/drain")
+    drain.plan(entities(("a", "t1", "k1"), ("b", "t1", "k1")), page_size=1)
+    with patch.object(drain, "_store_by_page", wraps=drain._store_by_page) as store:
+        fetch = drain.fetch_recorded(encrypted_answers(recorded_log, collector.cipher))
+    joins = joins_on_the_key(store.call_args.args[1])
+
+    def watched(page):
+        rows = fetch(page)
+        joins.extend(joins_on_the_key(rows))
+        return rows
+
+    drain.run(watched)
+    assert joins == ["SortMergeJoin"] * 3
+    assert_rows(drain.outcome(), [("a", 1, 1), ("b", 2, 1)])
+
+
+def test_parsed_answers_are_never_broadcast(collector, recorded_log):
+    waiting = entities(("a", "t1", "k1"))
+    collector.fetch(waiting, "first")
+    joined = [
+        newest_own_answers(waiting, encrypted_answers(recorded_log, collector.cipher)),
+        unanswered_keys(recorded_log),
+        collector.trace(waiting.withColumn("batch", F.lit("first")), ["first"]),
+    ]
+    assert [joins_on_the_key(rows) for rows in joined] == [["SortMergeJoin"]] * 3
+
+
 def test_a_stream_asks_about_each_entity_once(folder, collector, calls):
     arriving = entities(("a", "t1", "k1"), ("b", "t1", "k2"), ("a", "t1", "k1"), ("c", "t1", "k3"))
     job = partial(start_collection, collector=collector, checkpoint=f"{folder}/progress")

@@ -43,6 +43,12 @@ def test_many_to_many_join_spreads_one_key_over_tasks():
     assert tasks.agg(F.max("count") / F.sum("count")).first()[0] < 0.3
 
 
+@pytest.mark.parametrize("rows_per_stripe", [20, 2_000])
+def test_many_to_many_join_shuffles_inputs_that_look_small(rows_per_stripe):
+    copies = frame("key string", [("unknown",)] * 30)
+    assert "SortMergeJoin" in executed_plan(many_to_many_join(copies, copies, ["key"], rows_per_stripe))
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop():
     chain = random.Random(1).sample(range(1_000), 1_000)
     hub = [(5_000, leaf) for leaf in range(2_000, 2_300)]

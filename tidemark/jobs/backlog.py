@@ -67,7 +67,8 @@ class BacklogDrain:
         The answers are sorted out by page once, so that no page has to scan all of them.
         """
         wanted = self._pages().select(*match_on, "page_no").distinct()
-        routed = null_safe_join(answers.select(*match_on, *PAYLOAD_COLUMNS), wanted, match_on)
+        # Spark sizes answers by their compressed request log, and would broadcast many times as much.
+        routed = null_safe_join(answers.select(*match_on, *PAYLOAD_COLUMNS).hint("merge"), wanted, match_on)
         if not self._is_stored("answers"):
             self._store_by_page("answers", routed)
         stored = self._read("answers", routed.schema)

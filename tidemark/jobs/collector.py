@@ -140,7 +140,7 @@ class Collector:
         return (
             numbered.withColumn("request_id", request_id)
             .join(replies.select("request_id", (~lookups.succeeded()).alias("is_lost")), "request_id")
-            .join(answered, key, "left")
+            .join(answered.hint("merge"), key, "left")
             .select(*entities.columns, "is_lost", F.col("is_answered").isNotNull().alias("is_answered"))
         )
 

@@ -45,7 +45,7 @@ def newest_own_answers(entities: DataFrame, answers: DataFrame) -> DataFrame:
     """For each entity and each of its keys, the newest answer fetched for its own tenant and lookup type."""
     newest = latest_per_key(answers.select(*SCOPED_KEY, *PAYLOAD_COLUMNS), SCOPED_KEY, ["ingested_at"])
     holders = with_uuid(entities).select("entity_uuid", *SCOPED_KEY)
-    return null_safe_join(holders, newest, SCOPED_KEY).select("entity_uuid", *PAYLOAD_COLUMNS)
+    return null_safe_join(holders, newest.hint("merge"), SCOPED_KEY).select("entity_uuid", *PAYLOAD_COLUMNS)
 
 
 def decrypted(details: DataFrame, cipher: Cipher) -> DataFrame:

@@ -39,6 +39,9 @@ def many_to_many_join(
     Adaptive execution sizes tasks by their input, so it misses a key whose few megabytes multiply into
     billions of rows. Here each side of such a key is salted into stripes, and each pair of stripes is joined
     as a unit of its own. Both inputs are computed once and kept in the shared folder.
+
+    Neither input is broadcast. A pinned frame's size is only a guess made before it was computed, and a job
+    that joins page by page would otherwise gather all its rows on one machine, a small page at a time.
     """
     left, right = (pin(side.withColumn("_row", F.monotonically_increasing_id())) for side in (left, right))
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
@@ -51,7 +54,7 @@ def many_to_many_join(
         .where(F.col("_left") * F.col("_right") > 1)
     )
     if hot_keys.isEmpty():
-        return null_safe_join(left.drop("_row"), right.drop("_row"), keys)
+        return null_safe_join(left.drop("_row"), right.drop("_row").hint("merge"), keys)
 
     # A fixed number of partitions keeps adaptive execution from merging the small-looking tiles again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -62,10 +65,11 @@ def many_to_many_join(
             .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64("_row"), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("_tile", F.struct(*keys, "_left", "_right"))
+            # With the same type on both sides, down to nullability, the join keeps these partitions.
+            .withColumn("_tile", F.struct(*keys, "_left", "_right").cast(hot_keys.schema))
             .drop("_row", "_left", "_right")
             .repartition(partitions, "_tile")
         )
 
     right_tiles = tiled(right, "_right", "_left").drop(*keys)
-    return tiled(left, "_left", "_right").join(right_tiles, "_tile").drop("_tile")
+    return tiled(left, "_left", "_right").join(right_tiles.hint("merge"), "_tile").drop("_tile")

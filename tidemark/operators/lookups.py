@@ -90,6 +90,8 @@ def response_rows(requests: DataFrame, keep: Sequence[str] = ("request_id",)) ->
 
     A reply that is not a valid JSON array gives nothing, and nor does an element that answers no key. The request's
     columns in ``keep`` come first.
+
+    Join the result with a ``merge`` hint. Spark sizes it by the compressed log, and would broadcast far too much.
     """
     answers = json_text.elements(F.col("reply"))
     listed = with_columns_once(requests.where(succeeded()), reply=json_text.parse(F.col("body"))).select(
@@ -171,4 +173,4 @@ def unanswered_keys(requests: DataFrame) -> DataFrame:
             F.when(F.bool_or("ok"), "no_answer").otherwise("request_failed").alias("reason"),
         )
     )
-    return without_keys(sent, response_rows(requests), SCOPED_KEY)
+    return without_keys(sent, response_rows(requests).hint("merge"), SCOPED_KEY)
